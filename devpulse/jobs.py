@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from devpulse.plans import checks
 from devpulse.plans.models import Models
-from devpulse.sources.tables import Tables
+from devpulse.sources.tables import ACTIVITY_TABLES, Tables
 
 
 def _models(spark: SparkSession, data_dir: str) -> Models:
@@ -90,3 +91,66 @@ def agg_language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def agg_contributor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per commit author and repository: commits, PRs and issues opened."""
     return _models(spark, data_dir).agg_contributor_stats
+
+
+# ---------------------------------------------------------------- data checks
+
+
+def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 45 data tests of the models, one pass/fail row per rule."""
+    return checks.run_data_tests(_models(spark, data_dir))
+
+
+def null_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose required fields are NULL, counted per table and field."""
+    return checks.null_required_fields(Tables(spark, data_dir))
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values that occur more than once in the raw tables."""
+    return checks.duplicate_keys(Tables(spark, data_dir))
+
+
+def unexpected_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull-request and issue states other than 'open' and 'closed'."""
+    return checks.unexpected_states(Tables(spark, data_dir))
+
+
+def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits, pull requests and issues whose repo_id has no repository."""
+    return checks.orphan_facts(Tables(spark, data_dir))
+
+
+def merged_before_created(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest pull-request snapshots merged before they were created."""
+    return checks.merged_before_created(Tables(spark, data_dir).pull_requests)
+
+
+def commit_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits with no date, dated before 2024, or dated after ingestion."""
+    return checks.commit_time_outliers(Tables(spark, data_dir).commits)
+
+
+def repo_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity rows whose repo name disagrees with the repos table."""
+    return checks.repo_name_mismatches(Tables(spark, data_dir))
+
+
+def reopened_issue_close_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues whose state and close time disagree."""
+    return checks.reopened_issue_close_times(Tables(spark, data_dir).issues)
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between landed and declared schemas; fails on missing required columns."""
+    return checks.schema_drift_report(spark, Tables(spark, data_dir))
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of every activity table, as a load report."""
+    return checks.table_row_counts(Tables(spark, data_dir), ACTIVITY_TABLES)
+
+
+def contributor_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributor rows per contributor type."""
+    return checks.contributor_type_breakdown(Tables(spark, data_dir).contributors)
