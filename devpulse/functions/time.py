@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # Text already carrying a zone: a trailing Z or a numeric offset.
 _HAS_ZONE = r"(?i)(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -53,6 +54,7 @@ def parse_utc_timestamp(text: Column | str) -> Column:
     so callers can tell it from a missing value by testing the input.
     """
     t = F.trim(_col(text))
+    t = F.when(t.rlike(_DATE_ONLY), F.concat(t, F.lit("T00:00:00"))).otherwise(t)
     zoned = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
     instant = F.try_to_timestamp(zoned)
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))

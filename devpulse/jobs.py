@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from devpulse.plans import checks
+from devpulse import runs
+from devpulse.plans import analytics, checks, estimates, ingest
 from devpulse.plans.models import Models
+from devpulse.sources import pages
 from devpulse.sources.tables import ACTIVITY_TABLES, Tables
 
 
@@ -154,3 +156,219 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def contributor_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contributor rows per contributor type."""
     return checks.contributor_type_breakdown(Tables(spark, data_dir).contributors)
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every status-200 JSON-array page, in page order."""
+    return pages.page_records(Tables(spark, data_dir).api_pages).select(
+        "fetch_id", "entity", "repo_full_name", "page", "position", "record"
+    )
+
+
+def page_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response pages each fetch may use under the page cap."""
+    return pages.page_cap(Tables(spark, data_dir).api_pages).select(
+        "fetch_id", "entity", "repo_full_name", "page", "record_count"
+    )
+
+
+def resolve_repo_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracked repo list matched to repo ids, unresolvable names skipped."""
+    t = Tables(spark, data_dir)
+    return ingest.resolve_repo_ids(t.tracked_repos, t.repos)
+
+
+def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API records the ingests reject, with the reason."""
+    t = Tables(spark, data_dir)
+    return ingest.quarantine_bad_records(t.api_pages, t.repos)
+
+
+def _land(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    result = ingest.ingest_entity(t.api_pages, t.repos, entity)
+    run = runs.new_run_dir(spark, f"ingest-{entity}")
+    table = ingest.LANDED_TABLE[entity]
+    runs.write_dataset(result.rows, f"{run}/{table}.parquet")
+    runs.write_dataset(result.rejected, f"{run}/quarantine/{table}.parquet")
+    runs.write_dataset(result.skipped, f"{run}/skipped/{table}.parquet")
+    return spark.read.parquet(f"{run}/{table}.parquet")
+
+
+def ingest_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the repos dataset from repository API responses."""
+    return _land(spark, data_dir, "repos")
+
+
+def ingest_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the commits dataset from capped commit pages."""
+    return _land(spark, data_dir, "commits")
+
+
+def ingest_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the pull_requests dataset from capped pull-request pages."""
+    return _land(spark, data_dir, "pulls")
+
+
+def ingest_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the issues dataset from capped issue pages, pull requests left out."""
+    return _land(spark, data_dir, "issues")
+
+
+def ingest_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the contributors dataset from capped contributor pages."""
+    return _land(spark, data_dir, "contributors")
+
+
+def commits_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed commits authored on or after 2024-01-01 00:00 UTC."""
+    return ingest.commits_since(Tables(spark, data_dir).commits)
+
+
+def recent_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repo, the 500 most recently updated pull requests."""
+    return analytics.recent_per_repo(Tables(spark, data_dir).pull_requests)
+
+
+# ---------------------------------------------------------------- analyses
+
+
+def first_time_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and active commit authors per repository per month."""
+    return analytics.first_time_contributors(Tables(spark, data_dir).commits)
+
+
+def contributor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated each repository's commits are on its top authors."""
+    return analytics.contributor_concentration(Tables(spark, data_dir).commits)
+
+
+def bot_commit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each repository's commits made by bot accounts."""
+    t = Tables(spark, data_dir)
+    return analytics.bot_commit_share(t.commits, t.contributors)
+
+
+def cross_repo_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributors listed in several repositories."""
+    return analytics.cross_repo_contributors(Tables(spark, data_dir).contributors)
+
+
+def users_with_multiple_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit logins seen with more than one email address."""
+    return analytics.users_with_multiple_emails(Tables(spark, data_dir).commits)
+
+
+def unlinked_commit_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails of commits with no linked login."""
+    return analytics.unlinked_commit_emails(Tables(spark, data_dir).commits)
+
+
+def shared_commits_across_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits whose sha appears in more than one repository."""
+    return analytics.shared_commits_across_repos(Tables(spark, data_dir).commits)
+
+
+def pr_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull requests whose state changed between ingested snapshots."""
+    return analytics.pr_state_transitions(Tables(spark, data_dir).pull_requests)
+
+
+def stale_open_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open pull requests idle for 30 days before 2026-01-01."""
+    t = Tables(spark, data_dir)
+    return analytics.stale_open_pull_requests(t.pull_requests, t.repos)
+
+
+def longest_commit_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's longest run of consecutive commit days."""
+    return analytics.longest_commit_streak(Tables(spark, data_dir).commits)
+
+
+def daily_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct commit authors and commits per calendar day."""
+    return analytics.daily_active_authors(Tables(spark, data_dir).commits)
+
+
+def contributors_without_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed human contributors with no commit in that repository."""
+    t = Tables(spark, data_dir)
+    return analytics.contributors_without_commits(t.contributors, t.commits)
+
+
+def monthly_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly commits, pull requests and issues per repository."""
+    t = Tables(spark, data_dir)
+    return analytics.monthly_repo_activity(t.commits, t.pull_requests, t.issues)
+
+
+def weekly_commit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits and distinct authors per repository per week."""
+    return analytics.weekly_commit_counts(Tables(spark, data_dir).commits)
+
+
+def pr_throughput_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull requests opened, merged and closed unmerged per week."""
+    return analytics.pr_throughput_by_week(Tables(spark, data_dir).pull_requests)
+
+
+def pr_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull requests per repository and size bucket, with the merged share."""
+    return analytics.pr_size_distribution(Tables(spark, data_dir).pull_requests)
+
+
+def merge_time_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hours to merge per language and size bucket."""
+    t = Tables(spark, data_dir)
+    return analytics.merge_time_by_size(t.pull_requests, t.repos)
+
+
+def issue_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues per repository and label."""
+    return analytics.issue_label_counts(Tables(spark, data_dir).issues)
+
+
+def issue_close_time_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and maximum hours to close issues per label."""
+    return analytics.issue_close_time_by_label(Tables(spark, data_dir).issues)
+
+
+def issue_backlog_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open-issue backlog per repository at each month's end."""
+    return analytics.issue_backlog_by_month(Tables(spark, data_dir).issues)
+
+
+def top_contributors_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten commit authors with most commits in each repository."""
+    return analytics.top_contributors_per_repo(Tables(spark, data_dir).commits)
+
+
+def repo_leaderboard_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most-starred repositories of each language."""
+    return analytics.repo_leaderboard_by_language(Tables(spark, data_dir).repos)
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_unique_commit_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct commit authors per repository."""
+    return estimates.approx_unique_commit_authors(Tables(spark, data_dir).commits)
+
+
+def approx_merge_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of hours to merge per repository."""
+    return estimates.approx_merge_time_quantiles(Tables(spark, data_dir).pull_requests)
+
+
+def approx_daily_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct commit authors per day."""
+    return estimates.approx_daily_active_authors(Tables(spark, data_dir).commits)
+
+
+def heavy_hitter_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit authors responsible for at least 1% of all commits."""
+    return estimates.heavy_hitter_authors(Tables(spark, data_dir).commits)

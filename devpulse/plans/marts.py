@@ -267,7 +267,7 @@ def agg_language_trends(
         .groupBy("primary_language")
         .agg(
             F.sum("n").alias("total_prs"),
-            (F.sum("hours_sum").cast("double") / F.sum("hours_n")).alias("avg_hours_to_merge"),
+            F.try_divide(F.sum("hours_sum").cast("double"), F.sum("hours_n")).alias("avg_hours_to_merge"),
         )
     )
     return (
