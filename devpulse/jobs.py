@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from devpulse import runs
-from devpulse.plans import analytics, checks, estimates, ingest
+from devpulse.plans import analytics, checks, estimates, ingest, publish
 from devpulse.plans.models import Models
 from devpulse.sources import pages
-from devpulse.sources.tables import ACTIVITY_TABLES, Tables
+from devpulse.sources.tables import ACTIVITY_TABLES, RAW_SCHEMAS, Tables
 
 
 def _models(spark: SparkSession, data_dir: str) -> Models:
@@ -372,3 +372,26 @@ def approx_daily_active_authors(spark: SparkSession, data_dir: str) -> DataFrame
 def heavy_hitter_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit authors responsible for at least 1% of all commits."""
     return estimates.heavy_hitter_authors(Tables(spark, data_dir).commits)
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every staging and analytics model; row count per model."""
+    root = runs.new_run_dir(spark, "build-marts")
+    return publish.build_marts(_models(spark, data_dir), root)
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the five landed datasets into raw tables and reconcile counts."""
+    t = Tables(spark, data_dir)
+    datasets = {name: getattr(t, name) for name in RAW_SCHEMAS}
+    return publish.load_raw_tables(spark, datasets, runs.new_run_dir(spark, "load-raw"))
+
+
+def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, land, load, publish and test in one run; the data-test report."""
+    t = Tables(spark, data_dir)
+    root = runs.new_run_dir(spark, "refresh")
+    return publish.refresh_all(spark, t.api_pages, t.repos, t.tracked_repos, root)

@@ -91,6 +91,20 @@ class Models:
             self.stg_commits, self.stg_pull_requests, self.stg_issues
         )
 
+    def with_models(self, frames: dict[str, DataFrame]) -> Models:
+        """A model graph in which the named models are the given frames.
+
+        Used to build the analytics layer from published staging tables, so
+        the staging work (such as the pull-request reduction) runs once, and
+        to test published tables rather than recomputing them.
+        """
+        other = Models(self.tables)
+        for name, df in frames.items():
+            if name not in STAGING_MODELS + ANALYTICS_MODELS:
+                raise KeyError(f"unknown model {name!r}")
+            other.__dict__[name] = df
+        return other
+
     def model(self, name: str) -> DataFrame:
         if name not in STAGING_MODELS + ANALYTICS_MODELS:
             raise KeyError(f"unknown model {name!r}")
