@@ -12,9 +12,10 @@ Run one from the command line with ``python -m devpulse JOB DATA_DIR``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from devpulse import runs
-from devpulse.plans import analytics, checks, estimates, ingest, publish
+from devpulse.plans import analytics, checks, estimates, incremental, ingest, publish
 from devpulse.plans.models import Models
 from devpulse.sources import pages
 from devpulse.sources.tables import ACTIVITY_TABLES, RAW_SCHEMAS, Tables
@@ -395,3 +396,78 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     root = runs.new_run_dir(spark, "refresh")
     return publish.refresh_all(spark, t.api_pages, t.repos, t.tracked_repos, root)
+
+
+# ---------------------------------------------------------------- incremental
+
+
+def upsert_pull_requests_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge pull-request snapshots, one ingest run at a time, into a keyed table."""
+    rows = Tables(spark, data_dir).pull_requests
+    table = incremental.pull_request_table(
+        spark, runs.new_run_dir(spark, "upsert-pulls"), rows.schema
+    )
+    return incremental.upsert_by_run(table, rows)
+
+
+def upsert_issues_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge issues, one ingest run at a time, into a table keyed by issue id."""
+    rows = Tables(spark, data_dir).issues
+    table = incremental.issue_table(spark, runs.new_run_dir(spark, "upsert-issues"), rows.schema)
+    return incremental.upsert_by_run(table, rows)
+
+
+def incremental_fct_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the commit fact run by run, as commits arrive by ingest date."""
+    t = Tables(spark, data_dir)
+    fact = incremental.IncrementalCommitFact(spark, runs.new_run_dir(spark, "fct-commits"))
+    for run_date in incremental.ingest_run_dates(t.commits):
+        if run_date is None:
+            arrived = t.commits.filter(F.col("ingested_at").isNull())
+        else:
+            arrived = t.commits.filter(
+                F.col("ingested_at").isNull()
+                | (F.col("ingested_at").cast("date") <= F.lit(run_date))
+            )
+        fact.run(arrived, t.repos)
+    return fact.read()
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_ingest_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest commit pages as a stream; the commit rows once it has drained."""
+    from devpulse.streaming import file_stream, ingest_commits
+
+    run = runs.new_run_dir(spark, "stream-commits")
+    query = ingest_commits.start(
+        file_stream(spark, data_dir, "api_pages"), f"{run}/landed", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    result = ingest_commits.result(spark, f"{run}/landed", Tables(spark, data_dir).repos)
+    ingest_commits.write_quarantine(result, f"{run}/quarantine")
+    return result.rows
+
+
+def stream_latest_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the latest snapshot per pull request from a stream of snapshots."""
+    from devpulse.streaming import file_stream, latest_pull_requests
+
+    run = runs.new_run_dir(spark, "stream-pulls")
+    stream = file_stream(spark, data_dir, "pull_requests")
+    table = incremental.pull_request_table(spark, f"{run}/table", stream.schema)
+    latest_pull_requests.start(stream, table, f"{run}/checkpoint").awaitTermination()
+    return table.read()
+
+
+def stream_repo_commit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running commit totals per repository over the commit stream."""
+    from devpulse.streaming import file_stream, repo_commit_counts
+
+    run = runs.new_run_dir(spark, "stream-counts")
+    table = repo_commit_counts.state_table(spark, f"{run}/table")
+    repo_commit_counts.start(
+        file_stream(spark, data_dir, "commits"), table, f"{run}/checkpoint"
+    ).awaitTermination()
+    return repo_commit_counts.totals(table)

@@ -239,7 +239,7 @@ def resolve_repo_ids(tracked_repos: DataFrame, repos: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ ingests
 
-_PARSERS = {
+PARSERS = {
     "commits": parse_commits,
     "pulls": parse_pull_requests,
     "issues": parse_issues,
@@ -268,15 +268,31 @@ def ingest_list_entity(
     caps=PAGE_CAPS,
 ) -> IngestResult:
     """Typed rows of one list entity from its capped pages, with reports."""
-    parsed = capped_records(api_pages, entity, _PARSERS[entity], caps)
+    parsed = capped_records(api_pages, entity, PARSERS[entity], caps)
+    targets = api_pages.filter(F.col("entity") == entity).select("repo_full_name")
+    return split_resolved(parsed, targets, repos, entity, batch_ts)
+
+
+def split_resolved(
+    parsed: DataFrame,
+    targets: DataFrame,
+    repos: DataFrame,
+    entity: str,
+    batch_ts: dt.datetime | None = None,
+) -> IngestResult:
+    """Attach repo ids to parsed, capped records and split accepted from rejected.
+
+    ``targets`` lists the requested repo names (repeats allowed); those the
+    repos table cannot resolve are reported as skipped and their records
+    are left out of both outputs.
+    """
     lookup = repo_id_lookup(repos)
     resolved = parsed.join(lookup, "repo_full_name").withColumn(
         "ingested_at", _ingested_at(batch_ts)
     )
     rows = resolved.filter(F.col("reason").isNull()).select(*_landed_columns(entity))
     rejected = resolved.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    targets = api_pages.filter(F.col("entity") == entity).select("repo_full_name").distinct()
-    skipped = targets.join(lookup, "repo_full_name", "left_anti").select(
+    skipped = targets.distinct().join(lookup, "repo_full_name", "left_anti").select(
         F.lit(entity).alias("entity"), "repo_full_name", F.lit("repo not found").alias("reason")
     )
     return IngestResult(rows, rejected, skipped)

@@ -1,0 +1,113 @@
+"""Tables kept current by merging batches into them.
+
+Plain Parquet cannot update rows in place, so a merge writes the merged
+table as a new numbered snapshot beside the old ones and then records the
+snapshot number in a small commit log. Readers take the newest logged
+snapshot, so a merge that stops midway is invisible and simply runs again;
+a batch whose number is already logged is skipped, which makes replays
+(a restarted stream, a repeated run) exactly-once.
+
+Old snapshots stay where they are; how long to keep them is a choice for
+whoever operates the folder.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from devpulse.operators.latest import latest_by_key
+
+_LOG_SCHEMA = "version bigint, high_water timestamp_ntz"
+
+
+class CommitLog:
+    """Numbered commits of a folder, each with an optional high-water mark."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _read(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def versions(self) -> list[int]:
+        log = self._read()
+        if log is None:
+            return []
+        return sorted(r[0] for r in log.select("version").distinct().collect())
+
+    def latest(self) -> tuple[int, object] | None:
+        """The newest (version, high_water), or None before the first commit."""
+        log = self._read()
+        if log is None:
+            return None
+        row = log.agg(F.max_by(F.struct("version", "high_water"), "version").alias("v")).first()
+        return None if row["v"] is None else (row["v"]["version"], row["v"]["high_water"])
+
+    def append(self, version: int, high_water=None) -> None:
+        row = self.spark.createDataFrame([(version, high_water)], _LOG_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.path)
+
+
+class KeyedTable:
+    """A table holding the newest row per key, merged batch by batch."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        newest_first: Sequence[str],
+        tie_break: Sequence[str] = (),
+        schema=None,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.newest_first = list(newest_first)
+        self.tie_break = list(tie_break)
+        self.schema = schema
+        self.log = CommitLog(spark, f"{self.path}/_commits")
+
+    def _snapshot(self, version: int) -> str:
+        return f"{self.path}/snapshot={version}"
+
+    def read(self) -> DataFrame:
+        """The current table: the newest committed snapshot (empty before any)."""
+        latest = self.log.latest()
+        if latest is None:
+            if self.schema is None:
+                raise ValueError("no snapshot yet and no schema given")
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.parquet(self._snapshot(latest[0]))
+
+    def merge(self, updates: DataFrame, version: int) -> bool:
+        """Merge ``updates`` as snapshot ``version``; False if already merged.
+
+        A row replaces the stored row of its key only when it is newer by
+        ``newest_first``; merging the same rows again changes nothing.
+        """
+        versions = self.log.versions()
+        if version in versions:
+            return False
+        if versions and version < versions[-1]:
+            raise ValueError(f"version {version} is older than committed {versions[-1]}")
+        if self.schema is None:
+            self.schema = updates.schema
+        current = self.read()
+        merged = latest_by_key(
+            current.unionByName(updates.select(*current.columns)),
+            self.keys,
+            self.newest_first,
+            self.tie_break,
+        )
+        merged.write.mode("overwrite").parquet(self._snapshot(version))
+        self.log.append(version)
+        return True
