@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from devpulse.plans.ingest import IngestResult, parse_commits, split_resolved
-from devpulse.sources.pages import PAGE_KEYS, cap_pages, page_records, page_versions
+from devpulse.sources.pages import PAGE_KEYS, cap_pages, one_copy, page_records, page_versions
 
 ENTITY = "commits"
 
@@ -57,7 +57,7 @@ def result(
     meta = spark.read.parquet(f"{out_dir}/pages")
     kept = cap_pages(meta, carry=("batch",)).select(*PAGE_KEYS, "fetched_at", "version", "batch")
     records = spark.read.parquet(f"{out_dir}/records")
-    chosen = records.join(kept, PAGE_KEYS + ["fetched_at", "version", "batch"])
+    chosen = one_copy(records.join(kept, PAGE_KEYS + ["fetched_at", "version", "batch"]), ("batch",))
     targets = spark.read.parquet(f"{out_dir}/targets")
     return split_resolved(chosen, targets, repos, ENTITY, batch_ts)
 
