@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from devpulse.plans import marts, staging
 from devpulse.sources.keyed import CommitLog, KeyedTable
 
+__all__ = ["CommitLog", "IncrementalCommitFact", "KeyedTable", "issue_table", "pull_request_table"]
+
 _PR_TIES = ["pr_number", "repo_id", "repo_full_name", "title", "state", "author_login",
             "created_at", "closed_at", "merged_at", "comments", "review_comments", "commits",
             "additions", "deletions", "changed_files"]
