@@ -4,6 +4,13 @@ Snapshots of one record are ordered by a list of columns, newest first, with
 NULLs last. Spark plans ``row_number() = 1`` as a ``WindowGroupLimit``
 before and after the shuffle, so each map task already drops all but its
 newest row per key and the shuffle carries at most one row per key and task.
+
+Exact ties on the ordering columns are broken by the record's other columns
+in a fixed order, narrow columns first and wide text last. A consumer that
+reads only some columns dedupes over the shortest prefix of that order that
+covers them: the prefix picks the same row as the full order, or a row equal
+to it on every column the consumer reads, so the result is the same while
+the scan skips the wide text columns the consumer does not need.
 """
 
 from __future__ import annotations
@@ -13,6 +20,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Tie-break order of pull-request snapshots after ingested_at and updated_at.
+PULL_REQUEST_TIES = (
+    "pr_number", "repo_id", "state", "created_at", "closed_at", "merged_at", "comments",
+    "review_comments", "commits", "additions", "deletions", "changed_files", "author_login",
+    "repo_full_name", "title",
+)
+# Tie-break order of issue rows after ingested_at and updated_at.
+ISSUE_TIES = (
+    "issue_number", "repo_id", "state", "created_at", "closed_at", "comments", "labels",
+    "author_login", "repo_full_name", "title",
+)
+SNAPSHOT_ORDER = ("ingested_at", "updated_at")
+
 
 def latest_by_key(
     df: DataFrame,
@@ -33,17 +53,33 @@ def latest_by_key(
     return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)
 
 
-def latest_pull_requests(pull_requests: DataFrame) -> DataFrame:
+def _latest(
+    df: DataFrame, key: str, ties: Sequence[str], columns: Sequence[str] | None
+) -> DataFrame:
+    if columns is None:
+        rest = [c for c in ties if c in df.columns]
+        return latest_by_key(df, [key], SNAPSHOT_ORDER, rest)
+    wanted = set(columns)
+    last = max((i for i, c in enumerate(ties) if c in wanted), default=-1)
+    prefix = [c for c in ties[: last + 1] if c in df.columns]
+    keep = [key, *SNAPSHOT_ORDER, *prefix] + [c for c in columns if c not in prefix]
+    keep = [c for i, c in enumerate(keep) if c not in keep[:i]]
+    narrow = latest_by_key(df.select(*keep), [key], SNAPSHOT_ORDER, prefix)
+    return narrow.select(*[c for c in columns])
+
+
+def latest_pull_requests(
+    pull_requests: DataFrame, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Raw pull-request snapshots reduced to the latest one per ``pr_id``.
 
     Newest means the greatest ``ingested_at``, then the greatest
-    ``updated_at``; the remaining columns only break exact ties repeatably.
+    ``updated_at``. With ``columns``, only those columns are returned and
+    only the tie-break prefix they need is read.
     """
-    rest = [c for c in pull_requests.columns if c not in ("pr_id", "ingested_at", "updated_at")]
-    return latest_by_key(pull_requests, ["pr_id"], ["ingested_at", "updated_at"], rest)
+    return _latest(pull_requests, "pr_id", PULL_REQUEST_TIES, columns)
 
 
-def latest_issues(issues: DataFrame) -> DataFrame:
+def latest_issues(issues: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Raw issue rows reduced to the latest one per ``issue_id``."""
-    rest = [c for c in issues.columns if c not in ("issue_id", "ingested_at", "updated_at")]
-    return latest_by_key(issues, ["issue_id"], ["ingested_at", "updated_at"], rest)
+    return _latest(issues, "issue_id", ISSUE_TIES, columns)

@@ -52,7 +52,9 @@ def _distinct_commits_with_login(commits: DataFrame) -> DataFrame:
 
 def recent_per_repo(pull_requests: DataFrame, n: int = 500) -> DataFrame:
     """Per repo, the ``n`` most recently updated pull requests, any state."""
-    latest = latest_pull_requests(pull_requests)
+    latest = latest_pull_requests(
+        pull_requests, ["repo_id", "pr_id", "pr_number", "updated_at", "state"]
+    )
     ranked = top_k_per_group(
         latest,
         ["repo_id"],
@@ -324,7 +326,7 @@ def monthly_repo_activity(
     commits: DataFrame, pull_requests: DataFrame, issues: DataFrame
 ) -> DataFrame:
     """Commits, pull requests opened and merged, issues opened and closed per month."""
-    prs = latest_pull_requests(pull_requests)
+    prs = latest_pull_requests(pull_requests, ["repo_id", "created_at", "merged_at"])
     return _bucket_counts(
         [
             (commits, "commits", month_start("committed_at")),
@@ -339,7 +341,7 @@ def monthly_repo_activity(
 
 def pr_throughput_by_week(pull_requests: DataFrame) -> DataFrame:
     """Pull requests opened, merged and closed unmerged per repository and week."""
-    prs = latest_pull_requests(pull_requests)
+    prs = latest_pull_requests(pull_requests, ["repo_id", "created_at", "merged_at", "closed_at"])
     unmerged = prs.filter(F.col("merged_at").isNull())
     return _bucket_counts(
         [
@@ -353,7 +355,7 @@ def pr_throughput_by_week(pull_requests: DataFrame) -> DataFrame:
 
 def pr_size_distribution(pull_requests: DataFrame) -> DataFrame:
     """Pull requests per repository and size bucket, with the share merged."""
-    prs = latest_pull_requests(pull_requests)
+    prs = latest_pull_requests(pull_requests, ["repo_id", "additions", "deletions", "merged_at"])
     return (
         prs.groupBy("repo_id", pr_size("additions", "deletions").alias("pr_size"))
         .agg(
@@ -366,7 +368,8 @@ def pr_size_distribution(pull_requests: DataFrame) -> DataFrame:
 
 def merge_time_by_size(pull_requests: DataFrame, repos: DataFrame) -> DataFrame:
     """Mean and longest hours to merge per primary language and size bucket."""
-    merged = latest_pull_requests(pull_requests).filter(F.col("merged_at").isNotNull())
+    needed = ["repo_id", "created_at", "merged_at", "additions", "deletions"]
+    merged = latest_pull_requests(pull_requests, needed).filter(F.col("merged_at").isNotNull())
     hours = hours_between("created_at", "merged_at")
     per_repo = merged.groupBy("repo_id", pr_size("additions", "deletions").alias("pr_size")).agg(
         F.count("*").alias("n"),
@@ -394,7 +397,8 @@ def stale_open_pull_requests(
 ) -> DataFrame:
     """Open pull requests not updated for ``days`` days before ``as_of``."""
     ref = F.lit(as_of).cast("timestamp_ntz")
-    stale = latest_pull_requests(pull_requests).filter(
+    needed = ["pr_id", "repo_id", "author_login", "updated_at", "state", "closed_at"]
+    stale = latest_pull_requests(pull_requests, needed).filter(
         (F.col("state") == "open")
         & F.col("closed_at").isNull()
         & (F.col("updated_at") <= F.timestamp_add("DAY", F.lit(-days), ref))
@@ -440,7 +444,8 @@ def pr_state_transitions(pull_requests: DataFrame) -> DataFrame:
 
 
 def _labelled(issues: DataFrame) -> DataFrame:
-    return latest_issues(issues).withColumn(
+    needed = ["issue_id", "repo_id", "created_at", "closed_at", "labels"]
+    return latest_issues(issues, needed).withColumn(
         "label", F.explode(F.array_distinct(split_labels("labels")))
     )
 
@@ -475,7 +480,7 @@ def issue_backlog_by_month(issues: DataFrame) -> DataFrame:
     or closed month. Closes dated before that range still reduce the
     backlog, so the running sums start at the earliest month seen.
     """
-    latest = latest_issues(issues)
+    latest = latest_issues(issues, ["repo_id", "created_at", "closed_at"])
     counts = _bucket_counts(
         [
             (latest, "opened", month_start("created_at")),

@@ -239,7 +239,7 @@ def repo_name_mismatches(tables) -> DataFrame:
 
 def merged_before_created(pull_requests: DataFrame) -> DataFrame:
     """Latest pull-request snapshots merged strictly before they were created."""
-    latest = latest_pull_requests(pull_requests)
+    latest = latest_pull_requests(pull_requests, ["pr_id", "repo_id", "created_at", "merged_at"])
     return latest.filter(
         F.col("merged_at").isNotNull() & (F.col("merged_at") < F.col("created_at"))
     ).select(

@@ -45,7 +45,7 @@ def approx_merge_time_quantiles(
     pull_requests: DataFrame, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
     """Approximate median and 90th percentile of hours to merge per repository."""
-    merged = latest_pull_requests(pull_requests).filter(F.col("merged_at").isNotNull())
+    merged = latest_pull_requests(pull_requests, ["repo_id", "created_at", "merged_at"]).filter(F.col("merged_at").isNotNull())
     hours = hours_between("created_at", "merged_at")
     return (
         merged.groupBy("repo_id")

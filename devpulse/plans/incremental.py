@@ -12,26 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devpulse.operators.latest import ISSUE_TIES, PULL_REQUEST_TIES
 from devpulse.plans import marts, staging
 from devpulse.sources.keyed import CommitLog, KeyedTable
 
 __all__ = ["CommitLog", "IncrementalCommitFact", "KeyedTable", "issue_table", "pull_request_table"]
 
-_PR_TIES = ["pr_number", "repo_id", "repo_full_name", "title", "state", "author_login",
-            "created_at", "closed_at", "merged_at", "comments", "review_comments", "commits",
-            "additions", "deletions", "changed_files"]
-_ISSUE_TIES = ["issue_number", "repo_id", "repo_full_name", "title", "state", "author_login",
-               "created_at", "closed_at", "comments", "labels"]
 
 
 def pull_request_table(spark: SparkSession, path: str, schema=None) -> KeyedTable:
     """Keyed table of the newest pull-request snapshot per ``pr_id``."""
-    return KeyedTable(spark, path, ["pr_id"], ["ingested_at", "updated_at"], _PR_TIES, schema)
+    return KeyedTable(spark, path, ["pr_id"], ["ingested_at", "updated_at"], PULL_REQUEST_TIES, schema)
 
 
 def issue_table(spark: SparkSession, path: str, schema=None) -> KeyedTable:
     """Keyed table of the newest row per ``issue_id``."""
-    return KeyedTable(spark, path, ["issue_id"], ["ingested_at", "updated_at"], _ISSUE_TIES, schema)
+    return KeyedTable(spark, path, ["issue_id"], ["ingested_at", "updated_at"], ISSUE_TIES, schema)
 
 
 def ingest_run_dates(rows: DataFrame) -> list:

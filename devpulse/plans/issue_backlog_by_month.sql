@@ -4,10 +4,10 @@ WITH latest_issues AS (
   QUALIFY row_number() OVER (
     PARTITION BY issue_id
     ORDER BY ingested_at DESC NULLS LAST, updated_at DESC NULLS LAST,
-             issue_number DESC NULLS LAST, repo_id DESC NULLS LAST, repo_full_name DESC NULLS LAST,
-             title DESC NULLS LAST, state DESC NULLS LAST, author_login DESC NULLS LAST,
+             issue_number DESC NULLS LAST, repo_id DESC NULLS LAST, state DESC NULLS LAST,
              created_at DESC NULLS LAST, closed_at DESC NULLS LAST, comments DESC NULLS LAST,
-             labels DESC NULLS LAST) = 1
+             labels DESC NULLS LAST, author_login DESC NULLS LAST, repo_full_name DESC NULLS LAST,
+             title DESC NULLS LAST) = 1
 ), ev AS (
   SELECT repo_id, CAST(date_trunc('month', created_at) AS TIMESTAMP) AS m, 1 AS o, 0 AS c FROM latest_issues WHERE created_at IS NOT NULL
   UNION ALL SELECT repo_id, CAST(date_trunc('month', closed_at) AS TIMESTAMP), 0, 1 FROM latest_issues WHERE closed_at IS NOT NULL

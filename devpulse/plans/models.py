@@ -77,19 +77,28 @@ class Models:
     def fct_issues(self) -> DataFrame:
         return marts.fct_issues(self.stg_issues, self.stg_repos)
 
+    def _pull_requests_for(self, columns: list[str]) -> DataFrame:
+        """Latest pull requests with just ``columns``; the published table if set."""
+        if "stg_pull_requests" in self.__dict__:
+            return self.stg_pull_requests.select(*columns)
+        return staging.stg_pull_requests(self.tables.pull_requests, columns)
+
     @cached_property
     def agg_repo_activity(self) -> DataFrame:
-        return marts.agg_repo_activity(self.stg_commits, self.stg_pull_requests, self.stg_issues)
+        prs = self._pull_requests_for(
+            ["repo_id", "pr_created_at", "pr_merged_at", "lines_added", "lines_deleted"]
+        )
+        return marts.agg_repo_activity(self.stg_commits, prs, self.stg_issues)
 
     @cached_property
     def agg_language_trends(self) -> DataFrame:
-        return marts.agg_language_trends(self.stg_repos, self.stg_commits, self.stg_pull_requests)
+        prs = self._pull_requests_for(["repo_id", "pr_created_at", "pr_merged_at"])
+        return marts.agg_language_trends(self.stg_repos, self.stg_commits, prs)
 
     @cached_property
     def agg_contributor_stats(self) -> DataFrame:
-        return marts.agg_contributor_stats(
-            self.stg_commits, self.stg_pull_requests, self.stg_issues
-        )
+        prs = self._pull_requests_for(["author_login", "repo_id", "pr_merged_at"])
+        return marts.agg_contributor_stats(self.stg_commits, prs, self.stg_issues)
 
     def with_models(self, frames: dict[str, DataFrame]) -> Models:
         """A model graph in which the named models are the given frames.

@@ -4,11 +4,11 @@ WITH latest AS (
   QUALIFY row_number() OVER (
     PARTITION BY pr_id
     ORDER BY ingested_at DESC NULLS LAST, updated_at DESC NULLS LAST,
-             pr_number DESC NULLS LAST, repo_id DESC NULLS LAST, repo_full_name DESC NULLS LAST,
-             title DESC NULLS LAST, state DESC NULLS LAST, author_login DESC NULLS LAST,
+             pr_number DESC NULLS LAST, repo_id DESC NULLS LAST, state DESC NULLS LAST,
              created_at DESC NULLS LAST, closed_at DESC NULLS LAST, merged_at DESC NULLS LAST,
              comments DESC NULLS LAST, review_comments DESC NULLS LAST, commits DESC NULLS LAST,
-             additions DESC NULLS LAST, deletions DESC NULLS LAST, changed_files DESC NULLS LAST) = 1
+             additions DESC NULLS LAST, deletions DESC NULLS LAST, changed_files DESC NULLS LAST,
+             author_login DESC NULLS LAST, repo_full_name DESC NULLS LAST, title DESC NULLS LAST) = 1
 ), ev AS (
   SELECT repo_id, CAST(date_trunc('month', committed_at) AS TIMESTAMP) AS month, 'c' AS m FROM commits WHERE committed_at IS NOT NULL
   UNION ALL SELECT repo_id, CAST(date_trunc('month', created_at) AS TIMESTAMP), 'po' FROM latest WHERE created_at IS NOT NULL

@@ -80,9 +80,16 @@ _PULL_REQUEST_NAMES = [
 ]
 
 
-def stg_pull_requests(pull_requests: DataFrame) -> DataFrame:
-    """The latest snapshot of each pull request, with staging names."""
-    return _select(latest_pull_requests(pull_requests), _PULL_REQUEST_NAMES)
+def stg_pull_requests(pull_requests: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The latest snapshot of each pull request, with staging names.
+
+    ``columns`` (staging names) narrows the result to what a consumer reads,
+    so the scan and the shuffle skip the rest.
+    """
+    names = _PULL_REQUEST_NAMES
+    if columns is not None:
+        names = [(src, dst) for src, dst in names if dst in columns]
+    return _select(latest_pull_requests(pull_requests, [src for src, _ in names]), names)
 
 
 def stg_issues(issues: DataFrame) -> DataFrame:
