@@ -196,7 +196,11 @@ def _land(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     runs.write_dataset(result.rows, f"{run}/{table}.parquet")
     runs.write_dataset(result.rejected, f"{run}/quarantine/{table}.parquet")
     runs.write_dataset(result.skipped, f"{run}/skipped/{table}.parquet")
-    return spark.read.parquet(f"{run}/{table}.parquet")
+    landed = spark.read.parquet(f"{run}/{table}.parquet")
+    if entity == "contributors":
+        report = checks.contributor_type_breakdown(landed)
+        runs.write_dataset(report, f"{run}/reports/contributor_types.parquet")
+    return landed
 
 
 def ingest_repos(spark: SparkSession, data_dir: str) -> DataFrame:

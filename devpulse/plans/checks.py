@@ -101,15 +101,6 @@ def rule_violations(models: Models, rule: Rule) -> DataFrame:
     raise ValueError(f"unknown rule {rule.rule!r}")
 
 
-def _rule_row(rule: Rule, failures: Column) -> list[Column]:
-    return [
-        _lit_str(rule.model).alias("model"),
-        _lit_str(rule.column).alias("column_name"),
-        _lit_str(rule.rule).alias("rule"),
-        failures.cast("long").alias("failures"),
-    ]
-
-
 def _row_rule_counts(models: Models, model: str, rules: Sequence[Rule]) -> DataFrame:
     """NULL and event-order failures of one model, all in a single pass."""
     df = models.model(model)
@@ -129,32 +120,81 @@ def _row_rule_counts(models: Models, model: str, rules: Sequence[Rule]) -> DataF
     ).select("model", "column_name", "rule", F.col("failures").cast("long"))
 
 
-def _key_rule_count(models: Models, rule: Rule) -> DataFrame:
-    df = models.model(rule.model)
-    c = F.col(rule.column)
-    if rule.rule == "unique":
-        counted = df.filter(c.isNotNull()).groupBy(c.alias("v")).count()
-        return counted.agg(*_rule_row(rule, F.count_if(F.col("count") > 1)))
-    if rule.rule == "accepted_values":
-        bad = df.filter(c.isNotNull() & ~c.isin(*rule.values))
-        return bad.agg(*_rule_row(rule, F.count_distinct(c)))
-    # relationships: roll up per repo_id first, so the anti join sees one row per key.
-    per_key = df.filter(c.isNotNull()).groupBy(c.alias("k")).count()
-    parent = models.dim_repos.select(F.col(rule.column).alias("k"))
-    orphans = per_key.join(parent, "k", "left_anti")
-    return orphans.agg(*_rule_row(rule, F.coalesce(F.sum("count"), F.lit(0))))
+_RULE_SCHEMA = "model string, column_name string, rule string"
+
+
+def _value_rule_counts(models: Models, rules: Sequence[Rule]) -> DataFrame:
+    """Failures of every unique and accepted-values rule, in one shuffle.
+
+    Each rule contributes its candidate values as (model, column, rule,
+    value-as-text) rows: all non-NULL values for a unique rule, values
+    outside the list for an accepted-values rule. One grouping by rule and
+    value then counts repeats and distinct bad values for all rules at once.
+    """
+    spark = models.tables.repos.sparkSession
+    parts = []
+    for r in rules:
+        c = F.col(r.column)
+        df = models.model(r.model)
+        keep = c.isNotNull() if r.rule == "unique" else c.isNotNull() & ~c.isin(*r.values)
+        parts.append(df.filter(keep).select(
+            _lit_str(r.model).alias("model"), _lit_str(r.column).alias("column_name"),
+            _lit_str(r.rule).alias("rule"), c.cast("string").alias("value"),
+        ))
+    per_value = _union(parts).groupBy("model", "column_name", "rule", "value").count()
+    failing = per_value.filter(
+        (F.col("rule") == "accepted_values") | (F.col("count") > 1)
+    ).groupBy("model", "column_name", "rule").agg(F.count("*").alias("failures"))
+    listed = spark.createDataFrame([(r.model, r.column, r.rule) for r in rules], _RULE_SCHEMA)
+    return listed.join(failing, ["model", "column_name", "rule"], "left").select(
+        "model", "column_name", "rule",
+        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
+    )
+
+
+def _relationship_counts(models: Models, rules: Sequence[Rule]) -> DataFrame:
+    """Rows whose repo_id is missing from dim_repos, for every fact at once.
+
+    Facts are rolled up per (model, repo_id) before the anti join, so the
+    join sees one row per key and model however hot a repository is.
+    """
+    spark = models.tables.repos.sparkSession
+    per_key = _union(
+        models.model(r.model).filter(F.col(r.column).isNotNull()).groupBy(
+            _lit_str(r.model).alias("model"), _lit_str(r.column).alias("column_name"),
+            F.col(r.column).alias("k"),
+        ).agg(F.count("*").alias("n"))
+        for r in rules
+    )
+    parent = models.dim_repos.select(F.col("repo_id").alias("k"))
+    orphans = per_key.join(parent, "k", "left_anti").groupBy("model", "column_name").agg(
+        F.sum("n").alias("failures")
+    )
+    listed = spark.createDataFrame([(r.model, r.column, r.rule) for r in rules], _RULE_SCHEMA)
+    return listed.join(orphans, ["model", "column_name"], "left").select(
+        "model", "column_name", "rule",
+        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
+    )
 
 
 def run_data_tests(models: Models, rules: Sequence[Rule] = DATA_TESTS) -> DataFrame:
-    """Evaluate every rule into one report: failures and pass/fail per rule."""
-    parts: list[DataFrame] = []
+    """Evaluate every rule into one report: failures and pass/fail per rule.
+
+    NULL and event-order rules take one aggregate per model; unique and
+    accepted-values rules share one shuffle; relationship rules share one
+    anti join of per-key rollups.
+    """
     by_model: dict[str, list[Rule]] = {}
     for r in rules:
         if r.rule in ("not_null", "merged_after_created"):
             by_model.setdefault(r.model, []).append(r)
-        else:
-            parts.append(_key_rule_count(models, r))
-    parts += [_row_rule_counts(models, m, rs) for m, rs in by_model.items()]
+    parts = [_row_rule_counts(models, m, rs) for m, rs in by_model.items()]
+    value_rules = [r for r in rules if r.rule in ("unique", "accepted_values")]
+    if value_rules:
+        parts.append(_value_rule_counts(models, value_rules))
+    related = [r for r in rules if r.rule == "relationships"]
+    if related:
+        parts.append(_relationship_counts(models, related))
     return _union(parts).withColumn("passed", F.col("failures") == 0)
 
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.plans import checks, ingest
+from devpulse.runs import run_concurrently
 from devpulse.plans.models import ANALYTICS_MODELS, STAGING_MODELS, Models
 from devpulse.sources.tables import RAW_SCHEMAS
 
@@ -60,12 +61,18 @@ def build_marts(models: Models, root: str) -> DataFrame:
     model, read back from the published tables.
     """
     spark = models.tables.repos.sparkSession
-    staged = {}
-    for name in STAGING_MODELS:
-        staged[name] = spark.table(publish_table(models.model(name), STAGING_LAYER, name, root))
+    for layer in (STAGING_LAYER, ANALYTICS_LAYER):
+        _ensure_layer(spark, layer)
+    run_concurrently([
+        partial(publish_table, models.model(name), STAGING_LAYER, name, root)
+        for name in STAGING_MODELS
+    ])
+    staged = {name: spark.table(f"{STAGING_LAYER}.{name}") for name in STAGING_MODELS}
     published = models.with_models(staged)
-    for name in ANALYTICS_MODELS:
-        publish_table(published.model(name), ANALYTICS_LAYER, name, root)
+    run_concurrently([
+        partial(publish_table, published.model(name), ANALYTICS_LAYER, name, root)
+        for name in ANALYTICS_MODELS
+    ])
     return _count_rows(spark, STAGING_LAYER, STAGING_MODELS).unionByName(
         _count_rows(spark, ANALYTICS_LAYER, ANALYTICS_MODELS)
     )

@@ -9,9 +9,14 @@ run's files and an executor lost mid-run only costs a recomputation.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; it must be set."""
@@ -29,3 +34,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def write_dataset(df: DataFrame, path: str) -> None:
     """Land a dataset as Parquet, replacing what an earlier run left there."""
     df.write.mode("overwrite").parquet(path)
+
+
+def run_concurrently(steps: Sequence[Callable[[], T]], max_workers: int = 8) -> list[T]:
+    """Run independent Spark actions from several driver threads at once.
+
+    Each step submits its own jobs; the scheduler interleaves their tasks,
+    so small jobs no longer wait for each other. Results keep the order of
+    ``steps``; the first failure is raised.
+    """
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
