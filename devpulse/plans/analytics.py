@@ -87,29 +87,62 @@ def first_time_contributors(commits: DataFrame) -> DataFrame:
 
 
 def contributor_concentration(commits: DataFrame) -> DataFrame:
-    """How much of each repository's commits its top authors make."""
+    """How much of each repository's commits its top authors make.
+
+    No step holds all authors of a repository in one task: totals are plain
+    aggregates, the top five come from a window group limit, and the number
+    of authors needed for half of the commits is read off a histogram of
+    per-author commit counts (how many authors have each count), which has
+    far fewer rows than there are authors.
+    """
     per_author = (
         _distinct_commits_with_login(commits)
         .groupBy("repo_id", "author_login")
         .agg(F.count("*").alias("n"))
     )
-    by_count = Window.partitionBy("repo_id").orderBy(F.col("n").desc(), "author_login")
-    whole = Window.partitionBy("repo_id")
-    ranked = (
-        per_author.withColumn("r", F.row_number().over(by_count))
-        .withColumn("running", F.sum("n").over(by_count.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("total", F.sum("n").over(whole))
-    )
-    return ranked.groupBy("repo_id").agg(
+    totals = per_author.groupBy("repo_id").agg(
         F.count("*").alias("authors"),
-        F.first("total").alias("commits"),
-        (F.max("n") / F.first("total")).alias("top_author_share"),
-        (F.sum(F.when(F.col("r") <= 5, F.col("n")).otherwise(0)) / F.first("total")).alias(
-            "top5_share"
-        ),
-        F.min(F.when(F.col("running") * 2 >= F.col("total"), F.col("r")))
-        .cast("long")
-        .alias("authors_for_half"),
+        F.sum("n").alias("commits"),
+        F.max("n").alias("top_n"),
+    )
+    top5 = (
+        top_k_per_group(per_author, ["repo_id"], [F.col("n").desc(), F.col("author_login")], 5)
+        .groupBy("repo_id")
+        .agg(F.sum("n").alias("top5_n"))
+    )
+    by_count = (
+        per_author.groupBy("repo_id", "n")
+        .agg(F.count("*").alias("m"))
+        .withColumn("mass", F.col("n") * F.col("m"))
+    )
+    w = Window.partitionBy("repo_id").orderBy(F.col("n").desc()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    running = by_count.select(
+        "repo_id",
+        "n",
+        (F.sum("m").over(w) - F.col("m")).alias("authors_before"),
+        (F.sum("mass").over(w) - F.col("mass")).alias("commits_before"),
+        F.sum("mass").over(w).alias("commits_through"),
+    )
+    # Within the first count level that reaches half, j more authors of that
+    # count are needed: the smallest j with 2 * (before + j * n) >= commits.
+    half = running.join(totals.select("repo_id", "commits"), "repo_id").filter(
+        (F.col("commits_before") * 2 < F.col("commits"))
+        & (F.col("commits_through") * 2 >= F.col("commits"))
+    ).groupBy("repo_id").agg(
+        F.min(
+            F.col("authors_before")
+            + F.ceil((F.col("commits") - 2 * F.col("commits_before")) / (2 * F.col("n")))
+        ).cast("long").alias("authors_for_half")
+    )
+    return totals.join(top5, "repo_id").join(half, "repo_id").select(
+        "repo_id",
+        "authors",
+        "commits",
+        (F.col("top_n") / F.col("commits")).alias("top_author_share"),
+        (F.col("top5_n") / F.col("commits")).alias("top5_share"),
+        "authors_for_half",
     )
 
 
@@ -254,11 +287,11 @@ def top_contributors_per_repo(commits: DataFrame, k: int = 10) -> DataFrame:
         _distinct_commits_with_login(commits)
         .groupBy("repo_id", "author_login")
         .agg(F.count("*").alias("commits"))
-        .withColumn("repo_total", F.sum("commits").over(Window.partitionBy("repo_id")))
     )
+    totals = per_author.groupBy("repo_id").agg(F.sum("commits").alias("repo_total"))
     ranked = top_k_per_group(
         per_author, ["repo_id"], [F.col("commits").desc(), F.col("author_login").asc()], k
-    )
+    ).join(totals, "repo_id")
     return ranked.select(
         "repo_id",
         "author_login",
