@@ -475,3 +475,22 @@ def stream_repo_commit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         file_stream(spark, data_dir, "commits"), table, f"{run}/checkpoint"
     ).awaitTermination()
     return repo_commit_counts.totals(table)
+
+
+# ---------------------------------------------------------------- project health
+
+
+def weekend_commit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each repository's commits made on weekends."""
+    return analytics.weekend_commit_share(Tables(spark, data_dir).commits)
+
+
+def pr_merge_rate_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull requests opened and merged per author, with merge rate and time."""
+    return analytics.pr_merge_rate_by_author(Tables(spark, data_dir).pull_requests)
+
+
+def lapsed_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Human contributors whose last commit in the repository is 180+ days old."""
+    t = Tables(spark, data_dir)
+    return analytics.lapsed_contributors(t.contributors, t.commits)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from devpulse.functions import (
     hours_between,
     month_start,
+    percent_text,
     pr_size,
     split_labels,
     week_start,
@@ -566,3 +567,87 @@ def repo_leaderboard_by_language(repos: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select(
         "language", "rank", "repo_id", "full_name", F.col("stargazers_count").alias("stars")
     )
+
+
+# ------------------------------------------------------------------ health
+
+
+def weekend_commit_share(commits: DataFrame) -> DataFrame:
+    """Per repository: dated commits, those made on a Saturday or Sunday, and their share.
+
+    A high share marks projects carried by volunteers in their spare time.
+    """
+    dated = commits.filter(F.col("committed_at").isNotNull())
+    weekend = F.dayofweek(F.col("committed_at").cast("date")).isin(1, 7)
+    return (
+        dated.groupBy("repo_id")
+        .agg(F.count("*").alias("commits"), F.count_if(weekend).alias("weekend_commits"))
+        .withColumn("weekend_share", F.col("weekend_commits") / F.col("commits"))
+    )
+
+
+def pr_merge_rate_by_author(pull_requests: DataFrame) -> DataFrame:
+    """Per pull-request author: opened, merged, merge rate and mean hours to merge.
+
+    Latest snapshots only; the rate is text as in the repository activity
+    report ('66.7%', '0%').
+    """
+    prs = latest_pull_requests(pull_requests, ["author_login", "created_at", "merged_at"])
+    merged = F.col("merged_at").isNotNull()
+    return (
+        prs.filter(F.col("author_login").isNotNull())
+        .groupBy("author_login")
+        .agg(
+            F.count("*").alias("prs_opened"),
+            F.count_if(merged).alias("prs_merged"),
+            F.avg(F.when(merged, hours_between("created_at", "merged_at"))).alias(
+                "avg_hours_to_merge"
+            ),
+        )
+        .select(
+            "author_login",
+            "prs_opened",
+            "prs_merged",
+            percent_text("prs_merged", "prs_opened").alias("merge_rate"),
+            "avg_hours_to_merge",
+        )
+    )
+
+
+def lapsed_contributors(
+    contributors: DataFrame,
+    commits: DataFrame,
+    as_of: str = "2026-01-01 00:00:00",
+    days: int = 180,
+) -> DataFrame:
+    """Listed human contributors whose latest commit in the repo is ``days`` old.
+
+    Contributors with no dated commit there are left to
+    ``contributors_without_commits``.
+    """
+    ref = F.lit(as_of).cast("timestamp_ntz")
+    humans = (
+        contributors.filter(
+            (F.col("contributor_type") == "User") & F.col("contributor_login").isNotNull()
+        )
+        .select("repo_id", F.col("contributor_login").alias("author_login"))
+        .distinct()
+    )
+    last = (
+        commits.filter(F.col("author_login").isNotNull() & F.col("committed_at").isNotNull())
+        .groupBy("repo_id", "author_login")
+        .agg(F.max("committed_at").alias("last_commit_at"), F.count("*").alias("commits"))
+    )
+    return (
+        humans.join(last, ["repo_id", "author_login"])
+        .filter(F.col("last_commit_at") <= F.timestamp_add("DAY", F.lit(-days), ref))
+        .select(
+            "repo_id",
+            F.col("author_login").alias("contributor_login"),
+            "last_commit_at",
+            "commits",
+            F.datediff(ref.cast("date"), F.col("last_commit_at").cast("date"))
+            .cast("long")
+            .alias("days_since_last_commit"),
+        )
+    )
