@@ -100,8 +100,11 @@ def agg_contributor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 45 data tests of the models, one pass/fail row per rule."""
-    return checks.run_data_tests(_models(spark, data_dir))
+    """The 45 data tests of the models, one pass/fail row per rule.
+
+    The offending rows of each failing rule are written beside the report.
+    """
+    return checks.write_report(_models(spark, data_dir), runs.new_run_dir(spark, "data-tests"))
 
 
 def null_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:

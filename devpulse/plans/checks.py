@@ -198,6 +198,26 @@ def run_data_tests(models: Models, rules: Sequence[Rule] = DATA_TESTS) -> DataFr
     return _union(parts).withColumn("passed", F.col("failures") == 0)
 
 
+def write_report(models: Models, root: str, rules: Sequence[Rule] = DATA_TESTS) -> DataFrame:
+    """Run the data tests, land the report and the offending rows of each failing rule.
+
+    The report (one row per rule) is written first and read back; only its
+    45 rows reach the driver, to pick the failing rules whose violations are
+    then written under ``root/violations``.
+    """
+    spark = models.tables.repos.sparkSession
+    run_data_tests(models, rules).write.mode("overwrite").parquet(f"{root}/report.parquet")
+    report = spark.read.parquet(f"{root}/report.parquet")
+    failing = {(r.model, r.column_name, r.rule) for r in report.filter(~F.col("passed")).collect()}
+    for rule in rules:
+        if (rule.model, rule.column, rule.rule) in failing:
+            name = "__".join(p for p in (rule.model, rule.column, rule.rule) if p)
+            rule_violations(models, rule).write.mode("overwrite").parquet(
+                f"{root}/violations/{name}.parquet"
+            )
+    return report
+
+
 # ------------------------------------------------------------ raw-table checks
 
 

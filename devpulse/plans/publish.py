@@ -156,6 +156,4 @@ def refresh_all(
     tables = {n: spark.table(f"{STAGING_LAYER}.{n}") for n in STAGING_MODELS}
     tables.update({n: spark.table(f"{ANALYTICS_LAYER}.{n}") for n in ANALYTICS_MODELS})
     published = models.with_models(tables)
-    report_path = f"{root}/reports/data_tests.parquet"
-    checks.run_data_tests(published).write.mode("overwrite").parquet(report_path)
-    return spark.read.parquet(report_path)
+    return checks.write_report(published, f"{root}/reports/data_tests")

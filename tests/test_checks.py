@@ -110,3 +110,23 @@ def test_hour_boundaries_and_percent_text(spark):
         percent_text("n", "d"),
     ).collect()
     assert [tuple(r) for r in got] == [(1, "66.7%"), (0, "50%"), (-2, "28.7%"), (48, "0%")]
+
+
+def test_report_lands_offending_rows_of_failing_rules(spark, sf001):
+    import os
+    import tempfile
+
+    from devpulse.plans.models import Models
+    from devpulse.sources.tables import Tables
+
+    root = tempfile.mkdtemp(prefix="report-")
+    report = checks.write_report(Models(Tables(spark, sf001)), root).collect()
+    failing = [r for r in report if not r.passed]
+    assert failing
+    for r in failing:
+        name = "__".join(p for p in (r.model, r.column_name, r.rule) if p)
+        path = os.path.join(root, "violations", f"{name}.parquet")
+        rows = spark.read.parquet(path).count()
+        assert rows >= 1
+        if r.rule == "not_null":
+            assert rows == r.failures
