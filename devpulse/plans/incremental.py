@@ -78,8 +78,10 @@ class IncrementalCommitFact:
             new = commits.filter(F.col("ingested_at").isNotNull())
         else:
             new = commits.filter(F.col("ingested_at") > F.lit(mark))
-        newest = new.agg(F.max("ingested_at")).first()[0]
         fact = marts.fct_commits(staging.stg_commits(new), staging.stg_repos(repos))
-        fact.write.mode("overwrite").parquet(f"{self.path}/run={number}")
+        out = f"{self.path}/run={number}"
+        fact.write.mode("overwrite").parquet(out)
+        # The mark is read back from what was written: one column, no rescan of the input.
+        newest = self.spark.read.parquet(out).agg(F.max("ingested_at")).first()[0]
         self.log.append(number, newest if newest is not None else mark)
         return number

@@ -97,8 +97,8 @@ def load_raw_tables(
     table's count differs from its dataset's; otherwise returns the counts.
     """
     _ensure_layer(spark, RAW_LAYER)
-    rows = []
-    for dataset, df in datasets.items():
+
+    def load(dataset: str, df: DataFrame) -> tuple:
         name = f"{RAW_LAYER}.{raw_table_name(dataset)}"
         empty = spark.createDataFrame([], df.schema)
         publish_table(empty, RAW_LAYER, raw_table_name(dataset), root)
@@ -106,7 +106,9 @@ def load_raw_tables(
         df.to(target.schema).write.insertInto(name, overwrite=True)
         landed_count = df.agg(F.count("*")).first()[0]
         table_count = spark.table(name).agg(F.count("*")).first()[0]
-        rows.append((raw_table_name(dataset), landed_count, table_count, landed_count == table_count))
+        return (raw_table_name(dataset), landed_count, table_count, landed_count == table_count)
+
+    rows = run_concurrently([partial(load, d, df) for d, df in datasets.items()])
     bad = [r for r in rows if not r[3]]
     if bad:
         raise LoadMismatch(f"row counts differ after loading: {bad}")
@@ -139,16 +141,21 @@ def refresh_all(
     resolved = ingest.resolve_repo_ids(tracked_repos, repos)
     resolved.write.mode("overwrite").parquet(f"{root}/reports/resolved_repos.parquet")
 
-    landed: dict[str, DataFrame] = {}
-    for entity in ("repos", "commits", "pulls", "issues", "contributors"):
-        lookup = landed.get("repos", repos)
+    def land(entity: str, lookup: DataFrame) -> tuple[str, DataFrame]:
         result = ingest.ingest_entity(api_pages, lookup, entity, batch_ts)
         dataset = ingest.LANDED_TABLE[entity]
         path = f"{root}/landed/{dataset}.parquet"
         result.rows.write.mode("overwrite").parquet(path)
         result.rejected.write.mode("overwrite").parquet(f"{root}/reports/quarantine/{dataset}.parquet")
         result.skipped.write.mode("overwrite").parquet(f"{root}/reports/skipped/{dataset}.parquet")
-        landed[dataset] = spark.read.parquet(path)
+        return dataset, spark.read.parquet(path)
+
+    # Repos land first: the list ingests resolve repo ids against them.
+    landed = dict([land("repos", repos)])
+    landed.update(run_concurrently([
+        partial(land, entity, landed["repos"])
+        for entity in ("commits", "pulls", "issues", "contributors")
+    ]))
 
     load_raw_tables(spark, landed, root)
     models = Models(raw_tables(spark))
