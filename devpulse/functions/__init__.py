@@ -2,8 +2,10 @@
 
 from devpulse.functions.buckets import discussion_level, pr_size
 from devpulse.functions.text import (
+    join_repo_name,
     percent_text,
     split_labels,
+    split_repo_name,
     truncate_text,
 )
 from devpulse.functions.time import (
@@ -18,11 +20,13 @@ __all__ = [
     "days_between",
     "discussion_level",
     "hours_between",
+    "join_repo_name",
     "month_start",
     "parse_utc_timestamp",
     "percent_text",
     "pr_size",
     "split_labels",
+    "split_repo_name",
     "truncate_text",
     "week_start",
 ]

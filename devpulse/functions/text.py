@@ -33,3 +33,19 @@ def split_labels(labels: Column | str) -> Column:
     t = F.col(labels) if isinstance(labels, str) else labels
     pieces = F.split(F.coalesce(t, F.lit("")), ",", -1)
     return F.filter(pieces, lambda p: p != F.lit(""))
+
+
+def split_repo_name(full_name: Column | str) -> Column:
+    """'owner/name' as a struct of ``owner`` and ``name`` (NULL parts if absent)."""
+    t = F.col(full_name) if isinstance(full_name, str) else full_name
+    return F.struct(
+        F.nullif(F.split_part(t, F.lit("/"), F.lit(1)), F.lit("")).alias("owner"),
+        F.nullif(F.split_part(t, F.lit("/"), F.lit(2)), F.lit("")).alias("name"),
+    )
+
+
+def join_repo_name(owner: Column | str, name: Column | str) -> Column:
+    """Owner and name back into 'owner/name'."""
+    o = F.col(owner) if isinstance(owner, str) else owner
+    n = F.col(name) if isinstance(name, str) else name
+    return F.concat_ws("/", o, n)

@@ -27,3 +27,13 @@ def top_k_per_group(
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
+
+
+def preview(df: DataFrame, columns: Sequence[str], order: Sequence[Column | str], n: int = 5
+            ) -> DataFrame:
+    """The first ``n`` rows by ``order``, with a few columns, for a run log.
+
+    Spark takes the top ``n`` of each partition before merging them, so a
+    preview costs one pass and never sorts the whole table.
+    """
+    return df.select(*columns).orderBy(*order).limit(n)

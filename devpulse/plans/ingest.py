@@ -266,11 +266,12 @@ def ingest_list_entity(
     entity: str,
     batch_ts: dt.datetime | None = None,
     caps=PAGE_CAPS,
+    reject_whole_repo: bool = False,
 ) -> IngestResult:
     """Typed rows of one list entity from its capped pages, with reports."""
     parsed = capped_records(api_pages, entity, PARSERS[entity], caps)
     targets = api_pages.filter(F.col("entity") == entity).select("repo_full_name")
-    return split_resolved(parsed, targets, repos, entity, batch_ts)
+    return split_resolved(parsed, targets, repos, entity, batch_ts, reject_whole_repo)
 
 
 def split_resolved(
@@ -279,18 +280,27 @@ def split_resolved(
     repos: DataFrame,
     entity: str,
     batch_ts: dt.datetime | None = None,
+    reject_whole_repo: bool = False,
 ) -> IngestResult:
     """Attach repo ids to parsed, capped records and split accepted from rejected.
 
     ``targets`` lists the requested repo names (repeats allowed); those the
     repos table cannot resolve are reported as skipped and their records
-    are left out of both outputs.
+    are left out of both outputs. With ``reject_whole_repo`` a single
+    rejected record withholds every record of its fetch and repository,
+    for sources where a partial batch is worse than none.
     """
     lookup = repo_id_lookup(repos)
     resolved = parsed.join(lookup, "repo_full_name").withColumn(
         "ingested_at", _ingested_at(batch_ts)
     )
-    rows = resolved.filter(F.col("reason").isNull()).select(*_landed_columns(entity))
+    accepted = resolved.filter(F.col("reason").isNull())
+    if reject_whole_repo:
+        bad = resolved.filter(F.col("reason").isNotNull()).select(
+            "fetch_id", "repo_full_name"
+        ).distinct()
+        accepted = accepted.join(bad, ["fetch_id", "repo_full_name"], "left_anti")
+    rows = accepted.select(*_landed_columns(entity))
     rejected = resolved.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     skipped = targets.distinct().join(lookup, "repo_full_name", "left_anti").select(
         F.lit(entity).alias("entity"), "repo_full_name", F.lit("repo not found").alias("reason")

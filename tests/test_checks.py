@@ -130,3 +130,22 @@ def test_report_lands_offending_rows_of_failing_rules(spark, sf001):
         assert rows >= 1
         if r.rule == "not_null":
             assert rows == r.failures
+
+
+def test_repo_name_split_and_join(spark):
+    from devpulse.functions import join_repo_name, split_repo_name
+
+    # Made-up repository names, one without an owner part.
+    df = spark.createDataFrame([("acme/alpha",), ("loner",)], "full_name string")
+    got = df.select(split_repo_name("full_name").alias("p")).select(
+        "p.owner", "p.name", join_repo_name("p.owner", "p.name").alias("back")
+    ).collect()
+    assert [tuple(r) for r in got] == [("acme", "alpha", "acme/alpha"), ("loner", None, "loner")]
+
+
+def test_preview_takes_first_rows_by_key(spark, sf001):
+    from devpulse.operators import preview
+
+    commits = read_table(spark, sf001, "commits")
+    got = [r.sha for r in preview(commits, ["sha", "repo_id"], ["sha"], 5).collect()]
+    assert got == sorted(r.sha for r in commits.select("sha").collect())[:5]

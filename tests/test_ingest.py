@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from devpulse import jobs
 from devpulse.plans import ingest
@@ -114,11 +115,22 @@ def test_page_cap_on_pages_of_100_40_100(spark):
     df = spark.createDataFrame(
         rows, "fetch_id long, entity string, repo_full_name string, page int, status int, "
               "fetched_at string, body string"
-    ).withColumn("fetched_at", __import__("pyspark.sql.functions").sql.functions.col(
-        "fetched_at").cast("timestamp_ntz"))
+    ).withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
     kept = {(r.entity, r.page): r.record_count for r in page_ops.page_cap(df).collect()}
     assert kept == {
         ("commits", 1): 100, ("commits", 2): 40,
         ("contributors", 1): 100, ("contributors", 2): 100,
         ("issues", 1): 100,
     }
+
+
+def test_whole_repo_rejection_withholds_the_batch(spark, odd):
+    pages = spark.read.parquet(table_path(odd, "api_pages"))
+    repos = spark.read.parquet(table_path(odd, "repos"))
+    per_record = ingest.ingest_list_entity(pages, repos, "pulls")
+    whole = ingest.ingest_list_entity(pages, repos, "pulls", reject_whole_repo=True)
+    bad_repos = {r.repo_full_name for r in per_record.rejected.collect()}
+    assert bad_repos, "the odd rows hold rejected pull requests"
+    kept = {r.repo_full_name for r in whole.rows.collect()}
+    assert not (kept & bad_repos)
+    assert whole.rows.count() < per_record.rows.count()
