@@ -12,6 +12,7 @@ from devpulse.functions.time import (
     days_between,
     hours_between,
     month_start,
+    ntz_literal,
     parse_utc_timestamp,
     week_start,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "hours_between",
     "join_repo_name",
     "month_start",
+    "ntz_literal",
     "parse_utc_timestamp",
     "percent_text",
     "pr_size",

@@ -58,3 +58,12 @@ def parse_utc_timestamp(text: Column | str) -> Column:
     zoned = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
     instant = F.try_to_timestamp(zoned)
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))
+
+
+def ntz_literal(value) -> Column:
+    """A Python datetime as a ``timestamp_ntz`` literal, whatever the time zones.
+
+    A bare ``lit(datetime)`` becomes a zoned timestamp through the Python
+    process's local zone; going through text keeps the wall-clock value.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

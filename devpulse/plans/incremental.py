@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devpulse.functions import ntz_literal
 from devpulse.operators.latest import ISSUE_TIES, PULL_REQUEST_TIES
 from devpulse.plans import marts, staging
 from devpulse.sources.keyed import CommitLog, KeyedTable
@@ -77,7 +78,7 @@ class IncrementalCommitFact:
         elif mark is None:
             new = commits.filter(F.col("ingested_at").isNotNull())
         else:
-            new = commits.filter(F.col("ingested_at") > F.lit(mark))
+            new = commits.filter(F.col("ingested_at") > ntz_literal(mark))
         fact = marts.fct_commits(staging.stg_commits(new), staging.stg_repos(repos))
         out = f"{self.path}/run={number}"
         fact.write.mode("overwrite").parquet(out)

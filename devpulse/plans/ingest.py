@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.functions import parse_utc_timestamp, truncate_text
+from devpulse.functions import ntz_literal, parse_utc_timestamp, truncate_text
 from devpulse.sources.pages import PAGE_CAPS, capped_records
 from devpulse.sources.tables import RAW_SCHEMAS
 
@@ -92,7 +92,7 @@ def _ingested_at(batch_ts: dt.datetime | None) -> Column:
     recomputed tasks give the same values.
     """
     offset = (F.col("page").cast("long") - 1) * 1000 + F.col("position")
-    base = F.lit(batch_ts).cast("timestamp_ntz") if batch_ts else F.col("fetched_at")
+    base = ntz_literal(batch_ts) if batch_ts else F.col("fetched_at")
     return F.timestamp_add("MICROSECOND", offset, base)
 
 

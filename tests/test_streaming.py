@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from devpulse.functions import ntz_literal
 from devpulse.operators.latest import latest_pull_requests
 from devpulse.plans import incremental, ingest
 from devpulse.sources.tables import read_table
@@ -27,7 +29,8 @@ def _arrive_in_two_waves(df, folder, split_col, run_between):
     and restarted from its checkpoint.
     """
     cut = df.agg(F.percentile_approx(split_col, 0.5)).first()[0]
-    late = F.coalesce(F.col(split_col) > F.lit(cut), F.lit(False))
+    bound = ntz_literal(cut) if isinstance(cut, dt.datetime) else F.lit(cut)
+    late = F.coalesce(F.col(split_col) > bound, F.lit(False))
     late_first = df.filter(late)
     early_later = df.filter(~late)
     for i, wave in enumerate((late_first, early_later)):
