@@ -193,12 +193,13 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _land(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    result = ingest.ingest_entity(t.api_pages, t.repos, entity)
+    result = ingest.ingest_entity(t.api_pages, t.repos, entity).keep()
     run = runs.new_run_dir(spark, f"ingest-{entity}")
     table = ingest.LANDED_TABLE[entity]
     runs.write_dataset(result.rows, f"{run}/{table}.parquet")
     runs.write_dataset(result.rejected, f"{run}/quarantine/{table}.parquet")
     runs.write_dataset(result.skipped, f"{run}/skipped/{table}.parquet")
+    result.release()
     landed = spark.read.parquet(f"{run}/{table}.parquet")
     if entity == "contributors":
         report = checks.contributor_type_breakdown(landed)

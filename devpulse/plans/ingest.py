@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,11 +57,29 @@ QUARANTINE_COLUMNS = ["fetch_id", "entity", "repo_full_name", "page", "position"
 
 
 class IngestResult(NamedTuple):
-    """Accepted rows, rejected records with reasons, and skipped targets."""
+    """Accepted rows, rejected records with reasons, and skipped targets.
+
+    ``parsed`` is the frame both ``rows`` and ``rejected`` come from; a
+    caller writing both can ``keep()`` it so the pages are parsed once.
+    """
 
     rows: DataFrame
     rejected: DataFrame
     skipped: DataFrame
+    parsed: DataFrame | None = None
+
+    def keep(self) -> IngestResult:
+        """Keep the parsed records on executor disk for the writes that follow.
+
+        Lost blocks are recomputed from the pages, so this costs no safety.
+        """
+        if self.parsed is not None:
+            self.parsed.persist(StorageLevel.DISK_ONLY)
+        return self
+
+    def release(self) -> None:
+        if self.parsed is not None:
+            self.parsed.unpersist()
 
 
 def _has_key(keys: Column, key: str) -> Column:
@@ -305,7 +324,7 @@ def split_resolved(
     skipped = targets.distinct().join(lookup, "repo_full_name", "left_anti").select(
         F.lit(entity).alias("entity"), "repo_full_name", F.lit("repo not found").alias("reason")
     )
-    return IngestResult(rows, rejected, skipped)
+    return IngestResult(rows, rejected, skipped, resolved)
 
 
 def ingest_repos(api_pages: DataFrame, batch_ts: dt.datetime | None = None) -> IngestResult:
@@ -321,7 +340,7 @@ def ingest_repos(api_pages: DataFrame, batch_ts: dt.datetime | None = None) -> I
         "repo_full_name",
         F.concat(F.lit("status "), F.col("status").cast("string")).alias("reason"),
     ).distinct()
-    return IngestResult(rows, rejected, skipped)
+    return IngestResult(rows, rejected, skipped, parsed)
 
 
 def ingest_entity(

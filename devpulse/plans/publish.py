@@ -142,12 +142,13 @@ def refresh_all(
     resolved.write.mode("overwrite").parquet(f"{root}/reports/resolved_repos.parquet")
 
     def land(entity: str, lookup: DataFrame) -> tuple[str, DataFrame]:
-        result = ingest.ingest_entity(api_pages, lookup, entity, batch_ts)
+        result = ingest.ingest_entity(api_pages, lookup, entity, batch_ts).keep()
         dataset = ingest.LANDED_TABLE[entity]
         path = f"{root}/landed/{dataset}.parquet"
         result.rows.write.mode("overwrite").parquet(path)
         result.rejected.write.mode("overwrite").parquet(f"{root}/reports/quarantine/{dataset}.parquet")
         result.skipped.write.mode("overwrite").parquet(f"{root}/reports/skipped/{dataset}.parquet")
+        result.release()
         return dataset, spark.read.parquet(path)
 
     # Repos land first: the list ingests resolve repo ids against them.
