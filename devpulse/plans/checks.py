@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from devpulse.functions import hours_between
 from devpulse.functions.buckets import DISCUSSION_LABELS, PR_SIZE_LABELS
 from devpulse.operators.latest import latest_pull_requests
 from devpulse.plans.models import Models
+from devpulse.runs import run_concurrently
 from devpulse.sources.tables import KEY_COLUMNS, RAW_SCHEMAS, REQUIRED_FIELDS
 
 # Pull-request and issue states the service may report.
@@ -209,12 +210,16 @@ def write_report(models: Models, root: str, rules: Sequence[Rule] = DATA_TESTS)
     run_data_tests(models, rules).write.mode("overwrite").parquet(f"{root}/report.parquet")
     report = spark.read.parquet(f"{root}/report.parquet")
     failing = {(r.model, r.column_name, r.rule) for r in report.filter(~F.col("passed")).collect()}
-    for rule in rules:
-        if (rule.model, rule.column, rule.rule) in failing:
-            name = "__".join(p for p in (rule.model, rule.column, rule.rule) if p)
-            rule_violations(models, rule).write.mode("overwrite").parquet(
-                f"{root}/violations/{name}.parquet"
-            )
+
+    def land(rule: Rule) -> None:
+        name = "__".join(p for p in (rule.model, rule.column, rule.rule) if p)
+        rule_violations(models, rule).write.mode("overwrite").parquet(
+            f"{root}/violations/{name}.parquet"
+        )
+
+    run_concurrently([
+        partial(land, rule) for rule in rules if (rule.model, rule.column, rule.rule) in failing
+    ])
     return report
 
 
