@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m devpulse JOB DATA_DIR [--out PATH] [--show N] [--master URL]
+                       [--checkpoint-dir SHARED_DIR]
 
 Without ``--out`` the first ``--show`` rows are printed; with it the result
 is written to PATH as Parquet. ``python -m devpulse --list`` names the jobs.
@@ -30,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
+    parser.add_argument("--checkpoint-dir", help="shared folder for job output and checkpoints")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     names = _job_names(jobs)
@@ -44,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     builder = SparkSession.builder.appName(f"devpulse-{args.job}")
     if args.master:
         builder = builder.master(args.master)
+    if args.checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
     spark = builder.getOrCreate()
     df = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:

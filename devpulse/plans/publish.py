@@ -29,13 +29,14 @@ class LoadMismatch(RuntimeError):
     """A loaded raw table does not hold the rows of its landed dataset."""
 
 
-def _ensure_layer(spark: SparkSession, layer: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+def _ensure_layer(spark: SparkSession, layer: str, root: str) -> None:
+    """Create the layer's database, located under ``root`` when it is new."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{root}/{layer}'")
 
 
 def publish_table(df: DataFrame, layer: str, name: str, root: str) -> str:
     """Write ``df`` as table ``layer.name`` stored under ``root/layer/name``."""
-    _ensure_layer(df.sparkSession, layer)
+    _ensure_layer(df.sparkSession, layer, root)
     qualified = f"{layer}.{name}"
     df.write.mode("overwrite").option("path", f"{root}/{layer}/{name}").saveAsTable(qualified)
     return qualified
@@ -62,7 +63,7 @@ def build_marts(models: Models, root: str) -> DataFrame:
     """
     spark = models.tables.repos.sparkSession
     for layer in (STAGING_LAYER, ANALYTICS_LAYER):
-        _ensure_layer(spark, layer)
+        _ensure_layer(spark, layer, root)
     run_concurrently([
         partial(publish_table, models.model(name), STAGING_LAYER, name, root)
         for name in STAGING_MODELS
@@ -96,7 +97,7 @@ def load_raw_tables(
     loaded by column name, ignoring case. Raises ``LoadMismatch`` when a
     table's count differs from its dataset's; otherwise returns the counts.
     """
-    _ensure_layer(spark, RAW_LAYER)
+    _ensure_layer(spark, RAW_LAYER, root)
 
     def load(dataset: str, df: DataFrame) -> tuple:
         name = f"{RAW_LAYER}.{raw_table_name(dataset)}"
