@@ -79,6 +79,18 @@ def build_marts(models: Models, root: str) -> DataFrame:
     )
 
 
+def register_views(models: Models) -> list[str]:
+    """Expose every model as a session view named after it, without writing.
+
+    Views keep the models' plans, so each query over a view recomputes from
+    the raw tables; use ``build_marts`` to materialise them once instead.
+    """
+    names = list(STAGING_MODELS + ANALYTICS_MODELS)
+    for name in names:
+        models.model(name).createOrReplaceTempView(name)
+    return names
+
+
 class _Namespace:
     def __init__(self, frames: Mapping[str, DataFrame]):
         self.__dict__.update(frames)

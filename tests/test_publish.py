@@ -43,3 +43,12 @@ def test_refresh_all_returns_the_data_test_report(spark, sf0001):
     assert len(report) == 45
     assert {r.rule for r in report} == {"not_null", "unique", "accepted_values",
                                         "relationships", "merged_after_created"}
+
+
+def test_models_as_session_views(spark, sf0001):
+    names = publish.register_views(Models(Tables(spark, sf0001)))
+    assert len(names) == 13
+    got = spark.sql(
+        "SELECT sum(total_commits) FROM agg_repo_activity"
+    ).first()[0]
+    assert got == spark.sql("SELECT count(*) FROM stg_commits").first()[0]
