@@ -17,7 +17,10 @@ from devpulse.operators.latest import ISSUE_TIES, PULL_REQUEST_TIES
 from devpulse.plans import marts, staging
 from devpulse.sources.keyed import CommitLog, KeyedTable
 
-__all__ = ["CommitLog", "IncrementalCommitFact", "KeyedTable", "issue_table", "pull_request_table"]
+__all__ = [
+    "PULL_REQUEST_TIES", "CommitLog", "IncrementalCommitFact", "KeyedTable", "issue_table",
+    "pull_request_table",
+]
 
 
 

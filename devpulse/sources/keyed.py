@@ -1,14 +1,18 @@
 """Tables kept current by merging batches into them.
 
-Plain Parquet cannot update rows in place, so a merge writes the merged
-table as a new numbered snapshot beside the old ones and then records the
-snapshot number in a small commit log. Readers take the newest logged
-snapshot, so a merge that stops midway is invisible and simply runs again;
-a batch whose number is already logged is skipped, which makes replays
-(a restarted stream, a repeated run) exactly-once.
-
-Old snapshots stay where they are; how long to keep them is a choice for
-whoever operates the folder.
+Plain Parquet cannot update rows in place, so a keyed table is kept as a
+base snapshot plus the batches merged since, each in its own folder, and a
+small commit log listing what is valid. A merge writes only its batch
+(reduced to the newest row per key), so its cost follows the batch, not
+the table. Readers take the newest row per key over the base and the
+logged batches. Every ``compact_every`` merges the table is compacted:
+the current rows become the new base and older batches stop being read.
+
+Data is written before it is logged, so a merge or compaction that stops
+midway is invisible and simply runs again; a batch whose number is already
+logged is skipped, which makes replays (a restarted stream, a repeated
+run) exactly-once. Folders that are no longer read stay where they are;
+how long to keep them is a choice for whoever operates the table.
 """
 
 from __future__ import annotations
@@ -17,42 +21,42 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from devpulse.operators.latest import latest_by_key
 
-_LOG_SCHEMA = "version bigint, high_water timestamp_ntz"
+_LOG_SCHEMA = "version bigint, high_water timestamp_ntz, kind string"
 
 
 class CommitLog:
-    """Numbered commits of a folder, each with an optional high-water mark."""
+    """Numbered commits of a folder, each with a kind and an optional mark."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def _read(self) -> DataFrame | None:
+    def entries(self) -> list[tuple[int, object, str]]:
+        """Every (version, high_water, kind) committed so far, oldest first.
+
+        The log holds one small row per commit; this is bookkeeping, not data.
+        """
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
         except AnalysisException:
-            return None
-
-    def versions(self) -> list[int]:
-        log = self._read()
-        if log is None:
             return []
-        return sorted(r[0] for r in log.select("version").distinct().collect())
-
-    def latest(self) -> tuple[int, object] | None:
-        """The newest (version, high_water), or None before the first commit."""
-        log = self._read()
-        if log is None:
-            return None
-        row = log.agg(F.max_by(F.struct("version", "high_water"), "version").alias("v")).first()
-        return None if row["v"] is None else (row["v"]["version"], row["v"]["high_water"])
-
-    def append(self, version: int, high_water=None) -> None:
-        row = self.spark.createDataFrame([(version, high_water)], _LOG_SCHEMA)
+        rows = log.distinct().collect()
+        return sorted(((r.version, r.high_water, r.kind) for r in rows), key=lambda e: e[0])
+
+    def versions(self, kind: str | None = None) -> list[int]:
+        return sorted({v for v, _, k in self.entries() if kind is None or k == kind})
+
+    def latest(self, kind: str | None = None) -> tuple[int, object] | None:
+        """The newest (version, high_water) of ``kind``, or None before any."""
+        matching = [(v, hw) for v, hw, k in self.entries() if kind is None or k == kind]
+        return matching[-1] if matching else None
+
+    def append(self, version: int, high_water=None, kind: str = "run") -> None:
+        row = self.spark.createDataFrame([(version, high_water, kind)], _LOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.path)
 
 
@@ -67,47 +71,68 @@ class KeyedTable:
         newest_first: Sequence[str],
         tie_break: Sequence[str] = (),
         schema=None,
+        compact_every: int = 8,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.newest_first = list(newest_first)
         self.tie_break = list(tie_break)
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.compact_every = compact_every
         self.log = CommitLog(spark, f"{self.path}/_commits")
 
-    def _snapshot(self, version: int) -> str:
-        return f"{self.path}/snapshot={version}"
+    def _latest(self, df: DataFrame) -> DataFrame:
+        tie = [c for c in self.tie_break if c in df.columns]
+        return latest_by_key(df, self.keys, self.newest_first, tie)
+
+    def _parts(self) -> tuple[int | None, list[int]]:
+        entries = self.log.entries()
+        bases = [v for v, _, k in entries if k == "base"]
+        base = bases[-1] if bases else None
+        deltas = [v for v, _, k in entries if k == "delta" and (base is None or v > base)]
+        return base, deltas
 
     def read(self) -> DataFrame:
-        """The current table: the newest committed snapshot (empty before any)."""
-        latest = self.log.latest()
-        if latest is None:
+        """The current table: newest row per key over the base and later batches."""
+        base, deltas = self._parts()
+        paths = ([f"{self.path}/base={base}"] if base is not None else [])
+        paths += [f"{self.path}/delta={v}" for v in deltas]
+        if not paths:
             if self.schema is None:
-                raise ValueError("no snapshot yet and no schema given")
+                raise ValueError("nothing merged yet and no schema given")
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(self._snapshot(latest[0]))
+        frames = self.spark.read.parquet(*paths)
+        return frames if not deltas else self._latest(frames)
 
     def merge(self, updates: DataFrame, version: int) -> bool:
-        """Merge ``updates`` as snapshot ``version``; False if already merged.
+        """Merge ``updates`` as batch ``version``; False if already merged.
 
         A row replaces the stored row of its key only when it is newer by
         ``newest_first``; merging the same rows again changes nothing.
         """
-        versions = self.log.versions()
-        if version in versions:
+        merged = self.log.versions("delta")
+        if version in merged:
             return False
-        if versions and version < versions[-1]:
-            raise ValueError(f"version {version} is older than committed {versions[-1]}")
+        if merged and version < merged[-1]:
+            raise ValueError(f"batch {version} is older than merged batch {merged[-1]}")
         if self.schema is None:
             self.schema = updates.schema
-        current = self.read()
-        merged = latest_by_key(
-            current.unionByName(updates.select(*current.columns)),
-            self.keys,
-            self.newest_first,
-            self.tie_break,
+        columns = [f.name for f in self.schema.fields]
+        self._latest(updates.select(*columns)).write.mode("overwrite").parquet(
+            f"{self.path}/delta={version}"
         )
-        merged.write.mode("overwrite").parquet(self._snapshot(version))
-        self.log.append(version)
+        self.log.append(version, kind="delta")
+        _, deltas = self._parts()
+        if len(deltas) >= self.compact_every:
+            self.compact(version)
         return True
+
+    def compact(self, version: int | None = None) -> None:
+        """Fold the merged batches into a new base snapshot."""
+        base, deltas = self._parts()
+        if not deltas:
+            return
+        version = deltas[-1] if version is None else version
+        self.read().write.mode("overwrite").parquet(f"{self.path}/base={version}")
+        self.log.append(version, kind="base")

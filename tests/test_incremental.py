@@ -72,3 +72,18 @@ def test_repeated_run_adds_nothing(spark, sf001):
     fact.run(commits, repos)
     fact.run(commits, repos)
     assert fact.read().count() == commits.count()
+
+
+def test_compaction_keeps_the_same_rows(spark, data_dir):
+    rows = read_table(spark, data_dir, "pull_requests")
+    table = incremental.KeyedTable(
+        spark, tempfile.mkdtemp(prefix="keyed-"), ["pr_id"], ["ingested_at", "updated_at"],
+        incremental.PULL_REQUEST_TIES, rows.schema, compact_every=2,
+    )
+    # Split the rows into several batches by pr_id so that compaction runs more than once.
+    for version, part in enumerate(range(5)):
+        table.merge(rows.filter(F.pmod(F.col("pr_id"), F.lit(5)) == part), version)
+    assert len(table.log.versions("base")) == 2
+    assert normalised_rows(table.read().collect()) == normalised_rows(
+        latest_pull_requests(rows).collect()
+    )
