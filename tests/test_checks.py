@@ -19,6 +19,7 @@ def _tables(spark, data_dir):
 
 def test_duplicate_keys_count_planted_repeats(spark, sf001):
     t = _tables(spark, sf001)
+    # Made-up repeats: one commit row landed twice more.
     one = t.commits.limit(1)
     t.commits = t.commits.unionByName(one).unionByName(one)
     sha = one.first().sha
@@ -42,12 +43,14 @@ def test_unexpected_states_reports_case_and_space_variants(spark, sf001):
 
 def test_orphan_facts_finds_unknown_repo(spark, sf001):
     t = _tables(spark, sf001)
+    # Made-up orphans: three commits moved to a repo id no repository has.
     t.commits = t.commits.unionByName(t.commits.limit(3).withColumn("repo_id", F.lit(-7).cast("long")))
     got = {(r.table_name, r.repo_id): r.rows for r in checks.orphan_facts(t).collect()}
     assert got[("commits", -7)] == 3
 
 
 def test_merged_before_created_reports_hours_early(spark):
+    # Made-up pull requests: one merged two clock hours before it was created.
     rows = spark.createDataFrame(
         [(1, 5, "2024-01-01 10:01:00", "2024-01-01 08:59:00", "2026-01-01 00:00:00"),
          (2, 5, "2024-01-01 10:01:00", "2024-01-01 10:30:00", "2026-01-01 00:00:00")],
@@ -63,6 +66,7 @@ def test_merged_before_created_reports_hours_early(spark):
 
 def test_schema_drift_reports_missing_extra_and_type(spark, sf001):
     t = _tables(spark, sf001)
+    # A made-up drift: one column dropped, one added, one retyped.
     t.issues = t.issues.drop("labels").withColumn("extra_col", F.lit(1)).withColumn(
         "comments", F.col("comments").cast("long"))
     got = {(r.table_name, r.column_name, r.problem) for r in checks.schema_drift_report(spark, t).collect()}
@@ -98,6 +102,7 @@ def test_timestamp_parsing_is_utc_and_rejects_garbage(spark):
 
 
 def test_hour_boundaries_and_percent_text(spark):
+    # Made-up time pairs and ratios around hour boundaries and rounding edges.
     df = spark.createDataFrame(
         [("2024-01-10 10:59:00", "2024-01-10 11:01:00", 2, 3),
          ("2024-01-10 10:01:00", "2024-01-10 10:59:00", 1, 2),

@@ -46,6 +46,7 @@ def test_merging_a_batch_twice_changes_nothing(spark, sf001):
 
 
 def test_older_snapshot_never_replaces_newer(spark):
+    # Made-up snapshots of one pull request: a newer closed one, then an older open one.
     schema = "pr_id long, state string, updated_at timestamp_ntz, ingested_at timestamp_ntz"
     table = incremental.KeyedTable(
         spark, tempfile.mkdtemp(prefix="keyed-"), ["pr_id"], ["ingested_at", "updated_at"],

@@ -66,6 +66,7 @@ def test_load_mismatch_fails_the_run(spark, sf0001):
 
 
 def test_pr_size_and_discussion_buckets_cover_nulls(spark):
+    # Made-up line and comment counts around the bucket edges, NULLs included.
     df = spark.createDataFrame(
         [(10, 5, 0), (40, 200, 4), (None, 1, None), (300, 0, 5)],
         "a int, d int, c int",
