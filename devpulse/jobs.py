@@ -498,3 +498,13 @@ def lapsed_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Human contributors whose last commit in the repository is 180+ days old."""
     t = Tables(spark, data_dir)
     return analytics.lapsed_contributors(t.contributors, t.commits)
+
+
+def open_issue_age_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open issues per repository by age at 2026-01-01."""
+    return analytics.open_issue_age_buckets(Tables(spark, data_dir).issues)
+
+
+def monthly_commit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits per repository and month against the previous month."""
+    return analytics.monthly_commit_trend(Tables(spark, data_dir).commits)

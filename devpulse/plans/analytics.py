@@ -651,3 +651,50 @@ def lapsed_contributors(
             .alias("days_since_last_commit"),
         )
     )
+
+
+def open_issue_age_buckets(issues: DataFrame, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Open issues per repository by age at ``as_of``: under 7, 30, 90 days, or older.
+
+    Latest issue rows, open meaning no close time; issues created after
+    ``as_of`` or without a creation time are left out.
+    """
+    ref = F.lit(as_of).cast("timestamp_ntz")
+    open_ = latest_issues(issues, ["repo_id", "created_at", "closed_at"]).filter(
+        F.col("closed_at").isNull() & (F.col("created_at") <= ref)
+    )
+    age = F.datediff(ref.cast("date"), F.col("created_at").cast("date"))
+    bucket = (
+        F.when(age < 7, F.lit("<7d"))
+        .when(age < 30, F.lit("7-30d"))
+        .when(age < 90, F.lit("30-90d"))
+        .otherwise(F.lit("90d+"))
+    )
+    return open_.groupBy("repo_id", bucket.alias("age_bucket")).agg(
+        F.count("*").alias("open_issues"), F.min("created_at").alias("oldest_created_at")
+    )
+
+
+def monthly_commit_trend(commits: DataFrame) -> DataFrame:
+    """Commits per repository and month against the previous calendar month.
+
+    The previous month is found by date, not by position, so a month
+    without commits counts as 0 rather than being skipped.
+    """
+    monthly = (
+        commits.filter(F.col("committed_at").isNotNull())
+        .groupBy("repo_id", month_start("committed_at").alias("month"))
+        .agg(F.count("*").alias("commits"))
+    )
+    previous = monthly.select(
+        "repo_id",
+        F.add_months(F.col("month").cast("date"), 1).cast("timestamp_ntz").alias("month"),
+        F.col("commits").alias("previous_commits"),
+    )
+    return monthly.join(previous, ["repo_id", "month"], "left").select(
+        "repo_id",
+        "month",
+        "commits",
+        F.coalesce(F.col("previous_commits"), F.lit(0).cast("long")).alias("previous_commits"),
+        (F.col("commits") - F.coalesce(F.col("previous_commits"), F.lit(0))).alias("change"),
+    )
