@@ -4,7 +4,8 @@ Each analysis reduces raw activity to small per-key rollups before any
 window or join: per (repo, author), per (repo, month), per (author, day).
 A hot repository or a busy bot then costs one partial aggregate per task,
 and every window runs over a bounded partition (an author's active days, a
-repository's months or its authors), never over raw commit rows.
+repository's months or its distinct per-author commit counts) or behind a
+per-task top-k limit, never over raw commit rows.
 """
 
 from __future__ import annotations
