@@ -63,8 +63,7 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     rel = con.execute(sql)
     names = [d[0] for d in rel.description]
     expected = rel.fetchall()
-    types = [str(t) for t in con.execute(f"DESCRIBE {sql}").fetchall() and
-             [r[1] for r in con.execute(f"DESCRIBE {sql}").fetchall()]]
+    types = [r[1] for r in con.execute(f"DESCRIBE {sql}").fetchall()]
     assert df.columns == names, (df.columns, names)
     spark_types = [SPARK_TO_DUCKDB.get(f.dataType.simpleString(), f.dataType.simpleString())
                    for f in df.schema.fields]
