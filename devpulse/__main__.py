@@ -43,7 +43,10 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    builder = SparkSession.builder.appName(f"devpulse-{args.job}")
+    # A batch run needs no web UI; leave it off rather than open a port.
+    builder = SparkSession.builder.appName(f"devpulse-{args.job}").config(
+        "spark.ui.enabled", "false"
+    )
     if args.master:
         builder = builder.master(args.master)
     if args.checkpoint_dir:
