@@ -186,9 +186,17 @@ def resolve_repo_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """API records the ingests reject, with the reason."""
+    """API records the ingests reject, with the reason.
+
+    The five entity ingests share one read of the pages; the list is landed
+    so the shared copy can be released before it is returned.
+    """
     t = Tables(spark, data_dir)
-    return ingest.quarantine_bad_records(t.api_pages, t.repos)
+    shared = pages.shared_pages(t.api_pages)
+    path = f"{runs.new_run_dir(spark, 'quarantine')}/rejected.parquet"
+    runs.write_dataset(ingest.quarantine_bad_records(shared, t.repos), path)
+    shared.unpersist()
+    return spark.read.parquet(path)
 
 
 def _land(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:

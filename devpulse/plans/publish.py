@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from devpulse.plans import checks, ingest
 from devpulse.runs import run_concurrently
+from devpulse.sources.pages import shared_pages
 from devpulse.plans.models import ANALYTICS_MODELS, STAGING_MODELS, Models
 from devpulse.sources.tables import RAW_SCHEMAS
 
@@ -153,6 +154,8 @@ def refresh_all(
     """
     resolved = ingest.resolve_repo_ids(tracked_repos, repos)
     resolved.write.mode("overwrite").parquet(f"{root}/reports/resolved_repos.parquet")
+    # Five ingests read the pages; read the bodies once and share them.
+    api_pages = shared_pages(api_pages)
 
     def land(entity: str, lookup: DataFrame) -> tuple[str, DataFrame]:
         result = ingest.ingest_entity(api_pages, lookup, entity, batch_ts).keep()
@@ -170,6 +173,7 @@ def refresh_all(
         partial(land, entity, landed["repos"])
         for entity in ("commits", "pulls", "issues", "contributors")
     ]))
+    api_pages.unpersist()
 
     load_raw_tables(spark, landed, root)
     models = Models(raw_tables(spark))
