@@ -134,3 +134,17 @@ def test_whole_repo_rejection_withholds_the_batch(spark, odd):
     kept = {r.repo_full_name for r in whole.rows.collect()}
     assert not (kept & bad_repos)
     assert whole.rows.count() < per_record.rows.count()
+
+
+@pytest.mark.parametrize("entity", ["repos", "commits", "pulls", "issues", "contributors"])
+def test_shared_page_read_gives_the_same_ingest(spark, odd, entity):
+    pages = spark.read.parquet(table_path(odd, "api_pages"))
+    repos = spark.read.parquet(table_path(odd, "repos"))
+    shared = page_ops.shared_pages(pages)
+    try:
+        a = ingest.ingest_entity(shared, repos, entity)
+        b = ingest.ingest_entity(pages, repos, entity)
+        assert _rows(a.rows, a.rows.columns) == _rows(b.rows, b.rows.columns)
+        assert sorted(map(tuple, a.rejected.collect())) == sorted(map(tuple, b.rejected.collect()))
+    finally:
+        shared.unpersist()
