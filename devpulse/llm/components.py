@@ -1,0 +1,32 @@
+"""Connected components of a graph of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from devpulse.llm.storage import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The least node (``root``) of each linked ``node``; ``edges`` has columns ``a`` and ``b``.
+
+    Rounds of the large-star and small-star steps point every node at smaller
+    ones until each points at its component's least node. Nodes can be of any
+    type with an order. Only a count and a checksum reach the driver.
+    """
+    links = stored(edges.filter("a != b").select(
+        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
+    state = None
+    while True:
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            return links.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
+                links.select("v", "v").distinct())
+        state = now
+        both = links.union(links.select("v", "u"))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = stored(small.union(least).distinct(), "links")

@@ -1,0 +1,18 @@
+"""Intermediate tables in the session's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from devpulse.runs import new_run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below ``spark.checkpoint.dir`` and read it back.
+
+    What follows depends on files that every executor can read, not on the
+    steps before, so a lost executor costs only its own tasks.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
