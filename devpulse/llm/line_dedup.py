@@ -1,11 +1,15 @@
 """Removing lines that repeat, exactly or nearly, an earlier line of the corpus.
 
-Lines are compared as sets of five-word shingles; two lines match at a Jaccard
-similarity of ``similarity`` or more. A line goes when any earlier line, by
-document key and place in the text, matches it. The search is an exact
-set-similarity join: shingles are ordered by rarity, only the rarest few of
-each line (its prefix) are looked up, pairs whose lengths or prefix positions
-rule out a match are dropped unseen, and the rest are verified.
+Lines are compared as sets of five-word shingles, each a 32-bit hash; two lines
+match at a Jaccard similarity of ``similarity`` or more. A line goes when any
+earlier line, by document key and place in the text, matches it. The search is
+an exact set-similarity join: shingles are ordered by rarity, only the rarest
+few of each line (its prefix) are looked up, pairs whose lengths or prefix
+positions rule out a match are dropped unseen, and the rest are verified.
+
+Lines that share a prefix shingle are first compared with their neighbour and
+with the earliest of them. In a group of near copies that settles almost every
+line, and only those left are compared with all earlier lines.
 
 Lines of fewer than five words have no shingle and always stay, and so do null
 and empty texts. Rows that repeat both key and text count as one document and
@@ -16,7 +20,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.llm.expressions import let
@@ -24,67 +28,82 @@ from devpulse.llm.storage import stored
 
 WORDS = 5
 #: Shingles are counted in so many hash classes to tell common ones from rare ones.
-RARITY_CLASSES = 1 << 16
-_LOW_BITS = (1 << 56) - 1
+RARITY_CLASSES = 1 << 15
+_HASH = (1 << 32) - 1
 
 
-def _words(line: Column) -> Column:
-    return F.split(F.trim(line), r"\s+")
+def _comparable(line: Column) -> Column:
+    """Whether a line has five words."""
+    return line.rlike(r"\S\s+\S+\s+\S+\s+\S+\s+\S")
 
 
 def _shingles(line: Column) -> Column:
-    """Distinct 56-bit hashes of the line's five-word shingles."""
-    return let(_words(line), lambda words: F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.size(words) - WORDS),
-        lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WORDS))).bitwiseAND(F.lit(_LOW_BITS)))))
+    """Distinct hashes of the line's five-word shingles."""
+    return let(F.split(F.trim(line), r"\s+"), lambda words: F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.size(words) - WORDS + 1), lambda i: F.hash(F.slice(words, i, F.lit(WORDS))))))
 
 
-def _rarity_levels(lines: DataFrame) -> bytearray:
-    """For each hash class of shingles a level from 1 (rarest) to 127, from counts over all lines."""
-    classes = lines.select(F.explode("shingles").alias("s")).groupBy(
-        F.pmod("s", F.lit(RARITY_CLASSES)).cast("int").alias("c")).count()
-    counts = dict(classes.collect())
+def _by_rarity(lines: DataFrame) -> Column:
+    """The line's shingles from rare to common, by counts of their hash classes over all lines."""
+    counts = dict(lines.select(F.explode("shingles").alias("s")).groupBy(
+        F.col("s").bitwiseAND(F.lit(RARITY_CLASSES - 1)).alias("c")).count().collect())
     low = math.log(min(counts.values(), default=1))
     width = math.log(max(counts.values(), default=1)) - low or 1.0
-    return bytearray(
-        1 + round(126 * (math.log(counts[c]) - low) / width) if c in counts else 1 for c in range(RARITY_CLASSES))
-
-
-def similar_lines(lines: DataFrame, *, similarity: float = 0.8) -> DataFrame:
-    """All pairs (``a``, ``b``) of matching lines; ``lines`` has ``id`` and distinct texts ``line``."""
-    hashed = lines.select("id", _shingles(F.col("line")).alias("shingles"))
-    levels = F.lit(_rarity_levels(hashed))
+    levels = [round(1000 * (math.log(counts.get(c, 1)) - low) / width) << 32 for c in range(RARITY_CLASSES)]
+    table = F.split(F.lit(" ".join(map(str, levels))), " ").cast("array<bigint>")
+    return F.sort_array(F.transform("shingles", lambda s: F.get(
+        table, s.bitwiseAND(F.lit(RARITY_CLASSES - 1))).bitwiseOR(s.cast("long").bitwiseAND(F.lit(_HASH)))))
 
-    def by_rarity(s: Column) -> Column:
-        level = F.ascii(F.substr(levels, F.pmod(s, F.lit(RARITY_CLASSES)).cast("int") + 1, F.lit(1)))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(s)
 
-    size = F.size("shingles")
-    needed = F.ceil(F.round(size * similarity, 6)).cast("int")
-    prefixes = (
-        hashed.select("id", size.alias("n"), F.slice(
-            F.sort_array(F.transform("shingles", by_rarity)), F.lit(1), size - needed + 1).alias("prefix"))
-        .select("id", "n", F.posexplode("prefix").alias("place", "shingle"))
-    )
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    a_n, b_n = F.col("a.n"), F.col("b.n")
-    overlap = F.round((a_n + b_n) * similarity / (1 + similarity), 6)
-    reachable = 1 + F.least(a_n - F.col("a.place"), b_n - F.col("b.place")) - 1
-    pairs = stored(
-        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
-               & (F.least(a_n, b_n) >= F.round(F.greatest(a_n, b_n) * similarity, 6)) & (reachable >= overlap))
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(),
-        "line-candidates")
-
-    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = lines.join(met, "id", "left_semi").select("id", _shingles(F.col("line")).alias("shingles"))
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The ``late`` lines of those pairs (``early``, ``late``) that match."""
+    met = pairs.select(F.explode(F.array("early", "late")).alias("id")).distinct()
+    sets = lines.join(met, "id", "left_semi").select("id", "shingles")
     both = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("_a")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("_b")), "b")
+        pairs.join(sets.select(F.col("id").alias("early"), F.col("shingles").alias("_a")), "early")
+        .join(sets.select(F.col("id").alias("late"), F.col("shingles").alias("_b")), "late")
         .withColumn("_shared", F.size(F.array_intersect("_a", "_b")))
     )
     union = F.size("_a") + F.size("_b") - F.col("_shared")
-    return both.filter(F.col("_shared") >= F.round(union * similarity, 6)).select("a", "b")
+    return both.filter(F.col("_shared") >= F.round(union * similarity, 6)).select(F.col("late").alias("id")).distinct()
+
+
+def lines_with_earlier_match(lines: DataFrame, *, similarity: float = 0.8) -> DataFrame:
+    """``id`` of each line that matches one with a smaller id.
+
+    ``lines`` has ``id``, of any type with an order, and ``shingles``; no two
+    lines are equal.
+    """
+    size = F.size("shingles")
+    rarest = F.slice(_by_rarity(lines), F.lit(1), size - F.ceil(F.round(size * similarity, 6)).cast("int") + 1)
+    prefixes = lines.select("id", size.alias("n"), F.posexplode(rarest).alias("place", "shingle"))
+
+    def possible(a: str, b: str) -> Column:
+        """Whether lengths and places in the prefixes leave room for a match."""
+        a_n, b_n = F.col(f"{a}.n"), F.col(f"{b}.n")
+        reachable = F.least(a_n - F.col(f"{a}.place"), b_n - F.col(f"{b}.place"))
+        return (F.least(a_n, b_n) >= F.round(F.greatest(a_n, b_n) * similarity, 6)) & (
+            reachable >= F.round((a_n + b_n) * similarity / (1 + similarity), 6))
+
+    in_order = Window.partitionBy("shingle").orderBy("id")
+    me = F.struct("id", "n", "place")
+    shared = stored(
+        prefixes.withColumn("me", me)
+        .withColumn("last", F.lag("me").over(in_order)).withColumn("next", F.lead("id").over(in_order))
+        .withColumn("first", F.first("me").over(in_order))
+        .filter(F.col("last").isNotNull() | F.col("next").isNotNull()).select("shingle", "me", "last", "first"),
+        "shared-shingles")
+    near = shared.filter("last is not null")
+    near = near.filter(possible("last", "me")).select(F.col("last.id").alias("early"), F.col("me.id").alias("late")).union(
+        near.filter(possible("first", "me")).select("first.id", "me.id")).distinct()
+    settled = stored(_verified(near, lines, similarity), "settled-lines")
+
+    open_ = shared.filter("last is not null").select("shingle", F.col("me").alias("b"), F.col("me.id").alias("id")).join(
+        settled, "id", "left_anti").drop("id")
+    rest = open_.join(shared.select("shingle", F.col("me").alias("a")), "shingle").filter(
+        (F.col("a.id") < F.col("b.id")) & possible("a", "b")).select(
+        F.col("a.id").alias("early"), F.col("b.id").alias("late")).distinct()
+    return settled.union(_verified(stored(rest, "line-candidates"), lines, similarity))
 
 
 def drop_repeated_lines(
@@ -95,29 +114,23 @@ def drop_repeated_lines(
 
     ``removed`` names a column to add with the number of lines taken out.
     """
-    own = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("copy"))
-    lines = docs.select(own.alias("doc"), F.posexplode(F.split(text, "\n", -1)).alias("place", "line"))
+    copy = F.hash(text)
+    line = F.col("line")
     firsts = stored(
-        lines.filter(F.size(_words(F.col("line"))) >= WORDS)
-        .groupBy("line").agg(F.min(F.struct("doc", "place")).alias("first"))
-        .withColumn("id", F.monotonically_increasing_id()),
+        docs.select(F.col(key).alias("key"), copy.alias("copy"), F.posexplode(F.split(text, "\n", -1)).alias("place", "line"))
+        .filter(_comparable(line))
+        .select(F.xxhash64("line").alias("_a"), F.xxhash64("line", F.lit(1)).alias("_b"),
+                F.struct("key", "place", "copy").alias("id"), _shingles(line).alias("shingles"))
+        .groupBy("_a", "_b").agg(F.min("id").alias("id"), F.first("shingles").alias("shingles"))
+        .select("id", "shingles"),
         "distinct-lines")
-    pairs = similar_lines(firsts, similarity=similarity)
-    order = firsts.select("id", "first")
-    later = (
-        pairs.join(order.select(F.col("id").alias("a"), F.col("first").alias("_a")), "a")
-        .join(order.select(F.col("id").alias("b"), F.col("first").alias("_b")), "b")
-        .select(F.when(F.col("_a") < F.col("_b"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
-    )
-    kept = firsts.join(later, "id", "left_anti").groupBy(F.col("first.doc").alias("_doc")).agg(
-        F.collect_list("first.place").alias("_kept"))
+    kept = firsts.select("id").join(lines_with_earlier_match(firsts, similarity=similarity), "id", "left_anti").groupBy(
+        F.col("id.key").alias("_key"), F.col("id.copy").alias("_copy")).agg(F.collect_list("id.place").alias("_kept"))
 
     stays = F.coalesce("_kept", F.array().cast("array<int>"))
     before = F.split(text, "\n", -1)
-    after = F.filter(before, lambda line, i: (F.size(_words(line)) < WORDS) | F.array_contains(stays, i))
-    joined = docs.withColumn("_doc", own)
-    same = joined["_doc"].eqNullSafe(kept["_doc"])
-    out = joined.join(kept, same, "left").drop("_doc")
+    after = F.filter(before, lambda line, i: F.array_contains(stays, i) | ~_comparable(line))
+    out = docs.join(kept, F.col(key).eqNullSafe(F.col("_key")) & (copy == F.col("_copy")), "left")
     if removed:
         out = out.withColumn(removed, F.coalesce(F.size(before) - F.size(after), F.lit(0)))
-    return out.withColumn(text, F.array_join(after, "\n")).drop("_kept")
+    return out.withColumn(text, F.array_join(after, "\n")).drop("_key", "_copy", "_kept")
