@@ -10,11 +10,17 @@ the public REST API, tests pass a fake. Responses are data, so the pages
 should be landed (written) before anything reads them: a re-run task would
 fetch again and could see newer data.
 
-Rate limits: on 403 the task waits until the reset time the response
-announces (or ``default_wait`` seconds) plus ``reset_margin``, then asks
-again, at most ``max_retries`` times. On 202 (statistics not ready, for
-contributors) it waits ``accepted_wait`` seconds and asks again, also
-bounded. Every response, retries included, becomes a row.
+Rate limits: on a 403 that says so (a reset time, a time to retry after, no
+requests left, or a message about rate limits) the task waits until the reset
+time (or ``default_wait`` seconds) plus ``reset_margin`` and asks again until
+the limit clears. On 202 (statistics not ready, for contributors) it waits
+``accepted_wait`` seconds and asks again, at most ``max_accepted`` times.
+Every response, retries included, becomes a row.
+
+Any other failure ends the fetch of that repository and entity.
+``failed_fetches`` lists those whose last page never came, and
+``complete_fetches`` leaves their pages out, so that no repository is
+ingested in part.
 """
 
 from __future__ import annotations
@@ -76,7 +82,7 @@ class FetchPolicy:
 
     page_size: int = PAGE_SIZE
     caps: dict = field(default_factory=lambda: dict(PAGE_CAPS))
-    max_retries: int = 5
+    max_accepted: int = 20
     default_wait: float = 60.0
     reset_margin: float = 5.0
     accepted_wait: float = 3.0
@@ -92,6 +98,13 @@ def _wait_for_reset(headers: dict, now: float, policy: FetchPolicy) -> float:
     return max(until, 0.0) + policy.reset_margin
 
 
+def _rate_limited(status: int, headers: dict, body: str) -> bool:
+    names = {name.lower(): value for name, value in headers.items()}
+    return status in (403, 429) and (
+        "x-ratelimit-reset" in names and names.get("x-ratelimit-remaining", "0") == "0"
+        or "retry-after" in names or "rate limit" in body.lower())
+
+
 def fetch_repo_entity(
     repo_full_name: str,
     entity: str,
@@ -110,17 +123,18 @@ def fetch_repo_entity(
         params = dict(fixed)
         if entity != "repos":
             params.update({"per_page": policy.page_size, "page": page})
-        tries = 0
+        accepted = 0
         while True:
             status, headers, body = transport(url, params)
             fetched = dt.datetime.fromtimestamp(now(), dt.timezone.utc).replace(tzinfo=None)
             yield entity, page, status, fetched, body
-            retry = status == 403 or (status == 202 and entity == "contributors")
-            if not retry or tries >= policy.max_retries:
+            if _rate_limited(status, headers, body):
+                sleep(_wait_for_reset(headers, now(), policy))
+            elif status == 202 and entity == "contributors" and accepted < policy.max_accepted:
+                accepted += 1
+                sleep(policy.accepted_wait)
+            else:
                 break
-            tries += 1
-            wait = _wait_for_reset(headers, now(), policy) if status == 403 else policy.accepted_wait
-            sleep(wait)
         if status != 200 or entity == "repos":
             return
         try:
@@ -172,3 +186,27 @@ def fetch_pages(
             ).astype({"fetch_id": "int64", "page": "int32", "status": "int32"})
 
     return requests.mapInPandas(run, API_PAGES_SCHEMA)
+
+
+def failed_fetches(pages: DataFrame) -> DataFrame:
+    """Fetches of a repository's entity that ended without their last page.
+
+    One row per ``fetch_id``, ``entity`` and ``repo_full_name``, with the page
+    and the statuses received for it. A page counts as received when a
+    response with status 200 held whole JSON.
+    """
+    whole = (F.col("status") == 200) & F.when(
+        F.col("entity") == "repos", F.json_object_keys("body").isNotNull()
+    ).otherwise(F.json_array_length("body").isNotNull())
+    by_page = pages.groupBy("fetch_id", "entity", "repo_full_name", "page").agg(
+        F.max(F.coalesce(whole, F.lit(False))).alias("received"),
+        F.sort_array(F.collect_set("status")).alias("statuses"),
+    )
+    last = F.max(F.struct("page", "received", "statuses")).alias("last")
+    return by_page.groupBy("fetch_id", "entity", "repo_full_name").agg(last).filter(~F.col("last.received")).select(
+        "fetch_id", "entity", "repo_full_name", "last.page", "last.statuses")
+
+
+def complete_fetches(pages: DataFrame) -> DataFrame:
+    """``pages`` without those of failed fetches."""
+    return pages.join(failed_fetches(pages), ["fetch_id", "entity", "repo_full_name"], "left_anti").select(pages.columns)

@@ -6,7 +6,13 @@ import json
 
 from pyspark.sql import functions as F
 
-from devpulse.sources.fetch import FetchPolicy, fetch_pages, fetch_repo_entity
+from devpulse.sources.fetch import (
+    FetchPolicy,
+    complete_fetches,
+    failed_fetches,
+    fetch_pages,
+    fetch_repo_entity,
+)
 from devpulse.sources.pages import page_cap
 
 
@@ -74,15 +80,29 @@ def test_accepted_contributors_wait_and_retry():
     assert clock.slept[0] == 3.0
 
 
-def test_retries_are_bounded():
-    class AlwaysLimited:
-        def __call__(self, url, params):
-            return 403, {}, "{}"
-
+def test_rate_limits_are_waited_out_and_other_refusals_end_the_fetch():
+    answers = [(403, {"X-RateLimit-Remaining": "0", "X-RateLimit-Reset": "950"}, "{}")] * 9 + [(200, {}, "[]")]
     clock = FakeClock()
-    out = list(fetch_repo_entity("o/r", "pulls", AlwaysLimited(), FetchPolicy(max_retries=2),
-                                 clock.sleep, clock.now))
-    assert [s for _, _, s, _, _ in out] == [403, 403, 403]
+    out = list(fetch_repo_entity("o/r", "pulls", lambda *_: answers.pop(0), FetchPolicy(), clock.sleep, clock.now))
+    assert [s for _, _, s, _, _ in out] == [403] * 9 + [200]
+    out = list(fetch_repo_entity("o/r", "pulls", lambda *_: (403, {}, "{}"), FetchPolicy(), clock.sleep, clock.now))
+    assert [s for _, _, s, _, _ in out] == [403]
+
+
+def test_a_repository_that_fails_midway_is_reported_and_left_out(spark):
+    class Breaks(FakeService):
+        """Made-up service that loses the second page of one repository."""
+
+        def __call__(self, url, params):
+            if "o/bad" in url and params["page"] == 2:
+                return 502, {}, "bad gateway"
+            return super().__call__(url, params)
+
+    targets = spark.createDataFrame([("o/bad",), ("o/good",)], "repo_full_name string")
+    pages = fetch_pages(targets, lambda: Breaks([100, 100, 7]), "https://service.example", fetch_id=1,
+                        entities=("commits",), policy=FetchPolicy(page_pause=0.0), sleep=lambda s: None)
+    assert [tuple(r) for r in failed_fetches(pages).collect()] == [(1, "commits", "o/bad", 2, [502])]
+    assert {r.repo_full_name for r in complete_fetches(pages).collect()} == {"o/good"}
 
 
 def test_fetch_pages_runs_on_executors_and_feeds_the_page_cap(spark):
