@@ -10,9 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-# Text already carrying a zone: a trailing Z or a numeric offset.
-_HAS_ZONE = r"(?i)(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
-_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# ISO-8601 text: date, then hours and minutes, seconds, and a Z or an offset, each optional.
+_ISO = r"(?i)^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:[.][0-9]{1,9})?)?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,13 +49,15 @@ def parse_utc_timestamp(text: Column | str) -> Column:
     """Parse ISO-8601 text into a zone-less UTC ``timestamp_ntz``.
 
     Text with a ``Z`` or an offset is converted to UTC; text without a zone
-    is read as UTC, whatever the session zone. Unparseable text gives NULL,
-    so callers can tell it from a missing value by testing the input.
+    is read as UTC, whatever the session zone. Seconds, or the whole time of
+    day, may be left out. Any other text (a bare time, a year and month)
+    gives NULL, so callers can tell it from a missing value by testing the input.
     """
     t = F.trim(_col(text))
-    t = F.when(t.rlike(_DATE_ONLY), F.concat(t, F.lit("T00:00:00"))).otherwise(t)
-    zoned = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
-    instant = F.try_to_timestamp(zoned)
+    date, minutes, seconds, zone = (F.regexp_extract(t, _ISO, i) for i in range(1, 5))
+    or_else = lambda part, default: F.when(part == "", default).otherwise(part)
+    whole = F.concat(date, F.lit("T"), or_else(minutes, "00:00"), or_else(seconds, ":00"), or_else(F.upper(zone), "Z"))
+    instant = F.when(t.rlike(_ISO), F.try_to_timestamp(whole))
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))
 
 

@@ -11,6 +11,8 @@ Run one from the command line with ``python -m devpulse JOB DATA_DIR``.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -516,3 +518,21 @@ def open_issue_age_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_commit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits per repository and month against the previous month."""
     return analytics.monthly_commit_trend(Tables(spark, data_dir).commits)
+
+
+def review_load_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull requests opened and merged, reviews and merges done, per author and month."""
+    t = Tables(spark, data_dir)
+    return analytics.review_load_by_author(t.pull_requests, t.review_events)
+
+
+def unresolved_tracked_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked names without a repository, with the repository each probably means."""
+    t = Tables(spark, data_dir)
+    return ingest.unresolved_tracked_repos(t.tracked_repos, t.repos)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each raw table's newest data is on 2026-01-10; logs a warning for stale ones."""
+    return checks.source_freshness(
+        Tables(spark, data_dir), ("repos", "commits", "pull_requests", "issues", "contributors"), datetime(2026, 1, 10))

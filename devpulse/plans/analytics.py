@@ -699,3 +699,33 @@ def monthly_commit_trend(commits: DataFrame) -> DataFrame:
         F.coalesce(F.col("previous_commits"), F.lit(0).cast("long")).alias("previous_commits"),
         (F.col("commits") - F.coalesce(F.col("previous_commits"), F.lit(0))).alias("change"),
     )
+
+
+# ------------------------------------------------------------------- reviews
+
+
+def review_load_by_author(pull_requests: DataFrame, review_events: DataFrame) -> DataFrame:
+    """Per login and month: pull requests opened and merged, reviews and merges done.
+
+    Reviews of one's own pull requests don't count. Each kind of work is
+    counted on its own and the counts are added up per login and month.
+    """
+    pulls = latest_pull_requests(pull_requests, ["pr_id", "author_login", "created_at", "merged_at"])
+    events = review_events.select(
+        F.col("actor_login").alias("login"), month_start("acted_at").alias("month"), "pr_id",
+        (F.col("action") == "merged").alias("merge"), F.col("action").isin(
+            "approved", "changes_requested", "commented").alias("review"))
+    reviews = (
+        events.filter("review").select("login", "month", "pr_id").distinct()
+        .join(pulls.select("pr_id", "author_login"), "pr_id", "left")
+        .filter(F.col("author_login").isNull() | (F.col("author_login") != F.col("login")))
+    )
+    merges = events.filter("merge").select("login", "month", "pr_id").distinct()
+    own = lambda time: pulls.select(F.col("author_login").alias("login"), month_start(time).alias("month"))
+    work = {"opened": own("created_at"), "merged": own("merged_at"), "reviewed": reviews, "merges_done": merges}
+    counts = [
+        rows.filter("login is not null and month is not null").groupBy("login", "month").agg(
+            *(F.count("*").alias(n) if n == name else F.lit(0).cast("long").alias(n) for n in work))
+        for name, rows in work.items()
+    ]
+    return reduce(DataFrame.unionByName, counts).groupBy("login", "month").agg(*(F.sum(n).alias(n) for n in work))

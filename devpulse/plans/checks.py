@@ -9,21 +9,25 @@ join.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from devpulse.functions import hours_between
+from devpulse.functions import hours_between, ntz_literal
 from devpulse.functions.buckets import DISCUSSION_LABELS, PR_SIZE_LABELS
 from devpulse.operators.latest import latest_pull_requests
 from devpulse.plans.models import Models
 from devpulse.runs import run_concurrently
 from devpulse.sources.tables import KEY_COLUMNS, RAW_SCHEMAS, REQUIRED_FIELDS
 
+logger = logging.getLogger(__name__)
+
 # Pull-request and issue states the service may report.
 ACCEPTED_STATES = ("open", "closed")
 
@@ -357,6 +361,28 @@ def contributor_type_breakdown(contributors: DataFrame) -> DataFrame:
     return contributors.groupBy("contributor_type").agg(F.count("*").alias("count"))
 
 
+def source_freshness(
+    tables, names: Sequence[str], as_of: datetime, warn_hours: float = 24, error_hours: float = 168
+) -> DataFrame:
+    """Age of every table's newest row at ``as_of``, with a status; empty tables are errors.
+
+    Logs a warning that names each table whose status isn't 'pass'.
+    """
+    newest = F.max("ingested_at")
+    age = F.timestamp_diff("MICROSECOND", newest, ntz_literal(as_of)) / F.lit(3.6e9)
+    status = (
+        F.when(age.isNull() | (age > error_hours), "error").when(age > warn_hours, "warn").otherwise("pass"))
+    report = _union(
+        getattr(tables, n).agg(
+            _lit_str(n).alias("table_name"), newest.alias("newest_ingested_at"), age.alias("age_hours"),
+            status.alias("status"))
+        for n in names
+    )
+    for row in report.filter("status != 'pass'").collect():
+        logger.warning("%s is stale: status %s, newest row %s", row.table_name, row.status, row.newest_ingested_at)
+    return report
+
+
 # ------------------------------------------------------------- schema drift
 
 

@@ -256,6 +256,26 @@ def resolve_repo_ids(tracked_repos: DataFrame, repos: DataFrame) -> DataFrame:
     )
 
 
+def unresolved_tracked_repos(tracked_repos: DataFrame, repos: DataFrame) -> DataFrame:
+    """Each tracked name that no repository has, with the repository it probably means.
+
+    The suggestion equals the name but for letter case and outer spaces.
+    """
+    plain = F.lower(F.trim("full_name"))
+    known = repos.filter((F.col("repo_id") != 0) & F.col("full_name").isNotNull())
+    suggested = known.groupBy(plain.alias("_plain")).agg(
+        F.min(F.struct("repo_id", "full_name")).alias("_suggested"))
+    one_slash = F.col("full_name").rlike("(?s)^[^/]*/[^/]*$")
+    part = lambda n: F.when(one_slash, F.split_part("full_name", F.lit("/"), F.lit(n)))
+    return (
+        tracked_repos.select("full_name").distinct().join(known, "full_name", "left_anti")
+        .withColumn("_plain", plain).join(suggested, "_plain", "left")
+        .select("full_name", part(1).alias("owner"), part(2).alias("name"),
+                F.col("_suggested.repo_id").alias("suggested_repo_id"),
+                F.col("_suggested.full_name").alias("suggested_full_name"))
+    )
+
+
 # ------------------------------------------------------------------ ingests
 
 PARSERS = {

@@ -25,7 +25,13 @@ from devpulse.functions import (
 
 
 def _repo_language(stg_repos: DataFrame) -> DataFrame:
-    return stg_repos.select("repo_id", "primary_language")
+    """One language per repository: that of its newest landed row.
+
+    A repository fetched by several ingest runs has a row for each, so a
+    plain join would repeat its activity.
+    """
+    newest = F.struct("ingested_at", "repo_updated_at", "primary_language")
+    return stg_repos.groupBy("repo_id").agg(F.max(newest)["primary_language"].alias("primary_language"))
 
 
 def dim_repos(stg_repos: DataFrame, stg_contributors: DataFrame) -> DataFrame:
@@ -236,7 +242,7 @@ def agg_language_trends(
     requests to one row per repo, so the language lookup joins rollups.
     """
     languages = stg_repos.filter(F.col("primary_language").isNotNull())
-    lookup = languages.select("repo_id", "primary_language")
+    lookup = _repo_language(stg_repos).filter(F.col("primary_language").isNotNull())
     repo_stats = languages.groupBy("primary_language").agg(
         F.count("*").alias("total_repos"),
         F.sum("stars").alias("total_stars"),

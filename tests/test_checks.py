@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from devpulse.functions import hours_between, parse_utc_timestamp, percent_text
 from devpulse.plans import checks
-from devpulse.sources.tables import RAW_SCHEMAS, read_table
+from devpulse.sources.tables import RAW_SCHEMAS, Tables, read_table
 
 
 def _tables(spark, data_dir):
@@ -89,7 +89,8 @@ def test_declared_schemas_parse():
 def test_timestamp_parsing_is_utc_and_rejects_garbage(spark):
     # Made-up timestamp texts, including malformed ones.
     texts = ["2024-07-26T14:29:00Z", "2024-07-26T14:29:00+02:00", "2024-07-26 14:29:00",
-             "2024-13-45T00:00:00Z", "garbage", None]
+             "2024-13-45T00:00:00Z", "garbage", None,
+             "14:29:00", "2024-07", "2024-07-26T14:29Z", "2024-07-26", "2024-07-26T14:29:00.5+0530"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
@@ -98,7 +99,8 @@ def test_timestamp_parsing_is_utc_and_rejects_garbage(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [None if g is None else g.isoformat() for g in got] == [
-        "2024-07-26T14:29:00", "2024-07-26T12:29:00", "2024-07-26T14:29:00", None, None, None]
+        "2024-07-26T14:29:00", "2024-07-26T12:29:00", "2024-07-26T14:29:00", None, None, None,
+        None, None, "2024-07-26T14:29:00", "2024-07-26T00:00:00", "2024-07-26T08:59:00.500000"]
 
 
 def test_hour_boundaries_and_percent_text(spark):
@@ -154,3 +156,18 @@ def test_preview_takes_first_rows_by_key(spark, sf001):
     commits = read_table(spark, sf001, "commits")
     got = [r.sha for r in preview(commits, ["sha", "repo_id"], ["sha"], 5).collect()]
     assert got == sorted(r.sha for r in commits.select("sha").collect())[:5]
+
+
+def test_source_freshness_names_stale_and_empty_tables(spark, sf0001, caplog):
+    from datetime import datetime
+
+    t = Tables(spark, sf0001)
+    t.issues = t.issues.limit(0)
+    newest = t.commits.agg({"ingested_at": "max"}).first()[0]
+    out = {r.table_name: r for r in checks.source_freshness(t, ["commits", "issues"], newest.replace(
+        microsecond=0)).collect()}
+    assert out["commits"].status == "pass" and -1 / 3600 < out["commits"].age_hours <= 0
+    assert (out["issues"].status, out["issues"].age_hours) == ("error", None)
+    assert "issues is stale" in caplog.text and "commits" not in caplog.text
+    old = checks.source_freshness(t, ["commits"], datetime(2030, 1, 1)).first()
+    assert old.status == "error"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from devpulse.plans import publish
 from devpulse.plans.models import ANALYTICS_MODELS, STAGING_MODELS, Models
 from devpulse.sources.tables import RAW_SCHEMAS, Tables
@@ -52,3 +54,16 @@ def test_models_as_session_views(spark, sf0001):
         "SELECT sum(total_commits) FROM agg_repo_activity"
     ).first()[0]
     assert got == spark.sql("SELECT count(*) FROM stg_commits").first()[0]
+
+
+def test_facts_keep_their_rows_when_repositories_are_fetched_twice(spark, sf0001):
+    once, twice = Tables(spark, sf0001), Tables(spark, sf0001)
+    again = once.repos.withColumn("ingested_at", F.timestamp_add("DAY", F.lit(1), "ingested_at"))
+    twice.repos = once.repos.union(again)
+    before, after = Models(once), Models(twice)
+    for fact in ("fct_commits", "fct_pull_requests", "fct_issues"):
+        assert getattr(after, fact).count() == getattr(before, fact).count()
+    totals = ["primary_language", "total_commits", "total_prs"]
+    rows = lambda m: sorted(map(tuple, m.agg_language_trends.select(totals).collect()))
+    assert rows(after) == rows(before)
+    assert after.stg_repos.count() == after.dim_repos.count() == 2 * before.stg_repos.count()
