@@ -26,7 +26,7 @@ SPARK_TO_DUCKDB = {
 
 def duckdb_with_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in ACTIVITY_TABLES:
+    for name in (*ACTIVITY_TABLES, "review_events"):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
