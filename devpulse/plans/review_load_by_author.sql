@@ -1,6 +1,10 @@
 WITH pulls AS (
   SELECT * FROM pull_requests
-  QUALIFY row_number() OVER (PARTITION BY pr_id ORDER BY ingested_at DESC, updated_at DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY pr_id ORDER BY ingested_at DESC NULLS LAST, updated_at DESC NULLS LAST,
+    pr_number DESC NULLS LAST, repo_id DESC NULLS LAST, state DESC NULLS LAST, created_at DESC NULLS LAST,
+    closed_at DESC NULLS LAST, merged_at DESC NULLS LAST, comments DESC NULLS LAST, review_comments DESC NULLS LAST,
+    commits DESC NULLS LAST, additions DESC NULLS LAST, deletions DESC NULLS LAST, changed_files DESC NULLS LAST,
+    author_login DESC NULLS LAST) = 1
 ), work AS (
   SELECT author_login AS login, created_at AS done_at, 'opened' AS kind, pr_id FROM pulls
   UNION ALL SELECT author_login, merged_at, 'merged', pr_id FROM pulls
