@@ -40,7 +40,7 @@ def _comparable(line: Column) -> Column:
 def _shingles(line: Column) -> Column:
     """Distinct hashes of the line's five-word shingles."""
     return let(F.split(F.trim(line), r"\s+"), lambda words: F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.size(words) - WORDS + 1), lambda i: F.hash(F.slice(words, i, F.lit(WORDS))))))
+        F.sequence(F.lit(0), F.size(words) - WORDS), lambda i: F.hash(*(F.get(words, i + n) for n in range(WORDS))))))
 
 
 def _by_rarity(lines: DataFrame) -> Column:
@@ -51,8 +51,9 @@ def _by_rarity(lines: DataFrame) -> Column:
     width = math.log(max(counts.values(), default=1)) - low or 1.0
     levels = [round(1000 * (math.log(counts.get(c, 1)) - low) / width) << 32 for c in range(RARITY_CLASSES)]
     table = F.split(F.lit(" ".join(map(str, levels))), " ").cast("array<bigint>")
-    return F.sort_array(F.transform("shingles", lambda s: F.get(
-        table, s.bitwiseAND(F.lit(RARITY_CLASSES - 1))).bitwiseOR(s.cast("long").bitwiseAND(F.lit(_HASH)))))
+    rank = lambda s: F.get(table, s.bitwiseAND(F.lit(RARITY_CLASSES - 1))).bitwiseOR(
+        s.cast("long").bitwiseAND(F.lit(_HASH)))
+    return F.sort_array(F.transform("shingles", lambda s: F.coalesce(rank(s), F.lit(0))))  # sorts faster without nulls
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -76,7 +77,8 @@ def lines_with_earlier_match(lines: DataFrame, *, similarity: float = 0.8) -> Da
     """
     size = F.size("shingles")
     rarest = F.slice(_by_rarity(lines), F.lit(1), size - F.ceil(F.round(size * similarity, 6)).cast("int") + 1)
-    prefixes = lines.select("id", size.alias("n"), F.posexplode(rarest).alias("place", "shingle"))
+    prefixes = lines.select("id", size.alias("n"), F.posexplode(rarest).alias("place", "shingle")).select(
+        "shingle", F.struct("id", "n", "place").alias("me"))
 
     def possible(a: str, b: str) -> Column:
         """Whether lengths and places in the prefixes leave room for a match."""
@@ -85,13 +87,11 @@ def lines_with_earlier_match(lines: DataFrame, *, similarity: float = 0.8) -> Da
         return (F.least(a_n, b_n) >= F.round(F.greatest(a_n, b_n) * similarity, 6)) & (
             reachable >= F.round((a_n + b_n) * similarity / (1 + similarity), 6))
 
-    in_order = Window.partitionBy("shingle").orderBy("id")
-    me = F.struct("id", "n", "place")
+    in_order = Window.partitionBy("shingle").orderBy("me")
     shared = stored(
-        prefixes.withColumn("me", me)
-        .withColumn("last", F.lag("me").over(in_order)).withColumn("next", F.lead("id").over(in_order))
-        .withColumn("first", F.first("me").over(in_order))
-        .filter(F.col("last").isNotNull() | F.col("next").isNotNull()).select("shingle", "me", "last", "first"),
+        prefixes.withColumn("last", F.lag("me").over(in_order))
+        .withColumn("more", F.lead(F.lit(True)).over(in_order)).withColumn("first", F.first("me").over(in_order))
+        .filter(F.col("last").isNotNull() | F.col("more")).drop("more"),
         "shared-shingles")
     near = shared.filter("last is not null")
     near = near.filter(possible("last", "me")).select(F.col("last.id").alias("early"), F.col("me.id").alias("late")).union(
