@@ -188,28 +188,19 @@ def resolve_repo_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """API records the ingests reject, with the reason.
-
-    The five entity ingests share one read of the pages; the list is landed
-    so the shared copy can be released before it is returned.
-    """
+    """API records the ingests reject, with the reason."""
     t = Tables(spark, data_dir)
-    shared = pages.shared_pages(t.api_pages)
-    path = f"{runs.new_run_dir(spark, 'quarantine')}/rejected.parquet"
-    runs.write_dataset(ingest.quarantine_bad_records(shared, t.repos), path)
-    shared.unpersist()
-    return spark.read.parquet(path)
+    return ingest.quarantine_bad_records(t.api_pages, t.repos)
 
 
 def _land(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    result = ingest.ingest_entity(t.api_pages, t.repos, entity).keep()
     run = runs.new_run_dir(spark, f"ingest-{entity}")
     table = ingest.LANDED_TABLE[entity]
+    result = ingest.ingest_entity(t.api_pages, t.repos, entity).landed(f"{run}/parsed/{table}.parquet")
     runs.write_dataset(result.rows, f"{run}/{table}.parquet")
     runs.write_dataset(result.rejected, f"{run}/quarantine/{table}.parquet")
     runs.write_dataset(result.skipped, f"{run}/skipped/{table}.parquet")
-    result.release()
     landed = spark.read.parquet(f"{run}/{table}.parquet")
     if entity == "contributors":
         report = checks.contributor_type_breakdown(landed)

@@ -253,11 +253,11 @@ def duplicate_keys(tables) -> DataFrame:
         for key in keys:
             parts.append(
                 df.filter(F.col(key).isNotNull())
-                .groupBy(F.col(key).cast("string").alias("key_value"))
+                .groupBy(F.col(key).alias("key_value"))
                 .agg(F.count("*").alias("occurrences"))
                 .filter(F.col("occurrences") > 1)
                 .select(_lit_str(table).alias("table_name"), _lit_str(key).alias("column_name"),
-                        "key_value", "occurrences")
+                        F.col("key_value").cast("string"), "occurrences")
             )
     return _union(parts)
 
@@ -281,9 +281,11 @@ def orphan_facts(tables) -> DataFrame:
     parts = [
         getattr(tables, t)
         .filter(F.col("repo_id").isNotNull())
-        .groupBy("repo_id")
-        .agg(F.min("repo_full_name").alias("repo_full_name"), F.count("*").alias("rows"))
+        .groupBy("repo_id", "repo_full_name")
+        .agg(F.count("*").alias("rows"))
         .join(repo_ids, "repo_id", "left_anti")
+        .groupBy("repo_id")
+        .agg(F.min("repo_full_name").alias("repo_full_name"), F.sum("rows").alias("rows"))
         .select(_lit_str(t).alias("table_name"), "repo_id", "repo_full_name", "rows")
         for t in ("commits", "pull_requests", "issues")
     ]

@@ -21,11 +21,14 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_unique_commit_authors(commits: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Commits and estimated distinct commit authors per repository."""
+def approx_unique_commit_authors(commits: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Commits and estimated distinct commit authors per repository.
+
+    The sketch of a small repository holds its few authors only and is exact.
+    """
     return commits.groupBy("repo_id").agg(
         F.count("*").alias("commits"),
-        F.approx_count_distinct("author_login", rsd).alias("est_authors"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("author_login", lg_registers)).alias("est_authors"),
     )
 
 

@@ -15,13 +15,15 @@ reported.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions import ntz_literal, parse_utc_timestamp, truncate_text
+from devpulse.runs import write_dataset
 from devpulse.sources.pages import PAGE_CAPS, capped_records
 from devpulse.sources.tables import RAW_SCHEMAS
 
@@ -59,27 +61,22 @@ QUARANTINE_COLUMNS = ["fetch_id", "entity", "repo_full_name", "page", "position"
 class IngestResult(NamedTuple):
     """Accepted rows, rejected records with reasons, and skipped targets.
 
-    ``parsed`` is the frame both ``rows`` and ``rejected`` come from; a
-    caller writing both can ``keep()`` it so the pages are parsed once.
+    ``split`` takes ``rows`` and ``rejected`` from ``parsed``; a caller that
+    writes both lands the parsed records first, so pages are parsed once.
     """
 
     rows: DataFrame
     rejected: DataFrame
     skipped: DataFrame
-    parsed: DataFrame | None = None
+    parsed: DataFrame
+    split: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
-    def keep(self) -> IngestResult:
-        """Keep the parsed records on executor disk for the writes that follow.
-
-        Lost blocks are recomputed from the pages, so this costs no safety.
-        """
-        if self.parsed is not None:
-            self.parsed.persist(StorageLevel.DISK_ONLY)
-        return self
-
-    def release(self) -> None:
-        if self.parsed is not None:
-            self.parsed.unpersist()
+    def landed(self, path: str) -> IngestResult:
+        """The same result, read from its parsed records written to ``path``."""
+        write_dataset(self.parsed, path)
+        parsed = self.parsed.sparkSession.read.schema(self.parsed.schema).parquet(path)
+        rows, rejected = self.split(parsed)
+        return self._replace(rows=rows, rejected=rejected, parsed=parsed)
 
 
 def _has_key(keys: Column, key: str) -> Column:
@@ -299,6 +296,18 @@ def _landed_columns(entity: str) -> list[str]:
     return [part.strip().split(" ")[0] for part in ddl.split(",")]
 
 
+def _accepted_and_rejected(
+    parsed: DataFrame, entity: str, reject_whole_repo: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Landed rows and quarantined records of parsed records, by their ``reason``."""
+    accepted = parsed.filter(F.col("reason").isNull())
+    rejected = parsed.filter(F.col("reason").isNotNull())
+    if reject_whole_repo:
+        bad = rejected.select("fetch_id", "repo_full_name").distinct()
+        accepted = accepted.join(bad, ["fetch_id", "repo_full_name"], "left_anti")
+    return accepted.select(*_landed_columns(entity)), rejected.select(*QUARANTINE_COLUMNS)
+
+
 def ingest_list_entity(
     api_pages: DataFrame,
     repos: DataFrame,
@@ -333,18 +342,11 @@ def split_resolved(
     resolved = parsed.join(lookup, "repo_full_name").withColumn(
         "ingested_at", _ingested_at(batch_ts)
     )
-    accepted = resolved.filter(F.col("reason").isNull())
-    if reject_whole_repo:
-        bad = resolved.filter(F.col("reason").isNotNull()).select(
-            "fetch_id", "repo_full_name"
-        ).distinct()
-        accepted = accepted.join(bad, ["fetch_id", "repo_full_name"], "left_anti")
-    rows = accepted.select(*_landed_columns(entity))
-    rejected = resolved.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     skipped = targets.distinct().join(lookup, "repo_full_name", "left_anti").select(
         F.lit(entity).alias("entity"), "repo_full_name", F.lit("repo not found").alias("reason")
     )
-    return IngestResult(rows, rejected, skipped, resolved)
+    split = partial(_accepted_and_rejected, entity=entity, reject_whole_repo=reject_whole_repo)
+    return IngestResult(*split(resolved), skipped, resolved, split)
 
 
 def ingest_repos(api_pages: DataFrame, batch_ts: dt.datetime | None = None) -> IngestResult:
@@ -353,14 +355,13 @@ def ingest_repos(api_pages: DataFrame, batch_ts: dt.datetime | None = None) -> I
     parsed = parse_repos(pages.filter(F.col("status") == 200)).withColumn(
         "ingested_at", _ingested_at(batch_ts)
     )
-    rows = parsed.filter(F.col("reason").isNull()).select(*_landed_columns("repos"))
-    rejected = parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     skipped = pages.filter(F.col("status") != 200).select(
         F.lit("repos").alias("entity"),
         "repo_full_name",
         F.concat(F.lit("status "), F.col("status").cast("string")).alias("reason"),
     ).distinct()
-    return IngestResult(rows, rejected, skipped, parsed)
+    split = partial(_accepted_and_rejected, entity="repos")
+    return IngestResult(*split(parsed), skipped, parsed, split)
 
 
 def ingest_entity(

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from devpulse.plans import checks, ingest
 from devpulse.runs import run_concurrently
-from devpulse.sources.pages import shared_pages
 from devpulse.plans.models import ANALYTICS_MODELS, STAGING_MODELS, Models
 from devpulse.sources.tables import RAW_SCHEMAS
 
@@ -154,17 +153,15 @@ def refresh_all(
     """
     resolved = ingest.resolve_repo_ids(tracked_repos, repos)
     resolved.write.mode("overwrite").parquet(f"{root}/reports/resolved_repos.parquet")
-    # Five ingests read the pages; read the bodies once and share them.
-    api_pages = shared_pages(api_pages)
 
     def land(entity: str, lookup: DataFrame) -> tuple[str, DataFrame]:
-        result = ingest.ingest_entity(api_pages, lookup, entity, batch_ts).keep()
         dataset = ingest.LANDED_TABLE[entity]
+        result = ingest.ingest_entity(api_pages, lookup, entity, batch_ts).landed(
+            f"{root}/parsed/{dataset}.parquet")
         path = f"{root}/landed/{dataset}.parquet"
         result.rows.write.mode("overwrite").parquet(path)
         result.rejected.write.mode("overwrite").parquet(f"{root}/reports/quarantine/{dataset}.parquet")
         result.skipped.write.mode("overwrite").parquet(f"{root}/reports/skipped/{dataset}.parquet")
-        result.release()
         return dataset, spark.read.parquet(path)
 
     # Repos land first: the list ingests resolve repo ids against them.
@@ -173,7 +170,6 @@ def refresh_all(
         partial(land, entity, landed["repos"])
         for entity in ("commits", "pulls", "issues", "contributors")
     ]))
-    api_pages.unpersist()
 
     load_raw_tables(spark, landed, root)
     models = Models(raw_tables(spark))

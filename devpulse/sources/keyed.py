@@ -42,7 +42,9 @@ class CommitLog:
         """
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         rows = log.distinct().collect()
         return sorted(((r.version, r.high_water, r.kind) for r in rows), key=lambda e: e[0])

@@ -137,14 +137,11 @@ def test_whole_repo_rejection_withholds_the_batch(spark, odd):
 
 
 @pytest.mark.parametrize("entity", ["repos", "commits", "pulls", "issues", "contributors"])
-def test_shared_page_read_gives_the_same_ingest(spark, odd, entity):
+def test_landing_parsed_records_gives_the_same_ingest(spark, odd, entity, tmp_path):
     pages = spark.read.parquet(table_path(odd, "api_pages"))
     repos = spark.read.parquet(table_path(odd, "repos"))
-    shared = page_ops.shared_pages(pages)
-    try:
-        a = ingest.ingest_entity(shared, repos, entity)
-        b = ingest.ingest_entity(pages, repos, entity)
-        assert _rows(a.rows, a.rows.columns) == _rows(b.rows, b.rows.columns)
-        assert sorted(map(tuple, a.rejected.collect())) == sorted(map(tuple, b.rejected.collect()))
-    finally:
-        shared.unpersist()
+    direct = ingest.ingest_entity(pages, repos, entity)
+    landed = direct.landed(str(tmp_path / "parsed"))
+    assert "record" not in landed.parsed.columns
+    assert _rows(landed.rows, landed.rows.columns) == _rows(direct.rows, direct.rows.columns)
+    assert sorted(map(tuple, landed.rejected.collect())) == sorted(map(tuple, direct.rejected.collect()))
