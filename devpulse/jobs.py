@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse import runs
-from devpulse.plans import analytics, checks, estimates, incremental, ingest, publish
+from devpulse.plans import analytics, checks, estimates, identities, incremental, ingest, publish, refetch
 from devpulse.plans.models import Models
-from devpulse.sources import pages
+from devpulse.sources import fetch, pages
 from devpulse.sources.tables import ACTIVITY_TABLES, RAW_SCHEMAS, Tables
 
 
@@ -442,6 +442,28 @@ def incremental_fct_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read()
 
 
+def pull_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each pull request with its validity period, merged one ingest run at a time."""
+    rows = Tables(spark, data_dir).pull_requests.filter(F.col("updated_at").isNotNull())
+    table = incremental.pull_request_versions(spark, runs.new_run_dir(spark, "pull-history"))
+    return incremental.pull_request_history(incremental.upsert_by_run(table, rows))
+
+
+# ---------------------------------------------------------------- fetching
+
+
+def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every response the page fetcher takes when the recorded service answers it, with its waits."""
+    t = Tables(spark, data_dir)
+    return fetch.replay_pages(refetch.known_targets(t.request_log, t.repos))
+
+
+def fetch_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch all pages of every target, land the five datasets and report on each target."""
+    t = Tables(spark, data_dir)
+    return refetch.fetch_and_ingest(t.request_log, t.repos, runs.new_run_dir(spark, "fetch-and-ingest"))
+
+
 # ---------------------------------------------------------------- streaming
 
 
@@ -527,3 +549,8 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each raw table's newest data is on 2026-01-10; logs a warning for stale ones."""
     return checks.source_freshness(
         Tables(spark, data_dir), ("repos", "commits", "pull_requests", "issues", "contributors"), datetime(2026, 1, 10))
+
+
+def resolve_author_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins and emails that belong to one person, with the person's commits."""
+    return identities.resolve_author_identities(Tables(spark, data_dir).commits)

@@ -9,7 +9,7 @@ run that stopped before logging is redone without adding rows twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devpulse.functions import ntz_literal
@@ -34,6 +34,22 @@ def issue_table(spark: SparkSession, path: str, schema=None) -> KeyedTable:
     return KeyedTable(spark, path, ["issue_id"], ["ingested_at", "updated_at"], ISSUE_TIES, schema)
 
 
+def pull_request_versions(spark: SparkSession, path: str) -> KeyedTable:
+    """Keyed table of every version of a pull request, told apart by ``updated_at``."""
+    return KeyedTable(
+        spark, path, ["pr_id", "updated_at"], ["ingested_at", "closed_at", "merged_at", "state", "repo_id"],
+        schema="pr_id bigint, updated_at timestamp_ntz, ingested_at timestamp_ntz, repo_id bigint, state string, "
+               "closed_at timestamp_ntz, merged_at timestamp_ntz")
+
+
+def pull_request_history(versions: DataFrame) -> DataFrame:
+    """Versions with their validity periods; the newest of each pull request is current."""
+    following = F.lead("updated_at").over(Window.partitionBy("pr_id").orderBy("updated_at"))
+    return versions.withColumn("valid_to", following).select(
+        "pr_id", F.col("updated_at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"),
+        "repo_id", "state", "closed_at", "merged_at")
+
+
 def ingest_run_dates(rows: DataFrame) -> list:
     """The ingest runs in a table, as the distinct dates of ``ingested_at``.
 

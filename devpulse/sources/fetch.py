@@ -188,6 +188,64 @@ def fetch_pages(
     return requests.mapInPandas(run, API_PAGES_SCHEMA)
 
 
+def _is_whole(entity: str, status: int, body: str) -> bool:
+    """Whether a response holds all that was asked for: a repository, or a list of records."""
+    try:
+        return status == 200 and isinstance(json.loads(body), dict if entity == "repos" else list)
+    except ValueError:
+        return False
+
+
+def replay_target(log: pd.DataFrame, policy: FetchPolicy) -> pd.DataFrame:
+    """What fetching one repository's entity gives when the service answers as recorded.
+
+    Each page's answers come in the order of ``responded_at``. The fetch fails
+    when it asks for an answer that was never recorded.
+    """
+    log = log.sort_values(["responded_at", "request_id"])
+    fetch_id, entity, repo = log[["fetch_id", "entity", "repo_full_name"]].iloc[0]
+    answers = {page: iter(rows.itertuples()) for page, rows in log.groupby("page")}
+    rows: list[list] = []
+    clock = [0.0]
+
+    def answer(url: str, params: dict) -> Response:
+        row = next(answers.get(params.get("page", 1), iter(())), None)
+        if row is None:
+            raise EOFError
+        clock[0] = row.responded_at.tz_localize("UTC").timestamp()
+        headers = {"x-ratelimit-remaining": row.ratelimit_remaining, "x-ratelimit-reset": row.ratelimit_reset}
+        return row.status, {k: str(int(v)) for k, v in headers.items() if pd.notna(v)}, row.body
+
+    def wait(seconds: float) -> None:
+        rows[-1][-1] = seconds
+
+    try:
+        for _, page, status, fetched, body in fetch_repo_entity(
+                repo, entity, answer, policy, sleep=wait, now=lambda: clock[0]):
+            rows.append([fetch_id, entity, repo, page, status, fetched, body, 0.0])
+        complete = _is_whole(entity, *rows[-1][4:7:2])
+    except EOFError:
+        complete = False
+    out = pd.DataFrame(rows, columns=[
+        "fetch_id", "entity", "repo_full_name", "page", "status", "fetched_at", "body", "wait_seconds"])
+    return out.assign(complete=complete)
+
+
+def replay_pages(request_log: DataFrame, policy: FetchPolicy | None = None) -> DataFrame:
+    """Replay recorded fetches: one row per response that the fetcher takes, as ``fetch_pages`` gives.
+
+    ``wait_seconds`` is how long the fetcher waits before it asks again, and
+    ``complete`` whether the whole list of that repository and entity came.
+    A group is one list of a few capped pages with their retries.
+    """
+    policy = policy or FetchPolicy(page_pause=0.0)
+    return request_log.select(
+        "request_id", "fetch_id", "entity", "repo_full_name", "page", "status", "ratelimit_remaining",
+        "ratelimit_reset", "responded_at", "body",
+    ).groupBy("fetch_id", "entity", "repo_full_name").applyInPandas(
+        lambda log: replay_target(log, policy), f"{API_PAGES_SCHEMA}, wait_seconds double, complete boolean")
+
+
 def failed_fetches(pages: DataFrame) -> DataFrame:
     """Fetches of a repository's entity that ended without their last page.
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from devpulse import jobs
 from devpulse.sources.fetch import (
     FetchPolicy,
     complete_fetches,
     failed_fetches,
     fetch_pages,
     fetch_repo_entity,
+    replay_pages,
 )
 from devpulse.sources.pages import page_cap
 
@@ -116,3 +120,45 @@ def test_fetch_pages_runs_on_executors_and_feeds_the_page_cap(spark):
         ("o/b", p, 200) for p in (1, 2, 3)]
     kept = page_cap(pages).agg(F.sum("record_count")).first()[0]
     assert kept == 2 * 207
+
+
+def _recorded(spark, answers):
+    """A made-up request log of one commit list: (page, status, reset after seconds or None, body)."""
+    rows = [(n, 1, "commits", "a/b", page, status, None if reset is None else 0, None if reset is None else 1_700_000_000 + n + reset,
+             dt.datetime(2023, 11, 14, 22, 13, 20) + dt.timedelta(seconds=n), body)
+            for n, (page, status, reset, body) in enumerate(answers)]
+    return spark.createDataFrame(rows, "request_id long, fetch_id long, entity string, repo_full_name string, page int, "
+                                 "status int, ratelimit_remaining long, ratelimit_reset long, responded_at timestamp_ntz, body string")
+
+
+FULL = json.dumps([{"sha": str(n)} for n in range(100)])
+LIMITED = '{"message":"API rate limit exceeded"}'
+
+
+@pytest.mark.parametrize("answers, waits, complete", [
+    ([(1, 200, 9, FULL), (2, 200, 9, "[]")], [0, 0], True),
+    ([(1, 403, 30, LIMITED), (1, 403, None, LIMITED), (1, 200, 9, "[]")], [35, 65, 0], True),
+    ([(1, 403, -30, LIMITED)], [5], False),
+    ([(1, 403, None, '{"message":"Resource not accessible"}'), (1, 200, 9, "[]")], [0], False),
+    ([(1, 200, 9, FULL), (2, 502, 9, ""), (2, 200, 9, "[]")], [0, 0], False),
+    ([(1, 200, 9, FULL)], [0], False),
+    ([(1, 200, 9, '[{"sha": ')], [0], False),
+    ([(1, 200, 9, "[]"), (1, 200, 9, FULL), (2, 200, 9, "[]")], [0], True),
+])
+def test_replay_takes_the_answers_a_fetch_would_get(spark, answers, waits, complete):
+    rows = sorted(replay_pages(_recorded(spark, answers)).collect(), key=lambda r: r.fetched_at)
+    assert [r.wait_seconds for r in rows] == pytest.approx(waits)
+    assert {r.complete for r in rows} == {complete}
+
+
+def test_only_whole_lists_are_landed(spark, sf001):
+    report = jobs.fetch_and_ingest(spark, sf001).collect()
+    assert len({(r.fetch_id, r.entity, r.repo_full_name) for r in report}) == len(report)
+    assert {r.outcome for r in report} == {"landed", "failed", "skipped"}
+    for r in report:
+        if r.outcome != "landed":
+            assert (r.landed_rows, r.rejected_rows) == (0, 0)
+        else:
+            assert r.failed_status is None
+        if r.outcome == "skipped":
+            assert (r.retries, r.wait_seconds) == (0, 0)

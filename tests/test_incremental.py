@@ -88,3 +88,12 @@ def test_compaction_keeps_the_same_rows(spark, data_dir):
     assert normalised_rows(table.read().collect()) == normalised_rows(
         latest_pull_requests(rows).collect()
     )
+
+
+def test_history_is_the_same_for_any_order_of_batches(spark, odd):
+    rows = read_table(spark, odd, "pull_requests").filter("updated_at IS NOT NULL")
+    dates = incremental.ingest_run_dates(rows)
+    table = incremental.pull_request_versions(spark, tempfile.mkdtemp(prefix="keyed-"))
+    for version, date in enumerate([*reversed(dates), dates[0]]):
+        table.merge(incremental.rows_of_run(rows, date), version)
+    _same(incremental.pull_request_history(table.read()), jobs.pull_request_history(spark, odd))
