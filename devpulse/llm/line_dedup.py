@@ -11,8 +11,9 @@ Lines that share a prefix shingle are first compared with their neighbour and
 with the earliest of them. In a group of near copies that settles almost every
 line, and only those left are compared with all earlier lines.
 
-Lines of fewer than five words have no shingle and always stay, and so do null
-and empty texts. Rows that repeat both key and text count as one document and
+Lines of one to four words match when their words are equal, in the same order.
+Lines without a word separate paragraphs and always stay, and so do null and
+empty texts. Rows that repeat both key and text count as one document and
 keep the same lines. An empty table gives an empty result.
 """
 
@@ -37,6 +38,16 @@ def _comparable(line: Column) -> Column:
     return line.rlike(r"\S\s+\S+\s+\S+\s+\S+\s+\S")
 
 
+def _blank(line: Column) -> Column:
+    """Whether a line has no word."""
+    return ~line.rlike(r"\S")
+
+
+def _same_words(line: Column) -> Column:
+    """A short line with single spaces; longer ones as they are, for their shingles to compare."""
+    return F.when(_comparable(line), line).otherwise(F.trim(F.regexp_replace(line, r"\s+", " ")))
+
+
 def _shingles(line: Column) -> Column:
     """Distinct hashes of the line's five-word shingles."""
     return let(F.split(F.trim(line), r"\s+"), lambda words: F.array_distinct(F.transform(
@@ -118,18 +129,20 @@ def drop_repeated_lines(
     line = F.col("line")
     firsts = stored(
         docs.select(F.col(key).alias("key"), copy.alias("copy"), F.posexplode(F.split(text, "\n", -1)).alias("place", "line"))
-        .filter(_comparable(line))
-        .select(F.xxhash64("line").alias("_a"), F.xxhash64("line", F.lit(1)).alias("_b"),
-                F.struct("key", "place", "copy").alias("id"), _shingles(line).alias("shingles"))
+        .filter(~_blank(line))
+        .select(F.xxhash64(_same_words(line)).alias("_a"), F.xxhash64(_same_words(line), F.lit(1)).alias("_b"),
+                F.struct("key", "place", "copy").alias("id"), F.when(_comparable(line), _shingles(line)).alias("shingles"))
         .groupBy("_a", "_b").agg(F.min("id").alias("id"), F.first("shingles").alias("shingles"))
         .select("id", "shingles"),
         "distinct-lines")
-    kept = firsts.select("id").join(lines_with_earlier_match(firsts, similarity=similarity), "id", "left_anti").groupBy(
+    repeats = lines_with_earlier_match(firsts.filter("shingles is not null"), similarity=similarity)
+    kept = firsts.select("id").join(repeats, "id", "left_anti").groupBy(
         F.col("id.key").alias("_key"), F.col("id.copy").alias("_copy")).agg(F.collect_list("id.place").alias("_kept"))
 
-    stays = F.coalesce("_kept", F.array().cast("array<int>"))
     before = F.split(text, "\n", -1)
-    after = F.filter(before, lambda line, i: F.array_contains(stays, i) | ~_comparable(line))
+    blank = F.array_compact(F.transform(before, lambda line, i: F.when(_blank(line), i)))
+    stays = F.sort_array(F.concat(F.coalesce("_kept", F.array().cast("array<int>")), blank))
+    after = let(before, lambda lines: F.transform(stays, lambda i: F.get(lines, i)))
     out = docs.join(kept, F.col(key).eqNullSafe(F.col("_key")) & (copy == F.col("_copy")), "left")
     if removed:
         out = out.withColumn(removed, F.coalesce(F.size(before) - F.size(after), F.lit(0)))

@@ -129,7 +129,7 @@ def plain_dedup(docs, similarity=0.8):
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            tokens = {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+            tokens = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
             if tokens and any(len(tokens & s) >= similarity * len(tokens | s) - 1e-9 for s in seen):
                 seen.append(tokens)
                 continue
@@ -164,10 +164,17 @@ def test_line_dedup_of_odd_rows(spark):
     data = [(1, None), (2, ""), (3, "a b c\na b c"), (4, long), (5, long), (None, "one two three four five six"), (4, long)]
     out = line_dedup.drop_repeated_lines(spark.createDataFrame(data, DOCS))
     assert rows(out, "doc_id", "text") == sorted(
-        [(1, None), (2, ""), (3, "a b c\na b c"), (4, long), (5, ""), (None, "one two three four five six"), (4, long)], key=repr)
+        [(1, None), (2, ""), (3, "a b c"), (4, long), (5, ""), (None, "one two three four five six"), (4, long)], key=repr)
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_short_lines_repeat_when_their_words_do(spark):
+    data = [(1, "All rights reserved.\n\nHome\nreserved. All rights"), (2, "\tAll  rights reserved.\r\n \nHome page\n\nHome"),
+            (3, "Home")]
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(data, DOCS), removed="gone")
+    assert rows(out, "doc_id", "text", "gone") == [(1, data[0][1], 0), (2, " \nHome page\n", 2), (3, "", 1)]
+
+
 # ---------------------------------------------------------------- surrogates
 
 
