@@ -3,7 +3,8 @@
 Paths become templates: numbers turn into ``{n}``, and level by level a
 segment keeps its own branch only where the labelled pages below it are
 good or bad at a rate that differs clearly from its siblings'; all other
-siblings merge into ``*``. A template is blocked when the smoothed share of
+siblings merge, whether words, numbers, slugs or hashes. A template is written
+with ``*`` where its paths differ. A slash at the end makes no difference. A template is blocked when the smoothed share of
 bad pages among its labelled pages reaches the threshold. Fixed rules for
 hosts and path prefixes take precedence.
 
@@ -49,7 +50,7 @@ def url_path(url: Column) -> Column:
 
 def _typed(path: Column, levels: int) -> Column:
     """Path segments with numbers as ``{n}``; those past ``levels`` form one."""
-    segments = F.split(F.regexp_replace(F.ltrim(path, F.lit("/")), r"\d+", "{n}"), "/")
+    segments = F.split(F.regexp_replace(F.trim(path, F.lit("/")), r"\d+", "{n}"), "/")
     tail = F.array_join(F.slice(segments, levels, F.greatest(F.size(segments), F.lit(1))), "/")
     return F.when(F.size(segments) > levels,
                   F.concat(F.slice(segments, 1, levels - 1), F.array(tail))).otherwise(segments)
@@ -80,7 +81,7 @@ def path_templates(counts: DataFrame, *, levels: int, z: float) -> DataFrame:
             .select("host", "template", "_segment", F.lit(True).alias("_own"))
         )
         step = F.when(F.col("_segment").isNull(), F.array().cast("array<string>")).otherwise(
-            F.array(F.when(F.col("_own") | F.col("_segment").contains("{n}") | (F.col("_segment") == ""), F.col("_segment")).otherwise("*")))
+            F.array(F.when(F.col("_own"), F.col("_segment")).otherwise("*")))
         tree = stored(
             tree.join(distinct, ["host", "template", "_segment"], "left")
             .withColumn("template", F.concat("template", step)).drop("_segment", "_own"),
@@ -118,10 +119,13 @@ def judge_urls(
     prior = total[0] / total[1] if total[1] else 0.0
 
     tree = path_templates(counts, levels=levels, z=z)
+    at_level = [F.get("segments", F.lit(level)) for level in range(levels)]
+    written = F.array_join(F.array(*(F.when(F.min(s) == F.max(s), F.min(s)).when(F.min(s).isNotNull(), "*") for s in at_level)), "/")
     shares = tree.groupBy("host", "template").agg(
-        ((F.sum("bad") + prior * prior_weight) / (F.sum("labelled") + prior_weight)).alias("bad_share"))
+        ((F.sum("bad") + prior * prior_weight) / (F.sum("labelled") + prior_weight)).alias("bad_share"),
+        F.concat(F.lit("/"), written).alias("written"))
     leaves = tree.join(shares, ["host", "template"]).select(
-        "host", "segments", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), "bad_share")
+        "host", "segments", F.col("written").alias("template"), "bad_share")
 
     host, path = F.col("host"), F.col("path")
     ruled = F.lit(None).cast("struct<rule:string,verdict:string>")

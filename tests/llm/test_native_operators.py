@@ -84,6 +84,16 @@ def test_bad_branches_are_blocked_and_like_ones_merged(spark):
     assert len(out) == 241
 
 
+def test_sections_of_slugs_hashes_and_numbers_are_judged_as_one(spark):
+    forms = ["cheap-pills-{}", "a{}f9b2", "{}", "{}.html", "{}/"]
+    data = [(i, f"http://h.com/{part}/" + forms[i % 5].format("x" * (i % 7) + str(i)), int(part == "spam"))
+            for i, part in enumerate(["spam", "news", "blog", "wiki"] * 10)]
+    pages = spark.createDataFrame([*data, (999, "http://h.com/spam/b7-unseen", None)], "page_id long, url string, bad int")
+    out = url_filter.judge_urls(pages, [], bad="bad").collect()
+    assert {(r.path.split("/")[1], r.verdict) for r in out} == {
+        ("spam", "block"), ("news", "allow"), ("blog", "allow"), ("wiki", "allow")}
+
+
 # ---------------------------------------------------------------- secrets
 
 
