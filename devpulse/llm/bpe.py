@@ -30,7 +30,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 #: Words, contractions, numbers, other signs, white space. No two of the first four can start
 #: at the same place but for the signs, so the most frequent stands first.
 SPLIT_PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Parts that a Python worker remembers with their ids before it starts afresh.
+#: A Python worker that remembers more parts than this forgets them before the next texts.
 KNOWN_PARTS = 400_000
 #: Texts are handled together up to so many characters.
 CHARACTERS_AT_ONCE = 2_000_000
@@ -79,8 +79,6 @@ class ByteBpe:
 
     def _learn(self, parts: list[str]) -> None:
         """Remember the ids of parts; the vocabulary's own tokens need no merging."""
-        if len(self._known) + len(parts) > KNOWN_PARTS:
-            self._known.clear()
         data = [part.encode() for part in parts]
         merged = [d for d in data if d not in self._whole]
         ids = self._model.encode([d.decode("latin-1").translate(self._characters) for d in merged], num_threads=1)
@@ -91,12 +89,9 @@ class ByteBpe:
         """The ids of each text. Parts that occur in several are merged once."""
         split = [self._parts.findall(text) for text in texts]
         known = self._known
-        new = set().union(*split).difference(known)
-        if new:
-            held = len(known)
-            self._learn(list(new))
-            if len(known) < held + len(new):  # the memory was cleared
-                self._learn(list(set().union(*split).difference(known)))
+        if len(known) > KNOWN_PARTS:
+            known.clear()
+        self._learn(list(set().union(*split).difference(known)))
         return [list(chain.from_iterable(map(known.__getitem__, parts))) for parts in split]
 
     def encode(self, text: str) -> list[int]:

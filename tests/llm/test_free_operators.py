@@ -53,6 +53,13 @@ def test_tokens_are_those_of_the_ranks(spark):
         assert r.token_ids == expected.encode_ordinary(texts[r.doc_id] or "")
 
 
+def test_texts_with_more_parts_than_are_remembered(monkeypatch):
+    monkeypatch.setattr(bpe, "KNOWN_PARTS", 50)
+    encoder = bpe.ByteBpe(bpe.read_vocabulary())
+    for text in ("a few words first", " ".join(f"w{i}" for i in range(200)), "a few words again"):
+        assert encoder.decode(encoder.encode(text)).decode() == text
+
+
 # ---------------------------------------------------------------- quality
 
 
