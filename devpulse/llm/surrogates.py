@@ -1,10 +1,11 @@
 """Replacing personal data with surrogates of the same kind.
 
 Emails, payment cards, phone numbers, IP addresses, social security numbers
-and titled person names are found by pattern. Each distinct value gets one
-keyed surrogate for the whole corpus, so mentions that refer to the same
-thing still do, and a check over all surrogates sees to it that no two values
-share one and that none equals a value that really occurs. Surrogates keep
+and titled person names are found by pattern. What a mention refers to, such as a
+surname or the digits of a phone number, gets one keyed surrogate for the whole
+corpus, and each mention is written with it in its own format. So mentions that
+refer to the same thing still do, and a check over all surrogates sees to it that
+no two things share one and that none equals one that really occurs. Surrogates keep
 the format (punctuation, letter case, country code, a card's check digit) and
 names keep title, gender and script.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.llm.expressions import let
 from devpulse.runs import stored
 
 _MALE = "Mr\\.|Herr|Monsieur|Señor|господин"
@@ -45,6 +47,8 @@ SYLLABLES = {
     "cyrillic": ["ба", "бе", "да", "до", "га", "ка", "ла", "ле", "ма", "мо", "на", "ра", "ро", "са", "ве", "зо"],
 }
 ENDINGS = {("latin", "male"): "r", ("latin", "female"): "r", ("cyrillic", "male"): "в", ("cyrillic", "female"): "ва"}
+#: Endings of made-up given names, for when the listed ones are taken.
+GIVEN_ENDINGS = {("latin", "male"): "us", ("latin", "female"): "lia", ("cyrillic", "male"): "слав", ("cyrillic", "female"): "слава"}
 
 
 def _pick(seed: Column, place: Column | int, among: int) -> Column:
@@ -61,56 +65,122 @@ def _same_format(value: Column, seed: Column) -> Column:
         .when(c.rlike("[A-Z]"), F.char(65 + _pick(seed, i, 26))).otherwise(c))), "")
 
 
-def _card(value: Column, seed: Column) -> Column:
-    """Another number with the same first digit and grouping, and a right check digit."""
-    drawn = F.concat(F.substr(value, F.lit(1), F.lit(1)),
-                     _same_format(F.substr(value, F.lit(2), F.length(value) - 2), seed))
-    digits = F.split(F.regexp_replace(drawn, "[^0-9]", ""), "")
-    doubled = lambda d, i: F.when(i % 2 == 0, d.cast("int") * 2 - F.when(d.cast("int") > 4, 9).otherwise(0))
-    total = F.aggregate(F.transform(digits, lambda d, i: doubled(d, i).otherwise(d.cast("int"))),
-                        F.lit(0), lambda total, d: total + d)
-    return F.concat(drawn, F.pmod(-total, F.lit(10)).cast("string"))
+def _luhn(digits: Column) -> Column:
+    """The digits' Luhn sum modulo 10; 0 if the last one is a right check digit."""
+    weighed = lambda d, i: F.when(i % 2 == 1, d * 2 - F.when(d > 4, 9).otherwise(0)).otherwise(d)
+    return F.aggregate(F.transform(F.split(F.reverse(digits), "").cast("array<int>"), weighed),
+                       F.lit(0), lambda total, d: total + d) % 10
 
 
-def _person(value: Column, seed: Column, attempt: Column) -> Column:
-    """Title kept; a given name of the same gender and a made-up surname in the same script.
+def _card(digits: Column, seed: Column) -> Column:
+    """Another number with the same first digit and a right check digit."""
+    drawn = F.concat(F.substr(digits, F.lit(1), F.lit(1)),
+                     _same_format(F.substr(digits, F.lit(2), F.length(digits) - 2), seed))
+    return let(drawn, lambda d: F.concat(d, F.pmod(-_luhn(F.concat(d, F.lit("0"))), F.lit(10)).cast("string")))
 
-    Names are drawn word by word, so a surname stays the same with and without
-    a given name. Later attempts make longer surnames.
+
+def _made_up(seed: Column, script: str, syllables: Column) -> Column:
+    """A capitalised word of so many syllables."""
+    among = F.array(*map(F.lit, SYLLABLES[script]))
+    return F.initcap(F.array_join(F.transform(
+        F.sequence(F.lit(1), syllables), lambda i: F.get(among, _pick(seed, i, len(SYLLABLES[script])))), ""))
+
+
+def _cyrillic(name: Column) -> Column:
+    return name.rlike(r"\p{IsCyrillic}")
+
+
+def _given(name: Column, gender: str, seed: Column, attempt: Column) -> Column:
+    """A given name of the same gender and script: a listed one, in later attempts a made-up one."""
+    def of(script: str) -> Column:
+        listed = GIVEN[script, gender]
+        return F.when(attempt == 0, F.get(F.array(*map(F.lit, listed)), _pick(seed, 0, len(listed)))).otherwise(
+            F.concat(_made_up(seed, script, attempt + 1), F.lit(GIVEN_ENDINGS[script, gender])))
+    return F.when(_cyrillic(name), of("cyrillic")).otherwise(of("latin"))
+
+
+def surrogate(secret: str) -> Column:
+    """The surrogate of the row's ``entity`` under a secret key, another one for each ``attempt``.
+
+    Surnames come without their ending, which depends on the gender. Later
+    attempts make longer names.
+    """
+    kind, entity, attempt = F.col("kind"), F.col("entity"), F.col("attempt")
+    seed = F.sha2(F.concat_ws("\n", F.lit(secret), attempt, kind, "scope", entity), 256)
+    octets = F.array_join(F.transform(F.split(entity, r"\."), lambda _, i: (1 + _pick(seed, i, 254)).cast("string")), ".")
+    phone = F.concat(F.substr(entity, F.lit(1), F.col("lead")), _same_format(F.substr(entity, F.col("lead") + 1), seed))
+    top = F.regexp_extract(entity, r"\.[a-z0-9-]+$", 0)
+    email = F.concat(_same_format(F.substr(entity, F.lit(1), F.length(entity) - F.length(top)), seed), top)
+    surname = F.when(_cyrillic(entity), _made_up(seed, "cyrillic", attempt + 3)).otherwise(_made_up(seed, "latin", attempt + 3))
+    return (
+        F.when(kind == "email", email).when(kind == "card", _card(entity, seed)).when(kind == "ip", octets)
+        .when(kind == "phone", phone).when(kind == "surname", surname)
+        .when(kind == "male", _given(entity, "male", seed, attempt))
+        .when(kind == "female", _given(entity, "female", seed, attempt))
+        .otherwise(_same_format(entity, seed))
+    )
+
+
+def _is_male(person: Column) -> Column:
+    return person.rlike(f"^(?:{_MALE}) ")
+
+
+def entities(kind: Column, value: Column) -> Column:
+    """What a mention refers to; for a person the surname and, if there is one, the given name.
+
+    ``scope`` is where an entity's surrogate must be unique: given names are
+    told apart among people of one surname. ``lead`` is the number of leading
+    digits that stay, those of a country code or trunk prefix.
     """
+    def entity(kind: Column | str, of: Column, scope: Column | str = "", lead: Column | int = 0) -> Column:
+        lit = lambda c: c if isinstance(c, Column) else F.lit(c)
+        return F.struct(lit(kind).alias("kind"), lit(scope).alias("scope"), of.alias("entity"), lit(lead).alias("lead"))
+
+    digits = F.regexp_replace(value, "[^0-9]", "")
     words = F.split(value, " ")
     surname = F.element_at(words, -1)
-    out = F.lit(None).cast("string")
-    for (script, gender), given in GIVEN.items():
-        own = F.xxhash64(seed, surname)
-        syllables = F.array(*map(F.lit, SYLLABLES[script]))
-        made = F.concat(F.initcap(F.array_join(F.transform(
-            F.sequence(F.lit(1), 3 + attempt), lambda i: F.get(syllables, _pick(own, i, len(SYLLABLES[script])))), "")),
-            F.lit(ENDINGS[script, gender]))
-        first = F.get(F.array(*map(F.lit, given)), _pick(F.xxhash64(seed, F.get(words, F.lit(1))), 0, len(given)))
-        name = F.concat_ws(" ", F.get(words, F.lit(0)), F.when(F.size(words) > 2, first), made)
-        fits = surname.rlike(r"\p{IsCyrillic}" if script == "cyrillic" else r"\p{IsLatin}") & value.rlike(
-            f"^(?:{_MALE if gender == 'male' else _FEMALE}) ")
-        out = F.when(fits, name).otherwise(out)
-    return F.coalesce(out, _same_format(value, seed))
-
-
-def surrogate(kind: Column, value: Column, secret: str, attempt: Column) -> Column:
-    """The surrogate for a value under a secret key, another one for each attempt."""
-    seed = F.sha2(F.concat_ws("\n", F.lit(secret), attempt, kind, F.lower(value)), 256)
-    by_word = F.sha2(F.concat_ws("\n", F.lit(secret), attempt, kind), 256)
-    octets = F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (1 + _pick(seed, i, 254)).cast("string")), ".")
-    lead = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
-    phone = F.concat(lead, _same_format(F.substr(value, F.length(lead) + 1, F.length(value)), seed))
-    top = F.regexp_extract(value, r"\.[A-Za-z0-9-]+$", 0)
-    email = F.concat(_same_format(F.substr(value, F.lit(1), F.length(value) - F.length(top)), seed), top)
+    given = entity(F.when(_is_male(value), "male").otherwise("female"), F.get(words, F.lit(1)), surname)
+    lead = F.length(F.regexp_extract(value, r"^\+([0-9]{1,3})(?=[ .(-])|^0", 0)) - value.startswith("+").cast("int")
+    return (
+        F.when(kind == "person", F.when(F.size(words) > 2, F.array(entity("surname", surname), given))
+               .otherwise(F.array(entity("surname", surname))))
+        .when(kind == "phone", F.array(entity(kind, digits, lead=F.greatest(lead, F.lit(0)))))
+        .when(kind == "card", F.array(entity(kind, card_number(value))))
+        .otherwise(F.array(entity(kind, F.lower(value))))
+    )
+
+
+def written_like(kind: Column, value: Column, new: Column) -> Column:
+    """The surrogates ``new`` of a mention's entities in the format of the mention."""
+    first = F.get(new, F.lit(0))
+    ending = F.lit(None).cast("string")
+    for (script, gender), end in ENDINGS.items():
+        fits = (_cyrillic(first) == (script == "cyrillic")) & (_is_male(value) == (gender == "male"))
+        ending = F.when(fits, end).otherwise(ending)
+    person = F.concat_ws(" ", F.get(F.split(value, " "), F.lit(0)), F.get(new, F.lit(1)), F.concat(first, ending))
+    characters = F.split(value, "")
+    place = lambda i: F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), "[^0-9]", ""))
+    number = F.array_join(F.transform(characters, lambda c, i: F.when(
+        c.rlike("[0-9]") & (place(i) <= F.length(first)), F.substr(first, place(i), F.lit(1))).otherwise(c)), "")
+    cased = F.array_join(F.transform(characters, lambda c, i: F.when(
+        c.rlike("[A-Z]"), F.upper(F.substr(first, i + 1, F.lit(1)))).otherwise(F.substr(first, i + 1, F.lit(1)))), "")
     return (
-        F.when(kind == "email", email).when(kind == "card", _card(value, seed)).when(kind == "ip", octets)
-        .when(kind == "phone", phone).when(kind == "person", _person(value, by_word, attempt))
-        .otherwise(_same_format(value, seed))
+        F.when(kind == "person", person).when(kind.isin("card", "phone"), number)
+        .when((kind == "email") & value.rlike("[A-Z]"), cased).otherwise(first)
     )
 
 
+def card_number(value: Column) -> Column:
+    """The digits of a payment card; null if it can't be one.
+
+    Four groups of four digits count as they are, also before another number;
+    any other form needs a right check digit.
+    """
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    return F.when(_luhn(digits) == 0, digits).when(
+        value.rlike(r"^(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])"), F.substr(digits, F.lit(1), F.lit(16)))
+
+
 def kind_of(value: Column) -> Column:
     """Which pattern a found value fits."""
     out = F.lit(None).cast("string")
@@ -120,24 +190,34 @@ def kind_of(value: Column) -> Column:
 
 
 def assign_surrogates(values: DataFrame, secret: str) -> DataFrame:
-    """One distinct surrogate for each distinct ``value``; none is itself a value.
+    """A surrogate for each distinct ``value`` that is personal data.
 
-    Values whose surrogate is taken try again until no two share one. The
-    least value among those that share one keeps it.
+    Entities whose surrogate is taken, or is itself an entity, try again until
+    no two share one. The least entity among those that share one keeps it.
     """
-    drawn = lambda df: stored(df.withColumn(
-        "surrogate", surrogate(F.col("kind"), F.col("value"), secret, F.col("attempt"))), "surrogates")
-    table = drawn(values.select("value").distinct().withColumn("kind", kind_of(F.col("value")))
-                  .withColumn("attempt", F.lit(0)))
+    mentions = stored(
+        values.select("value").distinct().withColumn("kind", kind_of(F.col("value"))).filter("kind is not null")
+        .select("value", F.col("kind").alias("_kind"), F.posexplode(entities(F.col("kind"), F.col("value"))).alias("_place", "_of"))
+        .select("value", "_kind", "_place", "_of.*"),
+        "mentions")
+    drawn = lambda df: stored(df.withColumn("surrogate", surrogate(secret)), "surrogates")
+    table = drawn(mentions.groupBy("kind", "scope", "entity").agg(F.max("lead").alias("lead")).withColumn("attempt", F.lit(0)))
+    taken = ["kind", "scope", "surrogate"]
     while True:
-        owners = table.groupBy("surrogate").agg(F.min("value").alias("_owner"))
-        real = table.select(F.col("value").alias("surrogate"), F.lit(True).alias("_real"))
-        checked = table.join(owners, "surrogate").join(real, "surrogate", "left").withColumn(
-            "_again", (F.col("value") != F.col("_owner")) | F.coalesce("_real", F.lit(False)))
+        owners = table.groupBy(taken).agg(F.min("entity").alias("_owner"))
+        real = table.select("kind", "scope", F.when(F.col("kind") == "surname", F.regexp_replace("entity", "(?:r|ва?)$", ""))
+                            .otherwise(F.col("entity")).alias("surrogate"), F.lit(True).alias("_real")).distinct()
+        checked = table.join(owners, taken).join(real, taken, "left").withColumn(
+            "_again", (F.col("entity") != F.col("_owner")) | F.coalesce("_real", F.lit(False)))
         if checked.filter("_again").isEmpty():
-            return table.select("value", "surrogate")
+            break
         table = drawn(checked.select(
-            "value", "kind", (F.col("attempt") + F.col("_again").cast("int")).alias("attempt")))
+            "kind", "scope", "entity", "lead", (F.col("attempt") + F.col("_again").cast("int")).alias("attempt")))
+    new = F.transform(F.sort_array(F.collect_list(F.struct("_place", "surrogate"))), lambda s: s["surrogate"])
+    return (
+        mentions.drop("lead").join(table, ["kind", "scope", "entity"]).groupBy("value", "_kind").agg(new.alias("_new"))
+        .select("value", written_like(F.col("_kind"), F.col("value"), F.col("_new")).alias("surrogate"))
+    )
 
 
 def replace_personal_data(

@@ -218,6 +218,20 @@ def test_surrogates_stay_distinct(spark):
     assert out.join(values, out["surrogate"] == values["value"]).count() == 0
 
 
+def test_mentions_of_one_thing_share_a_surrogate_among_many(spark):
+    letters = "abcdefghijklmnopqrst"
+    names = ["S" + "".join(p) for p in itertools.islice(itertools.product(letters, repeat=4), 5000)]
+    values = [f"Mr. {n}" for n in names] + [f"Mr. {g} {n}" for n in names[::10] for g in ("John", "James")]
+    values += ["+1 (212) 555-0187", "+1 212.555.0187", "4111 1111 1111 1111", "4111111111111111", "Ann@b-mail.com", "ann@b-mail.com"]
+    out = dict(surrogates.assign_surrogates(spark.createDataFrame([(v,) for v in values], "value string"), "key").collect())
+    assert len(out) == len(set(out.values())) == len(values)
+    for n in names[::10]:
+        assert {out[f"Mr. {g} {n}"].split()[-1] for g in ("John", "James")} == {out[f"Mr. {n}"].split()[-1]}
+    digits = lambda v: re.sub("[^0-9]", "", out[v])
+    assert digits(values[-6]) == digits(values[-5]) and digits(values[-4]) == digits(values[-3])
+    assert out[values[-6]].startswith("+1 (") and out[values[-2]].lower() == out[values[-1]]
+
+
 def test_surrogates_of_an_empty_table(spark):
     assert surrogates.replace_personal_data(spark.createDataFrame([], DOCS), "key").count() == 0
 
