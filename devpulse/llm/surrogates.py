@@ -26,11 +26,17 @@ _FEMALE = "Mrs\\.|Ms\\.|Frau|Madame|Señora|госпожа"
 #: kind: pattern. The order settles which kind a text that fits several has.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "card": r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])",
+    "card": r"(?<![0-9])(?=[0-9])(?:(?:[0-9]{4}[ -]?){3}[0-9]{4}(?:[ -]?[0-9]{1,3})?|[1-9][0-9]{12,18}"
+            r"|[1-9][0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}|[1-9][0-9]{3}(?:[ -][0-9]{4}){2}[ -][0-9]{1,3}"
+            r"|[1-9][0-9]{3}(?:[ -][0-9]{3}){3}|[1-9][0-9]{5}[ -][0-9]{13})(?![0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
     "phone": r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
-             r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])",
+             r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])"
+             r"|(?<![0-9])(?<![0-9][.,-])(?=[0-9])(?:(?:1[ .-])?[0-9]{3}[ .-][0-9]{3,4}[ .-][0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{3}"
+             r"|0[1-9][0-9]{0,3}[ ./-][0-9]{6,8}|0[1-9][0-9]{2,3}[ ./-][0-9]{5}|0[1-9][ -][0-9]{4}[ -][0-9]{4}"
+             r"|0[1-9][0-9]{1,3}(?:[ .-][0-9]{3,4}){2}|0[1-9][0-9]{1,3}(?:[ .-][0-9]{2,3}){3,4}"
+             r"|0[1-9](?: [0-9]{2}){4}|0[1-9](?:\.[0-9]{2}){4}|0[1-9](?:-[0-9]{2}){4})(?![0-9])",
     "person": rf"(?<!\p{{L}})(?:{_MALE}|{_FEMALE}) \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -182,10 +188,11 @@ def card_number(value: Column) -> Column:
 
 
 def kind_of(value: Column) -> Column:
-    """Which pattern a found value fits."""
+    """Which pattern a found value fits; null for long numbers that are no payment card."""
     out = F.lit(None).cast("string")
     for kind, pattern in reversed(PATTERNS.items()):
-        out = F.when(value.rlike(rf"^(?:{pattern})$"), kind).otherwise(out)
+        fits = value.rlike(rf"^(?:{pattern})$")
+        out = F.when(fits & card_number(value).isNotNull() if kind == "card" else fits, kind).otherwise(out)
     return out
 
 
@@ -236,13 +243,13 @@ def replace_personal_data(
         .dropDuplicates(["_content"]).select("_content", F.posexplode("_values").alias("_place", "value"))
     )
     found = stored(found, "personal-data")
-    new = found.join(assign_surrogates(found, secret), "value").groupBy("_content").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("_place", "surrogate"))), lambda s: s["surrogate"])
-        .alias("_new"))
+    new = found.join(assign_surrogates(found, secret), "value", "left").groupBy("_content").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("_place", F.coalesce("surrogate", "value").alias("new")))),
+                    lambda s: s["new"]).alias("_new"), F.count("surrogate").cast("int").alias("_count"))
     gaps = F.split(text, ANY, -1)
     rewritten = F.array_join(F.transform(gaps, lambda gap, i: F.concat(
         gap, F.coalesce(F.get("_new", i), F.lit("")))), "")
     return (
-        rich.join(new, "_content").withColumn(text, rewritten).withColumn(replaced, F.size("_new"))
-        .drop("_content", "_new").unionByName(docs.filter(~has).withColumn(replaced, F.lit(0)))
+        rich.join(new, "_content").withColumn(text, rewritten).withColumn(replaced, F.col("_count"))
+        .drop("_content", "_new", "_count").unionByName(docs.filter(~has).withColumn(replaced, F.lit(0)))
     )

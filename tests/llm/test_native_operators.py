@@ -232,6 +232,18 @@ def test_mentions_of_one_thing_share_a_surrogate_among_many(spark):
     assert out[values[-6]].startswith("+1 (") and out[values[-2]].lower() == out[values[-1]]
 
 
+@pytest.mark.parametrize("kind, forms", [
+    ("phone", ["212-555-0187", "212.555.0187", "1-212-555-0187", "030 12345678", "0171/1234567", "020 7946 0958", "01 23 45 67 89"]),
+    ("card", ["3782 822463 10005", "378282246310005", "4222222222222", "3056 930902 5904", "6304 0000 0000 0000 000"]),
+    (None, ["3782 822463 10006", "1234567890123", "01.02.2024 12:30", "2024-01-02", "1.234.567", "12 345 678"])])
+def test_forms_of_numbers(spark, kind, forms):
+    text = "call " + ", or ".join(forms) + " now"
+    new, count = surrogates.replace_personal_data(spark.createDataFrame([(1, text)], DOCS), "key").select("text", "n_replaced").first()
+    assert count == (len(forms) if kind else 0), new
+    assert re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", text)
+    assert not any(form in new for form in forms) if kind else new == text
+
+
 def test_surrogates_of_an_empty_table(spark):
     assert surrogates.replace_personal_data(spark.createDataFrame([], DOCS), "key").count() == 0
 
