@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.llm import (
-    bpe, decontamination, line_dedup, quality, secrets, sharding, simhash, surrogates, top_k, url_filter)
+    bpe, centroids, decontamination, divergence, line_dedup, merge_automaton, quality, secrets, sharding, simhash,
+    surrogates, top_k, url_filter)
 from devpulse.llm.url_filter import Rule
 from devpulse.sources.tables import read_table
 
@@ -21,6 +22,7 @@ URL_RULES = (
     Rule("allow", "org", "/fr/"),
 )
 SHARDS = 16
+CLUSTERS = 40
 #: Keys the surrogates of the job below; deployments call the operator with a key of their own.
 SURROGATE_KEY = "corpus"
 
@@ -84,3 +86,18 @@ def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all others."""
     return top_k.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def word_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document as lower-case word pieces and decode them again."""
+    return merge_automaton.round_trip_digests(read_table(spark, data_dir, "documents"), merge_automaton.read_vocabulary())
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in one of 40 clusters, after five rounds."""
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"), CLUSTERS)
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the wording of each source differs from the other sources of its language, and its most typical terms."""
+    return divergence.source_divergences(read_table(spark, data_dir, "documents"))
