@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse import runs
-from devpulse.plans import analytics, checks, estimates, identities, incremental, ingest, publish, refetch
+from devpulse.plans import analytics, checks, estimates, identities, incremental, ingest, mart_updates, publish, refetch
 from devpulse.plans.models import Models
 from devpulse.sources import fetch, pages
 from devpulse.sources.tables import ACTIVITY_TABLES, RAW_SCHEMAS, Tables
@@ -442,6 +442,12 @@ def incremental_fct_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read()
 
 
+def incremental_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the eight analytics models up to date ingest by ingest; rows of each model after each one."""
+    t = Tables(spark, data_dir)
+    return mart_updates.update_marts({name: getattr(t, name) for name in RAW_SCHEMAS}, runs.new_run_dir(spark, "mart-updates"))
+
+
 def pull_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each pull request with its validity period, merged one ingest run at a time."""
     rows = Tables(spark, data_dir).pull_requests.filter(F.col("updated_at").isNotNull())

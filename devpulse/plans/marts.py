@@ -24,7 +24,7 @@ from devpulse.functions import (
 )
 
 
-def _repo_language(stg_repos: DataFrame) -> DataFrame:
+def repo_language(stg_repos: DataFrame) -> DataFrame:
     """One language per repository: that of its newest landed row.
 
     A repository fetched by several ingest runs has a row for each, so a
@@ -97,7 +97,7 @@ def dim_users(stg_commits: DataFrame) -> DataFrame:
 
 def fct_commits(stg_commits: DataFrame, stg_repos: DataFrame) -> DataFrame:
     """Each commit with its repo's language, week and month; no email."""
-    return stg_commits.join(_repo_language(stg_repos), "repo_id", "left").select(
+    return stg_commits.join(repo_language(stg_repos), "repo_id", "left").select(
         "commit_id",
         "repo_id",
         "repo_full_name",
@@ -115,7 +115,7 @@ def fct_commits(stg_commits: DataFrame, stg_repos: DataFrame) -> DataFrame:
 def fct_pull_requests(stg_pull_requests: DataFrame, stg_repos: DataFrame) -> DataFrame:
     """Latest pull-request snapshots with merge flag, hours, size and dates."""
     merged = F.col("pr_merged_at").isNotNull()
-    return stg_pull_requests.join(_repo_language(stg_repos), "repo_id", "left").select(
+    return stg_pull_requests.join(repo_language(stg_repos), "repo_id", "left").select(
         "pr_id",
         "pr_number",
         "repo_id",
@@ -144,7 +144,7 @@ def fct_pull_requests(stg_pull_requests: DataFrame, stg_repos: DataFrame) -> Dat
 def fct_issues(stg_issues: DataFrame, stg_repos: DataFrame) -> DataFrame:
     """Issues with close flag, hours to close, discussion level and dates."""
     closed = F.col("issue_closed_at").isNotNull()
-    return stg_issues.join(_repo_language(stg_repos), "repo_id", "left").select(
+    return stg_issues.join(repo_language(stg_repos), "repo_id", "left").select(
         "issue_id",
         "issue_number",
         "repo_id",
@@ -186,7 +186,6 @@ def agg_repo_activity(
             F.min("committed_at").alias("first_commit_at"),
             F.max("committed_at").alias("last_commit_at"),
         )
-        .withColumn("active_days", days_between("first_commit_at", "last_commit_at"))
     )
     merged = F.col("pr_merged_at").isNotNull()
     pr_stats = stg_pull_requests.groupBy("repo_id").agg(
@@ -205,6 +204,11 @@ def agg_repo_activity(
             "avg_close"
         ),
     )
+    return repo_activity(commit_stats, pr_stats, issue_stats)
+
+
+def repo_activity(commit_stats: DataFrame, pr_stats: DataFrame, issue_stats: DataFrame) -> DataFrame:
+    """The activity model from per-repository statistics."""
     joined = commit_stats.join(pr_stats, "repo_id", "left").join(issue_stats, "repo_id", "left")
     total_prs = F.coalesce(F.col("total_prs"), F.lit(0).cast("long"))
     merged_prs = F.coalesce(F.col("merged_prs"), F.lit(0).cast("long"))
@@ -217,7 +221,7 @@ def agg_repo_activity(
         "unique_commit_authors",
         "first_commit_at",
         "last_commit_at",
-        "active_days",
+        days_between("first_commit_at", "last_commit_at").alias("active_days"),
         total_prs.alias("total_prs"),
         merged_prs.alias("merged_prs"),
         (total_prs - merged_prs).alias("unmerged_prs"),
@@ -241,14 +245,7 @@ def agg_language_trends(
     Commits are first reduced to one row per (repo, author) and pull
     requests to one row per repo, so the language lookup joins rollups.
     """
-    languages = stg_repos.filter(F.col("primary_language").isNotNull())
-    lookup = _repo_language(stg_repos).filter(F.col("primary_language").isNotNull())
-    repo_stats = languages.groupBy("primary_language").agg(
-        F.count("*").alias("total_repos"),
-        F.sum("stars").alias("total_stars"),
-        F.sum("forks").alias("total_forks"),
-        F.avg("stars").alias("avg_stars_per_repo"),
-    )
+    lookup = repo_language(stg_repos).filter(F.col("primary_language").isNotNull())
     commit_stats = (
         stg_commits.groupBy("repo_id", "author_login")
         .agg(F.count("*").alias("n"))
@@ -276,6 +273,21 @@ def agg_language_trends(
             F.try_divide(F.sum("hours_sum").cast("double"), F.sum("hours_n")).alias("avg_hours_to_merge"),
         )
     )
+    return language_trends(language_totals(stg_repos), commit_stats, pr_stats)
+
+
+def language_totals(stg_repos: DataFrame) -> DataFrame:
+    """Repositories, stars and forks per language."""
+    return stg_repos.filter(F.col("primary_language").isNotNull()).groupBy("primary_language").agg(
+        F.count("*").alias("total_repos"),
+        F.sum("stars").alias("total_stars"),
+        F.sum("forks").alias("total_forks"),
+        F.avg("stars").alias("avg_stars_per_repo"),
+    )
+
+
+def language_trends(repo_stats: DataFrame, commit_stats: DataFrame, pr_stats: DataFrame) -> DataFrame:
+    """The language model from per-language statistics."""
     return (
         repo_stats.join(commit_stats, "primary_language", "left")
         .join(pr_stats, "primary_language", "left")
@@ -311,7 +323,6 @@ def agg_contributor_stats(
             F.min("committed_at").alias("first_commit_at"),
             F.max("committed_at").alias("latest_commit_at"),
         )
-        .withColumn("active_days", days_between("first_commit_at", "latest_commit_at"))
     )
     pr_stats = (
         stg_pull_requests.filter(has_login)
@@ -326,6 +337,11 @@ def agg_contributor_stats(
         .groupBy("author_login", "repo_id")
         .agg(F.count("*").alias("total_issues_opened"))
     )
+    return contributor_stats(commit_stats, pr_stats, issue_stats)
+
+
+def contributor_stats(commit_stats: DataFrame, pr_stats: DataFrame, issue_stats: DataFrame) -> DataFrame:
+    """The contributor model from statistics per author and repository."""
     keys = ["author_login", "repo_id"]
     return (
         commit_stats.join(pr_stats, keys, "left")
@@ -337,7 +353,7 @@ def agg_contributor_stats(
             "total_commits",
             "first_commit_at",
             "latest_commit_at",
-            "active_days",
+            days_between("first_commit_at", "latest_commit_at").alias("active_days"),
             _zero("total_prs"),
             _zero("merged_prs"),
             _zero("total_issues_opened"),
