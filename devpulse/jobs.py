@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse import runs
-from devpulse.plans import analytics, checks, estimates, identities, incremental, ingest, mart_updates, publish, refetch
+from devpulse.plans import analytics, checks, collaboration, estimates, identities, incremental, ingest, mart_updates, publish, refetch
 from devpulse.plans.models import Models
 from devpulse.sources import fetch, pages
 from devpulse.sources.tables import ACTIVITY_TABLES, RAW_SCHEMAS, Tables
@@ -560,3 +560,38 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_author_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins and emails that belong to one person, with the person's commits."""
     return identities.resolve_author_identities(Tables(spark, data_dir).commits)
+
+
+# ---------------------------------------------------------------- collaboration
+
+
+def commit_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull requests and issues that commit messages mention."""
+    t = Tables(spark, data_dir)
+    return collaboration.commit_references(t.commits, t.pull_requests, t.issues)
+
+
+def pr_state_at_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state each pull request was in when it was reviewed."""
+    t = Tables(spark, data_dir)
+    return collaboration.pr_state_at_review(t.review_events, t.pull_requests)
+
+
+def merge_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long pull requests stay unmerged in each repository, open ones included."""
+    return collaboration.merge_time_curve(Tables(spark, data_dir).pull_requests)
+
+
+def author_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's commits grouped into work sessions across repositories."""
+    return collaboration.author_work_sessions(Tables(spark, data_dir).commits)
+
+
+def authors_shared_between_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated commit authors that any two months share."""
+    return collaboration.authors_shared_between_months(Tables(spark, data_dir).commits)
+
+
+def commit_activity_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a repository's commit activity changed to a new level."""
+    return collaboration.commit_activity_shifts(Tables(spark, data_dir).commits)
