@@ -6,9 +6,12 @@ is hit, the text around it is compared with the whole item by Myers'
 bit-parallel edit distance. Letter case and the amount of white space do not
 count.
 
-Null and empty texts hold nothing. Items that are null or shorter than
-``least`` characters are too common to tell and are not searched. Equal items
-are each reported. Repeated documents are reported as often as they occur.
+Items shorter than ``least`` characters may have no edits and must stand between
+other characters than letters and digits, or they would be found within words.
+
+Null and empty texts hold nothing, and null and empty items are in none. Equal
+items are each reported. Repeated documents are reported as often as they occur.
+An empty table, of documents or of items, gives no rows.
 """
 
 from __future__ import annotations
@@ -51,9 +54,9 @@ def edit_distance_within(pattern_bits: dict[str, int], length: int, text: str) -
 class ItemFinder:
     """Search for a set of items with an edit budget in proportion to their length."""
 
-    def __init__(self, items: tuple[str, ...], edit_rate: float):
-        self.items, self.pieces, self._bits = items, ahocorasick.Automaton(), {}
-        self.budgets = [int(len(item) * edit_rate) for item in items]
+    def __init__(self, items: tuple[str, ...], edit_rate: float, least: int):
+        self.items, self.pieces, self._bits, self.least = items, ahocorasick.Automaton(), {}, least
+        self.budgets = [int(len(item) * edit_rate) if len(item) >= least else 0 for item in items]
         at: dict[str, list[tuple[int, int]]] = {}
         for i, (item, budget) in enumerate(zip(items, self.budgets)):
             bounds = [len(item) * k // (budget + 1) for k in range(budget + 2)]
@@ -83,6 +86,11 @@ class ItemFinder:
                     continue
                 tried.add((i, start))
                 item = self.items[i]
+                if len(item) < self.least:
+                    around = text[max(0, start - 1):start] + text[end + 1:end + 2]
+                    if not any(map(str.isalnum, around)):
+                        found[i] = 0
+                    continue
                 if text.startswith(item, max(start, 0)):
                     found[i] = 0
                     continue
@@ -94,9 +102,9 @@ class ItemFinder:
 
 
 @lru_cache(maxsize=2)
-def finder(items: tuple[str, ...], edit_rate: float) -> ItemFinder:
+def finder(items: tuple[str, ...], edit_rate: float, least: int) -> ItemFinder:
     """The finder, built once in each Python worker."""
-    return ItemFinder(items, edit_rate)
+    return ItemFinder(items, edit_rate, least)
 
 
 def find_items(
@@ -104,7 +112,7 @@ def find_items(
     item_text: str = "text", edit_rate: float = 0.05, least: int = 40,
 ) -> DataFrame:
     """``key``, ``item`` and ``edits`` for every benchmark item that a document holds."""
-    wanted = benchmark.filter(F.length(item_text) >= least)
+    wanted = benchmark.filter(F.length(item_text) > 0)
     size = wanted.agg(F.sum(F.length(item_text))).first()[0] or 0
     passes = 1 + size // CHARACTERS_A_PASS
     schema = docs.select(F.col(key)).schema.add("_item", IntegerType()).add("edits", IntegerType())
@@ -112,11 +120,11 @@ def find_items(
     for number in range(passes):
         part = wanted.filter(F.pmod(F.xxhash64(item_text), F.lit(passes)) == number).select(item, item_text)
         rows = [(row[0], plain(row[1])) for row in part.collect()]
-        rows = [row for row in rows if len(row[1]) >= least]
+        rows = [row for row in rows if row[1]]
         texts = tuple(t for _, t in rows)
 
         def search(batches: Iterator[pa.RecordBatch], texts: tuple[str, ...] = texts) -> Iterator[pa.RecordBatch]:
-            search_in = finder(texts, edit_rate).find if texts else lambda _: {}
+            search_in = finder(texts, edit_rate, least).find if texts else lambda _: {}
             for batch in batches:
                 hits = [(row, i, edits) for row, t in enumerate(batch.column(1))
                         for i, edits in search_in(plain(t.as_py())).items()]

@@ -11,7 +11,9 @@ Lines that share a prefix shingle are first compared with their neighbour and
 with the earliest of them. In a group of near copies that settles almost every
 line, and only those left are compared with all earlier lines.
 
-Lines of one to four words match when their words are equal, in the same order.
+Lines with a single shingle, such as all of five words, match when their words
+are equal, and so do shorter lines. White space around and between words does
+not count.
 Lines without a word separate paragraphs and always stay, and so do null and
 empty texts. Rows that repeat both key and text count as one document and
 keep the same lines. An empty table gives an empty result.
@@ -31,11 +33,13 @@ WORDS = 5
 #: Shingles are counted in so many hash classes to tell common ones from rare ones.
 RARITY_CLASSES = 1 << 15
 _HASH = (1 << 32) - 1
+#: What ``\s`` matches.
+_SPACE = " \t\n\x0b\f\r"
 
 
 def _comparable(line: Column) -> Column:
-    """Whether a line has five words."""
-    return line.rlike(r"\S\s+\S+\s+\S+\s+\S+\s+\S")
+    """Whether a line has more than five words."""
+    return line.rlike(r"\S\s+\S+\s+\S+\s+\S+\s+\S+\s+\S")
 
 
 def _blank(line: Column) -> Column:
@@ -44,13 +48,18 @@ def _blank(line: Column) -> Column:
 
 
 def _same_words(line: Column) -> Column:
-    """A short line with single spaces; longer ones as they are, for their shingles to compare."""
-    return F.when(_comparable(line), line).otherwise(F.trim(F.regexp_replace(line, r"\s+", " ")))
+    """The line as far as it must equal another one.
+
+    Short lines have single spaces. A longer line with one shingle repeats one word, and
+    five of it stand for all. Other lines stay, for their shingles to compare.
+    """
+    words = lambda line: F.split(F.btrim(line, F.lit(_SPACE)), r"\s+")
+    return F.when(F.size("shingles") > 1, line).otherwise(F.array_join(F.slice(words(line), 1, WORDS), " "))
 
 
 def _shingles(line: Column) -> Column:
     """Distinct hashes of the line's five-word shingles."""
-    return let(F.split(F.trim(line), r"\s+"), lambda words: F.array_distinct(F.transform(
+    return let(F.split(F.btrim(line, F.lit(_SPACE)), r"\s+"), lambda words: F.array_distinct(F.transform(
         F.sequence(F.lit(0), F.size(words) - WORDS), lambda i: F.hash(*(F.get(words, i + n) for n in range(WORDS))))))
 
 
@@ -129,9 +138,9 @@ def drop_repeated_lines(
     line = F.col("line")
     firsts = stored(
         docs.select(F.col(key).alias("key"), copy.alias("copy"), F.posexplode(F.split(text, "\n", -1)).alias("place", "line"))
-        .filter(~_blank(line))
+        .filter(~_blank(line)).withColumn("shingles", F.when(_comparable(line), _shingles(line)))
         .select(F.xxhash64(_same_words(line)).alias("_a"), F.xxhash64(_same_words(line), F.lit(1)).alias("_b"),
-                F.struct("key", "place", "copy").alias("id"), F.when(_comparable(line), _shingles(line)).alias("shingles"))
+                F.struct("key", "place", "copy").alias("id"), F.when(F.size("shingles") > 1, F.col("shingles")).alias("shingles"))
         .groupBy("_a", "_b").agg(F.min("id").alias("id"), F.first("shingles").alias("shingles"))
         .select("id", "shingles"),
         "distinct-lines")

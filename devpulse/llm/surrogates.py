@@ -23,9 +23,10 @@ from devpulse.runs import stored
 
 _MALE = "Mr\\.|Herr|Monsieur|Señor|господин"
 _FEMALE = "Mrs\\.|Ms\\.|Frau|Madame|Señora|госпожа"
-#: kind: pattern. The order settles which kind a text that fits several has.
+#: kind: pattern. The order settles which kind a text that fits several has. Groups that repeat
+#: without a limit are possessive: others take a place on the stack for every repetition.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
     "card": r"(?<![0-9])(?=[0-9])(?:(?:[0-9]{4}[ -]?){3}[0-9]{4}(?:[ -]?[0-9]{1,3})?|[1-9][0-9]{12,18}"
             r"|[1-9][0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}|[1-9][0-9]{3}(?:[ -][0-9]{4}){2}[ -][0-9]{1,3}"
             r"|[1-9][0-9]{3}(?:[ -][0-9]{3}){3}|[1-9][0-9]{5}[ -][0-9]{13})(?![0-9])",
@@ -41,6 +42,12 @@ PATTERNS = {
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
+#: Kinds whose surrogates keep every character's class, so that a form can run out of free values. After so
+#: many attempts the values of such a form are dealt out anew.
+BY_FORM, ATTEMPTS = ("email", "phone", "ssn"), 8
+#: Shorter numbers are no phone numbers.
+LEAST_PHONE_DIGITS = 7
+
 #: Given names by script and gender, and syllables that surnames are made of.
 GIVEN = {
     ("latin", "male"): ["Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Hugo", "Ivan", "Leo", "Marco", "Oscar", "Paul"],
@@ -71,6 +78,16 @@ def _same_format(value: Column, seed: Column) -> Column:
         .when(c.rlike("[A-Z]"), F.char(65 + _pick(seed, i, 26))).otherwise(c))), "")
 
 
+def _shifted(value: Column, seed: Column, keep: Column | int) -> Column:
+    """The value with each digit and small letter after the first ``keep`` moved on by a step of its place.
+
+    Different values of one form stay different, and none stays as it is.
+    """
+    moved = lambda c, i, first, among: F.char(first + F.pmod(F.ascii(c) - first + 1 + _pick(seed, i, among - 1), F.lit(among)))
+    return F.array_join(F.transform(F.split(value, ""), lambda c, i: (
+        F.when(i < keep, c).when(c.rlike("[0-9]"), moved(c, i, 48, 10)).when(c.rlike("[a-z]"), moved(c, i, 97, 26)).otherwise(c))), "")
+
+
 def _luhn(digits: Column) -> Column:
     """The digits' Luhn sum modulo 10; 0 if the last one is a right check digit."""
     weighed = lambda d, i: F.when(i % 2 == 1, d * 2 - F.when(d > 4, 9).otherwise(0)).otherwise(d)
@@ -105,11 +122,16 @@ def _given(name: Column, gender: str, seed: Column, attempt: Column) -> Column:
     return F.when(_cyrillic(name), of("cyrillic")).otherwise(of("latin"))
 
 
+def _dealt_anew() -> Column:
+    return F.col("kind").isin(*BY_FORM) & (F.col("attempt") == ATTEMPTS)
+
+
 def surrogate(secret: str) -> Column:
     """The surrogate of the row's ``entity`` under a secret key, another one for each ``attempt``.
 
     Surnames come without their ending, which depends on the gender. Later
-    attempts make longer names.
+    attempts make longer names. The last attempt of a kind in ``BY_FORM`` moves all
+    values of a form on by the same steps.
     """
     kind, entity, attempt = F.col("kind"), F.col("entity"), F.col("attempt")
     seed = F.sha2(F.concat_ws("\n", F.lit(secret), attempt, kind, "scope", entity), 256)
@@ -118,8 +140,12 @@ def surrogate(secret: str) -> Column:
     top = F.regexp_extract(entity, r"\.[a-z0-9-]+$", 0)
     email = F.concat(_same_format(F.substr(entity, F.lit(1), F.length(entity) - F.length(top)), seed), top)
     surname = F.when(_cyrillic(entity), _made_up(seed, "cyrillic", attempt + 3)).otherwise(_made_up(seed, "latin", attempt + 3))
+    steps = F.sha2(F.concat_ws("\n", F.lit(secret), kind), 256)
+    # Phone numbers keep three digits, which hold any country code; emails their last label.
+    again = F.when(kind == "email", F.concat(_shifted(F.substr(entity, F.lit(1), F.length(entity) - F.length(top)), steps, 0), top)).otherwise(
+        _shifted(entity, steps, F.when(kind == "phone", 3).otherwise(0)))
     return (
-        F.when(kind == "email", email).when(kind == "card", _card(entity, seed)).when(kind == "ip", octets)
+        F.when(_dealt_anew(), again).when(kind == "email", email).when(kind == "card", _card(entity, seed)).when(kind == "ip", octets)
         .when(kind == "phone", phone).when(kind == "surname", surname)
         .when(kind == "male", _given(entity, "male", seed, attempt))
         .when(kind == "female", _given(entity, "female", seed, attempt))
@@ -168,8 +194,8 @@ def written_like(kind: Column, value: Column, new: Column) -> Column:
     place = lambda i: F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), "[^0-9]", ""))
     number = F.array_join(F.transform(characters, lambda c, i: F.when(
         c.rlike("[0-9]") & (place(i) <= F.length(first)), F.substr(first, place(i), F.lit(1))).otherwise(c)), "")
-    cased = F.array_join(F.transform(characters, lambda c, i: F.when(
-        c.rlike("[A-Z]"), F.upper(F.substr(first, i + 1, F.lit(1)))).otherwise(F.substr(first, i + 1, F.lit(1)))), "")
+    cased = let(F.split(first, ""), lambda new: F.array_join(F.transform(
+        characters, lambda c, i: F.when(c.rlike("[A-Z]"), F.upper(F.get(new, i))).otherwise(F.get(new, i))), ""))
     return (
         F.when(kind == "person", person).when(kind.isin("card", "phone"), number)
         .when((kind == "email") & value.rlike("[A-Z]"), cased).otherwise(first)
@@ -188,11 +214,12 @@ def card_number(value: Column) -> Column:
 
 
 def kind_of(value: Column) -> Column:
-    """Which pattern a found value fits; null for long numbers that are no payment card."""
+    """Which pattern a found value fits; null for long numbers that are no payment card, and for short ones."""
     out = F.lit(None).cast("string")
+    also = {"card": card_number(value).isNotNull(),
+            "phone": F.length(F.regexp_replace(value, "[^0-9]", "")) >= LEAST_PHONE_DIGITS}
     for kind, pattern in reversed(PATTERNS.items()):
-        fits = value.rlike(rf"^(?:{pattern})$")
-        out = F.when(fits & card_number(value).isNotNull() if kind == "card" else fits, kind).otherwise(out)
+        out = F.when(value.rlike(rf"^(?:{pattern})$") & also.get(kind, F.lit(True)), kind).otherwise(out)
     return out
 
 
@@ -201,6 +228,8 @@ def assign_surrogates(values: DataFrame, secret: str) -> DataFrame:
 
     Entities whose surrogate is taken, or is itself an entity, try again until
     no two share one. The least entity among those that share one keeps it.
+    Where a form has too few values left, all its entities get each other's
+    values or free ones, by steps that keep them apart.
     """
     mentions = stored(
         values.select("value").distinct().withColumn("kind", kind_of(F.col("value"))).filter("kind is not null")
@@ -210,16 +239,19 @@ def assign_surrogates(values: DataFrame, secret: str) -> DataFrame:
     drawn = lambda df: stored(df.withColumn("surrogate", surrogate(secret)), "surrogates")
     table = drawn(mentions.groupBy("kind", "scope", "entity").agg(F.max("lead").alias("lead")).withColumn("attempt", F.lit(0)))
     taken = ["kind", "scope", "surrogate"]
+    form = F.when(F.col("kind") == "phone", F.length("entity").cast("string")).otherwise(
+        F.regexp_replace(F.regexp_replace("entity", "[0-9]", "0"), "[a-z]", "a")).alias("form")
     while True:
         owners = table.groupBy(taken).agg(F.min("entity").alias("_owner"))
         real = table.select("kind", "scope", F.when(F.col("kind") == "surname", F.regexp_replace("entity", "(?:r|ва?)$", ""))
                             .otherwise(F.col("entity")).alias("surrogate"), F.lit(True).alias("_real")).distinct()
         checked = table.join(owners, taken).join(real, taken, "left").withColumn(
-            "_again", (F.col("entity") != F.col("_owner")) | F.coalesce("_real", F.lit(False)))
+            "_again", ~_dealt_anew() & ((F.col("entity") != F.col("_owner")) | F.coalesce("_real", F.lit(False))))
         if checked.filter("_again").isEmpty():
             break
-        table = drawn(checked.select(
-            "kind", "scope", "entity", "lead", (F.col("attempt") + F.col("_again").cast("int")).alias("attempt")))
+        tried = checked.select("kind", "entity", "scope", "lead", (F.col("attempt") + F.col("_again").cast("int")).alias("attempt"), form)
+        full = tried.filter(_dealt_anew()).select("kind", "form", F.lit(ATTEMPTS).alias("_full")).distinct()
+        table = drawn(tried.join(full, ["kind", "form"], "left").withColumn("attempt", F.coalesce("_full", "attempt")).drop("_full", "form"))
     new = F.transform(F.sort_array(F.collect_list(F.struct("_place", "surrogate"))), lambda s: s["surrogate"])
     return (
         mentions.drop("lead").join(table, ["kind", "scope", "entity"]).groupBy("value", "_kind").agg(new.alias("_new"))

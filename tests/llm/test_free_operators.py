@@ -208,3 +208,11 @@ def test_top_k_matches_all_pairs(spark, size):
         scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
         expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:20], 1)]
     assert sorted(map(tuple, out.collect())) == sorted(expected)
+
+
+def test_short_benchmark_items_are_found_between_words(spark):
+    items = spark.createDataFrame([(1, "Name the 7th planet."), (2, "ox"), (3, " "), (4, None)], "item_id long, text string")
+    texts = ["Q: name  the 7TH planet. A: Uranus", "rename the 7th planet.", "an ox, a fox", "a fox", None]
+    docs = spark.createDataFrame([*enumerate(texts)], DOCS)
+    assert sorted(map(tuple, decontamination.find_items(docs, items).collect())) == [(0, 1, 0), (2, 2, 0)]
+    assert decontamination.find_items(docs.limit(0), items).count() == 0 and decontamination.find_items(docs, items.limit(0)).count() == 0

@@ -251,3 +251,45 @@ def test_surrogates_of_an_empty_table(spark):
 @pytest.mark.parametrize("kind, value", [("email", "a@b.co"), ("ip", "1.2.3.4"), ("ssn", "123-45-6789")])
 def test_kinds(spark, kind, value):
     assert spark.range(1).select(surrogates.kind_of(F.lit(value))).first()[0] == kind
+
+
+def test_an_address_with_very_many_dots(spark):
+    long = "x@a" + ".b" * 100_000
+    got = surrogates.replace_personal_data(spark.createDataFrame([(1, f"mail {long} now"), (2, f"mail {long.upper()} now")], DOCS), "key").collect()
+    for r in got:
+        assert r.n_replaced == 1 and r.text.endswith(".b now" if r.doc_id == 1 else ".B now") and long not in r.text and len(r.text) == len(long) + 9
+
+
+def test_a_form_without_free_values_is_dealt_out_anew(spark):
+    every = spark.range(26 * 26).select(F.concat(F.char(97 + F.col("id") % 26), F.lit("@"), F.char(97 + F.floor(F.col("id") / 26)), F.lit(".co")).alias("value"))
+    numbers = spark.range(10_000).select(F.concat(F.lit("+1 555 "), F.lpad(F.col("id").cast("string"), 4, "0")).alias("value"))
+    found = surrogates.assign_surrogates(every.union(numbers), "key").collect()
+    assert len(found) == len({r.surrogate for r in found}) == 10_676
+    assert all(r.value != r.surrogate and re.sub(r"\d", "0", r.value[3:]) == re.sub(r"\d", "0", r.surrogate[3:])
+               for r in found if r.value.startswith("+"))
+    assert all(re.fullmatch(r"[a-z]@[a-z]\.co", r.surrogate) for r in found if "@" in r.value)
+
+
+def test_short_numbers_in_prose_stay(spark):
+    text = "score +12345 points"
+    assert surrogates.replace_personal_data(spark.createDataFrame([(1, text)], DOCS), "key").first().text == text
+
+
+def test_unlike_lines_of_five_words_stay(spark):
+    by_hash, pairs = {}, []
+    words = spark.range(200_000).select("id", F.hash(F.lit("a"), F.lit("b"), F.lit("c"), F.lit("d"), F.col("id").cast("string")).alias("h"))
+    for r in words.collect():
+        if r.h in by_hash:
+            pairs.append((by_hash[r.h], r.id))
+        by_hash[r.h] = r.id
+    assert pairs
+    texts = [f"a b c d {a}\na b c d {b}" for a, b in pairs]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame([*enumerate(texts)], DOCS))
+    assert rows(got, "doc_id", "text") == sorted(enumerate(texts), key=repr)
+
+
+def test_white_space_around_words_does_not_count(spark):
+    lines = ["alpha beta gamma delta epsilon zeta", "\talpha beta  gamma delta epsilon zeta\r", "one two three four five", " one\ttwo three four five\r",
+             "la la la la la la", "la la la la la la la la", "la la la la la", "ha ha ha ha"]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame([(1, "\n".join(lines))], DOCS)).first().text
+    assert got.split("\n") == [lines[0], lines[2], lines[4], lines[7]]
