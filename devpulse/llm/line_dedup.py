@@ -113,6 +113,8 @@ def lines_with_earlier_match(lines: DataFrame, *, similarity: float = 0.8) -> Da
         .withColumn("more", F.lead(F.lit(True)).over(in_order)).withColumn("first", F.first("me").over(in_order))
         .filter(F.col("last").isNotNull() | F.col("more")).drop("more"),
         "shared-shingles")
+    # Only lines that share a shingle can match: their sets are looked up once for all comparisons.
+    lines = stored(lines.join(shared.select("me.id").distinct(), "id", "left_semi"), "shared-lines")
     near = shared.filter("last is not null")
     near = near.filter(possible("last", "me")).select(F.col("last.id").alias("early"), F.col("me.id").alias("late")).union(
         near.filter(possible("first", "me")).select("first.id", "me.id")).distinct()
