@@ -503,11 +503,9 @@ def stream_repo_commit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.streaming import file_stream, repo_commit_counts
 
     run = runs.new_run_dir(spark, "stream-counts")
-    table = repo_commit_counts.state_table(spark, f"{run}/table")
-    repo_commit_counts.start(
-        file_stream(spark, data_dir, "commits"), table, f"{run}/checkpoint"
-    ).awaitTermination()
-    return repo_commit_counts.totals(table)
+    counts = f"{run}/counts"
+    repo_commit_counts.start(file_stream(spark, data_dir, "commits"), counts, f"{run}/checkpoint").awaitTermination()
+    return repo_commit_counts.totals(spark, counts)
 
 
 # ---------------------------------------------------------------- project health

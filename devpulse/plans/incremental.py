@@ -1,45 +1,73 @@
-"""Incremental maintenance: keyed upserts and a high-water-mark fact.
+"""Incremental maintenance: newest rows per key, and a commit fact that only grows.
 
-Upserts merge each ingest run's rows into a table keyed by record id that
-keeps the newest row per id (see ``devpulse.sources.keyed``). The commit
-fact grows by appending only the rows ingested after the newest
-``ingested_at`` already processed; the mark is logged with each run, so a
-run that stopped before logging is redone without adding rows twice.
+Each ingest run's rows are merged with the stored snapshot of a table into a new
+snapshot that keeps the newest row per key. The commit fact grows by appending
+only the rows ingested after the newest ``ingested_at`` already processed; that
+mark is stored with each run, so a run that stopped before is redone without
+adding rows twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from devpulse.functions import ntz_literal
-from devpulse.operators.latest import ISSUE_TIES, PULL_REQUEST_TIES
+from devpulse.operators.latest import ISSUE_TIES, PULL_REQUEST_TIES, latest_by_key
 from devpulse.plans import marts, staging
-from devpulse.sources.keyed import CommitLog, KeyedTable
 
-__all__ = [
-    "PULL_REQUEST_TIES", "CommitLog", "IncrementalCommitFact", "KeyedTable", "issue_table",
-    "pull_request_table",
-]
 
+class Snapshots:
+    """The newest row per key, as a snapshot for each batch below ``path``.
+
+    Batches are numbered from 0. A batch reads the snapshot before it and
+    writes its own, so one that stopped midway, or comes again, is simply
+    repeated. How long to keep old snapshots is up to whoever runs the job.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], newest_first: Sequence[str],
+                 tie_break: Sequence[str] = ()):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._latest = lambda rows: latest_by_key(rows, keys, newest_first, [c for c in tie_break if c in rows.columns])
 
+    def merge(self, rows: DataFrame, batch: int) -> None:
+        """Write the snapshot after ``batch``; a row replaces a stored one only if it is newer."""
+        stored = self.read(before=batch)
+        self._latest(rows.select(stored.columns).union(stored)).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
-def pull_request_table(spark: SparkSession, path: str, schema=None) -> KeyedTable:
-    """Keyed table of the newest pull-request snapshot per ``pr_id``."""
-    return KeyedTable(spark, path, ["pr_id"], ["ingested_at", "updated_at"], PULL_REQUEST_TIES, schema)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest snapshot, or the newest before a batch; no rows if there is none."""
+        try:
+            every = self.spark.read.schema(StructType([*self.schema]).add("batch", "integer")).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.schema)
+        every = every if before is None else every.filter(F.col("batch") < before)
+        newest = every.agg(F.max("batch")).first()[0]
+        return every.filter(F.col("batch") == newest).drop("batch")
 
 
-def issue_table(spark: SparkSession, path: str, schema=None) -> KeyedTable:
-    """Keyed table of the newest row per ``issue_id``."""
-    return KeyedTable(spark, path, ["issue_id"], ["ingested_at", "updated_at"], ISSUE_TIES, schema)
+def pull_request_table(spark: SparkSession, path: str, schema: StructType) -> Snapshots:
+    """The newest pull-request snapshot per ``pr_id``."""
+    return Snapshots(spark, path, schema, ["pr_id"], ["ingested_at", "updated_at"], PULL_REQUEST_TIES)
 
 
-def pull_request_versions(spark: SparkSession, path: str) -> KeyedTable:
-    """Keyed table of every version of a pull request, told apart by ``updated_at``."""
-    return KeyedTable(
-        spark, path, ["pr_id", "updated_at"], ["ingested_at", "closed_at", "merged_at", "state", "repo_id"],
-        schema="pr_id bigint, updated_at timestamp_ntz, ingested_at timestamp_ntz, repo_id bigint, state string, "
-               "closed_at timestamp_ntz, merged_at timestamp_ntz")
+def issue_table(spark: SparkSession, path: str, schema: StructType) -> Snapshots:
+    """The newest row per ``issue_id``."""
+    return Snapshots(spark, path, schema, ["issue_id"], ["ingested_at", "updated_at"], ISSUE_TIES)
+
+
+def pull_request_versions(spark: SparkSession, path: str) -> Snapshots:
+    """Every version of a pull request, told apart by ``updated_at``."""
+    schema = StructType.fromDDL(
+        "pr_id bigint, updated_at timestamp_ntz, ingested_at timestamp_ntz, repo_id bigint, state string, "
+        "closed_at timestamp_ntz, merged_at timestamp_ntz")
+    return Snapshots(spark, path, schema, ["pr_id", "updated_at"], ["ingested_at", "closed_at", "merged_at", "state", "repo_id"])
 
 
 def pull_request_history(versions: DataFrame) -> DataFrame:
@@ -65,10 +93,10 @@ def rows_of_run(rows: DataFrame, run_date) -> DataFrame:
     return rows.filter(d.isNull() if run_date is None else d == F.lit(run_date))
 
 
-def upsert_by_run(table: KeyedTable, rows: DataFrame) -> DataFrame:
+def upsert_by_run(table: Snapshots, rows: DataFrame) -> DataFrame:
     """Merge ``rows`` into ``table`` one ingest run at a time, oldest first."""
-    for version, run_date in enumerate(ingest_run_dates(rows)):
-        table.merge(rows_of_run(rows, run_date), version)
+    for batch, run_date in enumerate(ingest_run_dates(rows)):
+        table.merge(rows_of_run(rows, run_date), batch)
     return table.read()
 
 
@@ -78,30 +106,33 @@ class IncrementalCommitFact:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.log = CommitLog(spark, f"{self.path}/_runs")
+
+    def marks(self) -> dict[int, object]:
+        """The newest ``ingested_at`` after each finished run; one small row per run."""
+        try:
+            stored = self.spark.read.schema("run int, mark timestamp_ntz").parquet(f"{self.path}/marks")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        return dict(stored.collect())
 
     def read(self) -> DataFrame:
-        """All rows added by committed runs."""
-        runs = self.log.versions()
-        if not runs:
-            raise ValueError("no run has been committed yet")
-        return self.spark.read.parquet(*[f"{self.path}/run={r}" for r in runs])
+        """All rows added by finished runs."""
+        return self.spark.read.parquet(*[f"{self.path}/rows/run={run}" for run in self.marks()])
 
     def run(self, commits: DataFrame, repos: DataFrame) -> int:
         """Add the fact rows of commits ingested after the stored mark."""
-        latest = self.log.latest()
-        number = 0 if latest is None else latest[0] + 1
-        mark = None if latest is None else latest[1]
-        if latest is None:
-            new = commits
-        elif mark is None:
-            new = commits.filter(F.col("ingested_at").isNotNull())
-        else:
-            new = commits.filter(F.col("ingested_at") > ntz_literal(mark))
-        fact = marts.fct_commits(staging.stg_commits(new), staging.stg_repos(repos))
-        out = f"{self.path}/run={number}"
-        fact.write.mode("overwrite").parquet(out)
+        marks = self.marks()
+        number = max(marks, default=-1) + 1
+        mark = marks.get(number - 1)
+        new = commits
+        if marks:
+            new = commits.filter(F.col("ingested_at").isNotNull() if mark is None else F.col("ingested_at") > ntz_literal(mark))
+        out = f"{self.path}/rows/run={number}"
+        marts.fct_commits(staging.stg_commits(new), staging.stg_repos(repos)).write.mode("overwrite").parquet(out)
         # The mark is read back from what was written: one column, no rescan of the input.
-        newest = self.spark.read.parquet(out).agg(F.max("ingested_at")).first()[0]
-        self.log.append(number, newest if newest is not None else mark)
+        newest = self.spark.read.parquet(out).agg(F.max("ingested_at")).first()[0] or mark
+        self.spark.createDataFrame([(number, newest)], "run int, mark timestamp_ntz").coalesce(1).write.mode("append").parquet(
+            f"{self.path}/marks")
         return number

@@ -1,9 +1,9 @@
 """A table of the latest snapshot of every pull request, kept current by a stream.
 
-Each micro-batch is merged into a keyed table by ``pr_id``; a snapshot only
-replaces the stored one when it is newer, so snapshots arriving late or out
-of order never overwrite newer ones. The batch id is the merge's version,
-so a batch replayed after a restart is skipped.
+Each micro-batch is merged into the stored table by ``pr_id``; a row only replaces
+the stored one when it is newer, so rows arriving late or out of order never
+overwrite newer ones. A batch replayed after a restart writes the same snapshot
+again.
 """
 
 from __future__ import annotations
@@ -11,22 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from devpulse.sources.keyed import KeyedTable
+from devpulse.plans.incremental import Snapshots
 
 
 def start(
-    pull_requests_stream: DataFrame,
-    table: KeyedTable,
-    checkpoint_dir: str,
-    available_now: bool = True,
+    pull_requests_stream: DataFrame, table: Snapshots, checkpoint_dir: str, available_now: bool = True,
 ) -> StreamingQuery:
     """Start merging streamed snapshots into ``table``."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
-
-    writer = pull_requests_stream.writeStream.foreachBatch(merge).option(
-        "checkpointLocation", checkpoint_dir
-    )
+    writer = pull_requests_stream.writeStream.foreachBatch(table.merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -1,11 +1,8 @@
 """Running commit totals per repository over the commit stream.
 
-The streaming aggregation keeps one state row per (repo_id, sha) in the
-checkpointed state store: its row count and newest timestamps. Distinct
-commits per repository then are simply the number of such rows, which
-Structured Streaming cannot count directly. Updated state rows are merged
-into a keyed table per micro-batch (batch id as version, so replays are
-skipped); late rows update their key like any other.
+Each micro-batch is counted per repository and commit and written as a partition of
+its own, which a replay after a restart writes again. Reading adds the batches
+up, so late and repeated rows count like any other and the stream keeps no state.
 """
 
 from __future__ import annotations
@@ -14,49 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from devpulse.sources.keyed import KeyedTable
+COUNTS = "repo_id bigint, sha string, n bigint, last_commit_at timestamp_ntz, last_ingested_at timestamp_ntz"
 
-STATE_SCHEMA = (
-    "repo_id bigint, sha string, n bigint, last_commit_at timestamp_ntz, "
-    "last_ingested_at timestamp_ntz"
-)
 
+def start(commits_stream: DataFrame, path: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start counting streamed commits below ``path``."""
 
-def state_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Keyed table of the running (repo_id, sha) counts; counts only grow."""
-    return KeyedTable(
-        spark, path, ["repo_id", "sha"], ["n", "last_commit_at", "last_ingested_at"],
-        schema=STATE_SCHEMA,
-    )
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("repo_id", "sha").agg(
+            F.count("*").alias("n"), F.max("committed_at").alias("last_commit_at"), F.max("ingested_at").alias("last_ingested_at"),
+        ).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-
-def start(
-    commits_stream: DataFrame, table: KeyedTable, checkpoint_dir: str, available_now: bool = True
-) -> StreamingQuery:
-    """Start counting streamed commits per (repo_id, sha)."""
-    running = commits_stream.groupBy("repo_id", "sha").agg(
-        F.count("*").alias("n"),
-        F.max("committed_at").alias("last_commit_at"),
-        F.max("ingested_at").alias("last_ingested_at"),
-    )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
-
-    writer = (
-        running.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = commits_stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def totals(table: KeyedTable) -> DataFrame:
+def totals(spark: SparkSession, path: str) -> DataFrame:
     """Commit rows, distinct commits and newest times per repository."""
-    return table.read().groupBy("repo_id").agg(
-        F.sum("n").alias("commits"),
-        F.count("*").alias("distinct_commits"),
-        F.max("last_commit_at").alias("last_commit_at"),
-        F.max("last_ingested_at").alias("last_ingested_at"),
-    )
+    newest = [F.max(c).alias(c) for c in ("last_commit_at", "last_ingested_at")]
+    commits = spark.read.schema(COUNTS).parquet(path).groupBy("repo_id", "sha").agg(F.sum("n").alias("n"), *newest)
+    return commits.groupBy("repo_id").agg(F.sum("n").alias("commits"), F.count("*").alias("distinct_commits"), *newest)

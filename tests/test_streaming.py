@@ -74,14 +74,13 @@ def test_stream_latest_pull_requests_equals_latest_snapshots(spark, data_dir):
 def test_stream_repo_commit_counts_equal_batch_counts(spark, data_dir):
     commits = read_table(spark, data_dir, "commits")
     work = tempfile.mkdtemp(prefix="stream-counts-")
-    table = repo_commit_counts.state_table(spark, f"{work}/table")
 
     def run(_):
         stream = file_stream(spark, f"{work}/in", "commits", max_files_per_trigger=2)
-        repo_commit_counts.start(stream, table, f"{work}/checkpoint").awaitTermination()
+        repo_commit_counts.start(stream, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
 
     _arrive_in_two_waves(commits, f"{work}/in/commits.parquet", "committed_at", run)
-    got = normalised_rows(repo_commit_counts.totals(table).collect())
+    got = normalised_rows(repo_commit_counts.totals(spark, f"{work}/counts").collect())
     con = duckdb_with_tables(data_dir)
     want = normalised_rows(con.execute(
         "SELECT repo_id, count(*), count(DISTINCT sha), max(committed_at), max(ingested_at) "
