@@ -35,7 +35,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.sources.pages import PAGE_CAPS, PAGE_SIZE
@@ -188,62 +188,57 @@ def fetch_pages(
     return requests.mapInPandas(run, API_PAGES_SCHEMA)
 
 
-def _is_whole(entity: str, status: int, body: str) -> bool:
-    """Whether a response holds all that was asked for: a repository, or a list of records."""
-    try:
-        return status == 200 and isinstance(json.loads(body), dict if entity == "repos" else list)
-    except ValueError:
-        return False
-
+def _whole(body: str = "body") -> Column:
+    """Whether a body is whole JSON of the kind asked for: a repository, or a list of records."""
+    return F.when(F.col("entity") == "repos", F.json_object_keys(body).isNotNull()).otherwise(
+        F.json_array_length(body).isNotNull())
 
-def replay_target(log: pd.DataFrame, policy: FetchPolicy) -> pd.DataFrame:
-    """What fetching one repository's entity gives when the service answers as recorded.
 
-    Each page's answers come in the order of ``responded_at``. The fetch fails
-    when it asks for an answer that was never recorded.
-    """
-    log = log.sort_values(["responded_at", "request_id"])
-    fetch_id, entity, repo = log[["fetch_id", "entity", "repo_full_name"]].iloc[0]
-    answers = {page: iter(rows.itertuples()) for page, rows in log.groupby("page")}
-    rows: list[list] = []
-    clock = [0.0]
-
-    def answer(url: str, params: dict) -> Response:
-        row = next(answers.get(params.get("page", 1), iter(())), None)
-        if row is None:
-            raise EOFError
-        clock[0] = row.responded_at.tz_localize("UTC").timestamp()
-        headers = {"x-ratelimit-remaining": row.ratelimit_remaining, "x-ratelimit-reset": row.ratelimit_reset}
-        return row.status, {k: str(int(v)) for k, v in headers.items() if pd.notna(v)}, row.body
-
-    def wait(seconds: float) -> None:
-        rows[-1][-1] = seconds
-
-    try:
-        for _, page, status, fetched, body in fetch_repo_entity(
-                repo, entity, answer, policy, sleep=wait, now=lambda: clock[0]):
-            rows.append([fetch_id, entity, repo, page, status, fetched, body, 0.0])
-        complete = _is_whole(entity, *rows[-1][4:7:2])
-    except EOFError:
-        complete = False
-    out = pd.DataFrame(rows, columns=[
-        "fetch_id", "entity", "repo_full_name", "page", "status", "fetched_at", "body", "wait_seconds"])
-    return out.assign(complete=complete)
+def _seconds(time: str) -> Column:
+    """Seconds since 1970 of a zone-less UTC time, whatever the session's time zone."""
+    days = F.datediff(F.col(time).cast("date"), F.lit("1970-01-01").cast("date"))
+    return days * 86400.0 + F.hour(time) * 3600 + F.minute(time) * 60 + F.extract(F.lit("SECOND"), F.col(time)).cast("double")
 
 
 def replay_pages(request_log: DataFrame, policy: FetchPolicy | None = None) -> DataFrame:
-    """Replay recorded fetches: one row per response that the fetcher takes, as ``fetch_pages`` gives.
+    """The recorded responses that a fetch takes, as ``fetch_pages`` gives them.
+
+    A page's answers come in the order of ``responded_at``, then ``request_id``. Each
+    403, and each 202 for contributors, is waited out; the answer after them
+    settles the page. The next page is asked for while pages come whole and full, up
+    to the cap. ``wait_seconds`` is the wait after an answer, and ``complete`` tells
+    whether the whole list of that repository and entity came.
 
-    ``wait_seconds`` is how long the fetcher waits before it asks again, and
-    ``complete`` whether the whole list of that repository and entity came.
-    A group is one list of a few capped pages with their retries.
+    All this is decided without the bodies, which join the chosen answers in the end.
+    A window holds one list: a few pages with their retries.
     """
-    policy = policy or FetchPolicy(page_pause=0.0)
-    return request_log.select(
-        "request_id", "fetch_id", "entity", "repo_full_name", "page", "status", "ratelimit_remaining",
-        "ratelimit_reset", "responded_at", "body",
-    ).groupBy("fetch_id", "entity", "repo_full_name").applyInPandas(
-        lambda log: replay_target(log, policy), f"{API_PAGES_SCHEMA}, wait_seconds double, complete boolean")
+    policy = policy or FetchPolicy()
+    target = ["fetch_id", "entity", "repo_full_name"]
+    cap = F.lit(1)
+    for entity, pages in policy.caps.items():
+        cap = F.when(F.col("entity") == entity, pages).otherwise(cap)
+    limited, accepted = F.col("status") == 403, (F.col("status") == 202) & (F.col("entity") == "contributors")
+    until_reset = F.when(F.col("ratelimit_reset").isNotNull(), F.greatest(F.col("ratelimit_reset") - _seconds("responded_at"), F.lit(0.0)))
+    received = (F.col("status") == 200) & F.coalesce(_whole(), F.lit(False))
+    answers = request_log.select(
+        *target, "page", "responded_at", "request_id", cap.alias("cap"), (~(limited | accepted)).alias("settles"), received.alias("received"),
+        (received & (F.coalesce(F.json_array_length("body"), F.lit(0)) >= policy.page_size)).alias("full"),
+        F.when(accepted, policy.accepted_wait).when(
+            limited, F.coalesce(until_reset, F.lit(policy.default_wait)) + policy.reset_margin).otherwise(0.0).alias("wait_seconds"),
+    ).filter(F.col("page").between(1, F.col("cap")))
+
+    order = ["responded_at", "request_id"]
+    of_page, of_target = Window.partitionBy(*target, "page"), Window.partitionBy(*target)
+    settled = F.max("settles").over(of_page.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    taken = answers.withColumn("settled", settled).filter(~F.coalesce("settled", F.lit(False))).withColumn("more", F.max("full").over(of_page))
+    by_page = of_target.orderBy("page")
+    reached = (F.dense_rank().over(by_page) == F.col("page")) & F.coalesce(
+        F.min("more").over(by_page.rangeBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    whole_list = F.col("received") & (~F.col("full") | (F.col("page") == F.col("cap")))
+    asked = taken.withColumn("reached", reached).filter("reached").withColumn("complete", F.last(whole_list).over(
+        of_target.orderBy("page", *order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    return request_log.join(asked.select("request_id", "wait_seconds", "complete"), "request_id").select(
+        *target, "page", "status", F.col("responded_at").alias("fetched_at"), "body", "wait_seconds", "complete")
 
 
 def failed_fetches(pages: DataFrame) -> DataFrame:
@@ -253,9 +248,7 @@ def failed_fetches(pages: DataFrame) -> DataFrame:
     and the statuses received for it. A page counts as received when a
     response with status 200 held whole JSON.
     """
-    whole = (F.col("status") == 200) & F.when(
-        F.col("entity") == "repos", F.json_object_keys("body").isNotNull()
-    ).otherwise(F.json_array_length("body").isNotNull())
+    whole = (F.col("status") == 200) & _whole()
     by_page = pages.groupBy("fetch_id", "entity", "repo_full_name", "page").agg(
         F.max(F.coalesce(whole, F.lit(False))).alias("received"),
         F.sort_array(F.collect_set("status")).alias("statuses"),

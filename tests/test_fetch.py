@@ -139,7 +139,10 @@ LIMITED = '{"message":"API rate limit exceeded"}'
     ([(1, 200, 9, FULL), (2, 200, 9, "[]")], [0, 0], True),
     ([(1, 403, 30, LIMITED), (1, 403, None, LIMITED), (1, 200, 9, "[]")], [35, 65, 0], True),
     ([(1, 403, -30, LIMITED)], [5], False),
-    ([(1, 403, None, '{"message":"Resource not accessible"}'), (1, 200, 9, "[]")], [0], False),
+    ([(1, 403, None, '{"message":"Resource not accessible"}'), (1, 200, 9, "[]")], [65, 0], True),
+    ([(1, 200, 9, FULL), (3, 200, 9, "[]")], [0], False),
+    ([(2, 200, 9, "[]"), (1, 502, 9, "")], [0], False),
+    ([(page, 200, 9, FULL) for page in range(1, 8)], [0] * 5, True),
     ([(1, 200, 9, FULL), (2, 502, 9, ""), (2, 200, 9, "[]")], [0, 0], False),
     ([(1, 200, 9, FULL)], [0], False),
     ([(1, 200, 9, '[{"sha": ')], [0], False),
