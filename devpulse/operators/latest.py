@@ -83,3 +83,13 @@ def latest_pull_requests(
 def latest_issues(issues: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Raw issue rows reduced to the latest one per ``issue_id``."""
     return _latest(issues, "issue_id", ISSUE_TIES, columns)
+
+
+def newest_repositories(repos: DataFrame, column: str) -> DataFrame:
+    """``repo_id`` and one value of ``column`` per repository, from its newest landed row.
+
+    A repository fetched by several ingest runs has a row for each; joining
+    them all would repeat its activity.
+    """
+    newest = F.max(F.struct("ingested_at", "updated_at", column))
+    return repos.groupBy("repo_id").agg(newest[column].alias(column))

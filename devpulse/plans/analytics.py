@@ -23,7 +23,7 @@ from devpulse.functions import (
     split_labels,
     week_start,
 )
-from devpulse.operators.latest import latest_issues, latest_pull_requests
+from devpulse.operators.latest import latest_issues, latest_pull_requests, newest_repositories
 from devpulse.operators.topk import top_k_per_group
 
 
@@ -412,7 +412,7 @@ def merge_time_by_size(pull_requests: DataFrame, repos: DataFrame) -> DataFrame:
         F.count(hours).alias("hours_n"),
         F.max(hours).alias("hours_max"),
     )
-    language = repos.select("repo_id", "language")
+    language = newest_repositories(repos, "language")
     return (
         per_repo.join(language, "repo_id", "left")
         .groupBy("language", "pr_size")
@@ -438,7 +438,7 @@ def stale_open_pull_requests(
         & F.col("closed_at").isNull()
         & (F.col("updated_at") <= F.timestamp_add("DAY", F.lit(-days), ref))
     )
-    names = repos.select("repo_id", "full_name")
+    names = newest_repositories(repos, "full_name")
     return stale.join(names, "repo_id", "left").select(
         "pr_id",
         "repo_id",

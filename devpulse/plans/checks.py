@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from devpulse.functions import hours_between, ntz_literal
 from devpulse.functions.buckets import DISCUSSION_LABELS, PR_SIZE_LABELS
-from devpulse.operators.latest import latest_pull_requests
+from devpulse.operators.latest import latest_pull_requests, newest_repositories
 from devpulse.plans.models import Models
 from devpulse.runs import run_concurrently
 from devpulse.sources.tables import KEY_COLUMNS, RAW_SCHEMAS, REQUIRED_FIELDS
@@ -294,7 +294,7 @@ def orphan_facts(tables) -> DataFrame:
 
 def repo_name_mismatches(tables) -> DataFrame:
     """Activity rows whose repo_full_name differs from the repos table's name."""
-    names = tables.repos.select("repo_id", F.col("full_name").alias("expected_full_name"))
+    names = newest_repositories(tables.repos, "full_name").withColumnRenamed("full_name", "expected_full_name")
     parts = [
         getattr(tables, t)
         .groupBy("repo_id", "repo_full_name")
