@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse import runs
-from devpulse.plans import analytics, checks, collaboration, estimates, identities, incremental, ingest, mart_updates, publish, refetch
+from devpulse.plans import (
+    analytics, checks, collaboration, dashboard, erasure, estimates, identities, incremental, influence, ingest, mart_updates,
+    publish, refetch, related,
+)
 from devpulse.plans.models import Models
 from devpulse.sources import fetch, pages
 from devpulse.sources.tables import ACTIVITY_TABLES, RAW_SCHEMAS, Tables
@@ -407,6 +410,13 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.refresh_all(spark, t.api_pages, t.repos, t.tracked_repos, root)
 
 
+def publish_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish activity by month, language and owner with every subtotal as one table."""
+    cube = dashboard.dashboard_cube(_models(spark, data_dir))
+    return spark.table(publish.publish_table(
+        cube, publish.ANALYTICS_LAYER, "dashboard_cube", runs.new_run_dir(spark, "dashboard")))
+
+
 # ---------------------------------------------------------------- incremental
 
 
@@ -508,6 +518,18 @@ def stream_repo_commit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return repo_commit_counts.totals(spark, counts)
 
 
+def stream_first_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours each pull request waited for its first review, from streams of both."""
+    from devpulse.streaming import file_stream, first_reviews
+
+    run = runs.new_run_dir(spark, "stream-first-reviews")
+    table = first_reviews.snapshots(spark, f"{run}/seen")
+    first_reviews.start(
+        file_stream(spark, data_dir, "pull_requests"), file_stream(spark, data_dir, "review_events"), table, f"{run}/checkpoint",
+    ).awaitTermination()
+    return first_reviews.waits(table.read())
+
+
 # ---------------------------------------------------------------- project health
 
 
@@ -593,3 +615,20 @@ def authors_shared_between_months(spark: SparkSession, data_dir: str) -> DataFra
 def commit_activity_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks in which a repository's commit activity changed to a new level."""
     return collaboration.commit_activity_shifts(Tables(spark, data_dir).commits)
+
+
+def related_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five issues of the same repository with the most similar titles, to find duplicates."""
+    return related.related_issues(Tables(spark, data_dir).issues)
+
+
+def reviewer_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers ranked by whose work they review."""
+    t = Tables(spark, data_dir)
+    return influence.reviewer_influence(t.review_events, t.pull_requests)
+
+
+def erase_person(spark: SparkSession, data_dir: str, login: str = "tamsin-orro") -> DataFrame:
+    """Write the activity tables without a person's names, logins and emails; rows erased per table."""
+    t = Tables(spark, data_dir)
+    return erasure.erase_person({name: getattr(t, name) for name in erasure.PERSONAL}, login, runs.new_run_dir(spark, "erase-person"))

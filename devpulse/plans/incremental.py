@@ -9,7 +9,7 @@ adding rows twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,22 +22,23 @@ from devpulse.plans import marts, staging
 
 
 class Snapshots:
-    """The newest row per key, as a snapshot for each batch below ``path``.
+    """A table that grows batch by batch, as a snapshot for each batch below ``path``.
+
+    ``combine`` brings the stored rows and a batch's down to what the table keeps.
 
     Batches are numbered from 0. A batch reads the snapshot before it and
     writes its own, so one that stopped midway, or comes again, is simply
     repeated. How long to keep old snapshots is up to whoever runs the job.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], newest_first: Sequence[str],
-                 tie_break: Sequence[str] = ()):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self._latest = lambda rows: latest_by_key(rows, keys, newest_first, [c for c in tie_break if c in rows.columns])
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, combine: Callable[[DataFrame], DataFrame]):
+        self.spark, self.path, self.combine = spark, path.rstrip("/"), combine
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        """Write the snapshot after ``batch``; a row replaces a stored one only if it is newer."""
+        """Write the snapshot after ``batch``."""
         stored = self.read(before=batch)
-        self._latest(rows.select(stored.columns).union(stored)).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        self.combine(rows.select(stored.columns).union(stored)).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest snapshot, or the newest before a batch; no rows if there is none."""
@@ -52,14 +53,19 @@ class Snapshots:
         return every.filter(F.col("batch") == newest).drop("batch")
 
 
+def newest_rows(keys: Sequence[str], newest_first: Sequence[str], tie_break: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
+    """Keep one row per key; a row replaces a stored one only if it is newer."""
+    return lambda rows: latest_by_key(rows, keys, newest_first, [c for c in tie_break if c in rows.columns])
+
+
 def pull_request_table(spark: SparkSession, path: str, schema: StructType) -> Snapshots:
     """The newest pull-request snapshot per ``pr_id``."""
-    return Snapshots(spark, path, schema, ["pr_id"], ["ingested_at", "updated_at"], PULL_REQUEST_TIES)
+    return Snapshots(spark, path, schema, newest_rows(["pr_id"], ["ingested_at", "updated_at"], PULL_REQUEST_TIES))
 
 
 def issue_table(spark: SparkSession, path: str, schema: StructType) -> Snapshots:
     """The newest row per ``issue_id``."""
-    return Snapshots(spark, path, schema, ["issue_id"], ["ingested_at", "updated_at"], ISSUE_TIES)
+    return Snapshots(spark, path, schema, newest_rows(["issue_id"], ["ingested_at", "updated_at"], ISSUE_TIES))
 
 
 def pull_request_versions(spark: SparkSession, path: str) -> Snapshots:
@@ -67,7 +73,7 @@ def pull_request_versions(spark: SparkSession, path: str) -> Snapshots:
     schema = StructType.fromDDL(
         "pr_id bigint, updated_at timestamp_ntz, ingested_at timestamp_ntz, repo_id bigint, state string, "
         "closed_at timestamp_ntz, merged_at timestamp_ntz")
-    return Snapshots(spark, path, schema, ["pr_id", "updated_at"], ["ingested_at", "closed_at", "merged_at", "state", "repo_id"])
+    return Snapshots(spark, path, schema, newest_rows(["pr_id", "updated_at"], ["ingested_at", "closed_at", "merged_at", "state", "repo_id"]))
 
 
 def pull_request_history(versions: DataFrame) -> DataFrame:

@@ -66,6 +66,10 @@ API_PAGES_SCHEMA = (
     "fetch_id bigint, entity string, repo_full_name string, page int, status int, "
     "fetched_at timestamp_ntz, body string"
 )
+REVIEW_EVENTS_SCHEMA = (
+    "event_id bigint, pr_id bigint, actor_login string, action string, acted_at timestamp_ntz, "
+    "ingested_at timestamp_ntz"
+)
 
 ACTIVITY_TABLES = (
     "repos",
@@ -83,6 +87,7 @@ def schema_of(table: str) -> StructType:
     ddl = RAW_SCHEMAS.get(table) or {
         "tracked_repos": TRACKED_REPOS_SCHEMA,
         "api_pages": API_PAGES_SCHEMA,
+        "review_events": REVIEW_EVENTS_SCHEMA,
     }[table]
     return StructType.fromDDL(ddl)
 

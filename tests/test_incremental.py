@@ -54,7 +54,7 @@ def test_older_snapshot_never_replaces_newer(spark):
     older = newer.select("pr_id", F.lit("open").alias("state"), "updated_at",
                          F.expr("TIMESTAMP_NTZ '2026-01-01 00:00:00'").alias("ingested_at"))
     table = incremental.Snapshots(
-        spark, tempfile.mkdtemp(prefix="snapshots-"), newer.schema, ["pr_id"], ["ingested_at", "updated_at"])
+        spark, tempfile.mkdtemp(prefix="snapshots-"), newer.schema, incremental.newest_rows(["pr_id"], ["ingested_at", "updated_at"]))
     table.merge(newer, 0)
     table.merge(older, 1)
     assert [r.state for r in table.read().collect()] == ["closed"]
