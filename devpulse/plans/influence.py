@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +11,8 @@ from devpulse.runs import stored
 
 #: Part of its influence that an author passes on to reviewers.
 PASSED_ON = 0.85
-#: Steps between two written states, which also limit what a lost executor costs.
-STEPS_AT_ONCE = 5
+#: Steps that the next starting point is mixed from.
+STEPS_MIXED = 5
 
 
 def review_links(review_events: DataFrame, pull_requests: DataFrame) -> DataFrame:
@@ -23,32 +24,53 @@ def review_links(review_events: DataFrame, pull_requests: DataFrame) -> DataFram
     return reviews.join(authors, "pr_id").filter("author != reviewer").groupBy("author", "reviewer").agg(F.count("*").alias("prs"))
 
 
+def _mixture(products: np.ndarray) -> np.ndarray:
+    """Parts, 1 in total, in which several steps' changes cancel out best, from the changes' scalar products."""
+    size = np.sqrt(np.diag(products))
+    parts = np.linalg.lstsq(products / np.outer(size, size), 1 / size, rcond=1e-12)[0] / size
+    return parts / parts.sum()
+
+
 def reviewer_influence(review_events: DataFrame, pull_requests: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Everyone who reviews or is reviewed, with the pull requests they reviewed and their influence.
 
     Authors share most of their influence among their reviewers, by the number of
     pull requests reviewed; the rest, and that of people whom nobody reviews, goes
-    to everyone alike. So all get the same amount besides what authors pass on,
-    and the shares follow from starting everyone with 1 and dividing by the total
-    at the end. Steps are repeated until what is still to come is below
-    ``tolerance`` of the total.
+    to everyone alike. Steps are repeated until the result is within ``tolerance``
+    of its final value, all people together. Small groups that only review each
+    other would take over a hundred plain steps, so each step starts from the
+    mixture of the last ones that changes least; only sums reach the driver. Each
+    step is written, so a lost executor never costs more than one.
     """
     links = stored(review_links(review_events, pull_requests), "review-links")
     given = links.groupBy("author").agg(F.sum("prs").alias("given"))
     shares = stored(links.join(given, "author").select(
         "author", "reviewer", (PASSED_ON * F.col("prs") / F.col("given")).alias("share")), "review-shares")
     done = links.groupBy(F.col("reviewer").alias("login")).agg(F.sum("prs").alias("reviewed_prs"))
-    people = links.select(F.col("author").alias("login")).union(links.select("reviewer")).distinct().join(done, "login", "left").select(
-        "login", F.coalesce("reviewed_prs", F.lit(0)).alias("reviewed_prs"), F.lit(1.0).alias("influence"), F.lit(1.0).alias("gain"))
+    people = stored(links.select(F.col("author").alias("login")).union(links.select("reviewer")).distinct().join(
+        done, "login", "left").join(given.withColumnRenamed("author", "login"), "login", "left").select(
+        "login", F.coalesce("reviewed_prs", F.lit(0)).alias("reviewed_prs"), F.col("given").isNotNull().alias("is_reviewed")), "people")
+    everyone, reviewed = people.agg(F.count("*"), F.count_if("is_reviewed")).first()
+    if not everyone:
+        return people.select("login", "reviewed_prs", F.lit(0.0).alias("influence"))
 
+    none = F.array().cast("array<double>")
+    state = people.select("*", F.lit(1.0 / everyone).alias("start"), none.alias("results"), none.alias("changes"))
+    reviewed, steps = reviewed / everyone, 0
     while True:
-        for _ in range(STEPS_AT_ONCE):
-            passed = shares.join(people.select(F.col("login").alias("author"), "gain"), "author").groupBy(
-                F.col("reviewer").alias("login")).agg(F.sum(F.col("share") * F.col("gain")).alias("passed"))
-            gain = F.coalesce("passed", F.lit(0.0))
-            people = people.join(passed, "login", "left").select(
-                "login", "reviewed_prs", (F.col("influence") + gain).alias("influence"), gain.alias("gain"))
-        people = stored(people, "influence")
-        total, gained = people.agg(F.sum("influence"), F.sum("gain")).first()
-        if not total or gained * PASSED_ON / (1 - PASSED_ON) <= tolerance * total:
-            return people.select("login", "reviewed_prs", (F.col("influence") / F.lit(total)).alias("influence"))
+        passed = shares.join(state.select(F.col("login").alias("author"), "start"), "author").groupBy(
+            F.col("reviewer").alias("login")).agg(F.sum(F.col("share") * F.col("start")).alias("passed"))
+        result = F.coalesce("passed", F.lit(0.0)) + F.lit((1 - PASSED_ON * reviewed) / everyone)
+        newest_first = lambda value, before: F.slice(F.concat(F.array(value), before), 1, STEPS_MIXED).alias(before)
+        state = stored(state.join(passed, "login", "left").select(
+            *people.columns, newest_first(result, "results"), newest_first(result - F.col("start"), "changes")), "influence")
+        steps = min(steps + 1, STEPS_MIXED)
+        change, of_reviewed, products = state.agg(
+            F.sum(F.abs(F.col("changes")[0])), F.array(*[F.sum(F.when(F.col("is_reviewed"), F.col("results")[i])) for i in range(steps)]),
+            F.array(*[F.sum(F.col("changes")[i] * F.col("changes")[j]) for i in range(steps) for j in range(steps)])).first()
+        if change * PASSED_ON <= tolerance * (1 - PASSED_ON):
+            return state.select("login", "reviewed_prs", F.col("results")[0].alias("influence"))
+        parts = _mixture(np.reshape(products, (steps, steps)))
+        reviewed = float(parts @ np.array(of_reviewed))
+        mixed = sum((F.col("results")[i] * float(part) for i, part in enumerate(parts)), F.lit(0.0))
+        state = state.withColumn("start", mixed)
