@@ -11,6 +11,8 @@ Run one from the command line with ``python -m devpulse JOB DATA_DIR``.
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -480,6 +482,17 @@ def fetch_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return refetch.fetch_and_ingest(t.request_log, t.repos, runs.new_run_dir(spark, "fetch-and-ingest"))
 
 
+def fetch_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every tracked repository from the service at ACTIVITY_API_ROOT and land the five datasets.
+
+    ACTIVITY_API_TOKEN may hold an access token.
+    """
+    root, token = os.environ["ACTIVITY_API_ROOT"], os.environ.get("ACTIVITY_API_TOKEN")
+    return refetch.fetch_tracked_repos(
+        Tables(spark, data_dir).tracked_repos, lambda: fetch.urllib_transport(token), root.rstrip("/"),
+        runs.new_run_dir(spark, "fetch-live"), int(time.time()))
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from devpulse.operators.topk import preview
 from devpulse.plans import ingest
 from devpulse.runs import run_concurrently, write_dataset
-from devpulse.sources.fetch import replay_pages
+from devpulse.sources.fetch import FetchPolicy, Transport, complete_fetches, failed_fetches, fetch_pages, replay_pages
 from devpulse.sources.tables import API_PAGES_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -68,3 +69,48 @@ def fetch_and_ingest(request_log: DataFrame, repos: DataFrame, root: str) -> Dat
         F.when(F.col("_tried").isNull(), "skipped").when(F.col("complete"), "landed").otherwise("failed").alias("outcome"),
         "failed_status", number("retries", 0), number("wait_seconds", 0.0), number("landed_rows", 0),
         number("rejected_rows", 0))
+
+
+def fetch_tracked_repos(
+    tracked_repos: DataFrame, transport_factory: Callable[[], Transport], api_root: str, root: str, fetch_id: int,
+    policy: FetchPolicy | None = None, concurrency: int = 4, **clock,
+) -> DataFrame:
+    """Fetch every tracked repository from the live service and land the five datasets below ``root``.
+
+    Repositories come first; the lists are then asked for by the names that the
+    service gave, so renamed or vanished repositories cost one request. Responses
+    are written as they came before anything reads them. Returns one row per
+    repository and entity asked for: 'landed', or 'failed' with the highest status
+    of the page that never came, and the rows landed. A list that did not come
+    whole lands nothing.
+    """
+    spark = tracked_repos.sparkSession
+    names = tracked_repos.select(F.trim("full_name").alias("repo_full_name")).filter("repo_full_name != ''").distinct()
+
+    def fetch(targets: DataFrame, entities: list[str], name: str) -> DataFrame:
+        pages = fetch_pages(targets, transport_factory, api_root, fetch_id, entities, policy, concurrency, **clock)
+        write_dataset(pages, f"{root}/pages/{name}.parquet")
+        return spark.read.parquet(f"{root}/pages/{name}.parquet")
+
+    def land(pages: DataFrame, repos: DataFrame | None, entity: str) -> tuple[DataFrame, DataFrame]:
+        dataset = ingest.LANDED_TABLE[entity]
+        result = ingest.ingest_entity(pages, repos, entity).landed(f"{root}/parsed/{dataset}.parquet")
+        write_dataset(result.rows, f"{root}/landed/{dataset}.parquet")
+        write_dataset(result.rejected, f"{root}/quarantine/{dataset}.parquet")
+        rows = result.parsed.filter("reason IS NULL").groupBy("repo_full_name").agg(F.count("*").alias("landed_rows"))
+        return spark.read.parquet(f"{root}/landed/{dataset}.parquet"), rows.withColumn("entity", F.lit(entity))
+
+    first = fetch(names, ["repos"], "repos")
+    repos, rows = land(complete_fetches(first), None, "repos")
+    lists = [entity for entity in ingest.LANDED_TABLE if entity != "repos"]
+    found = repos.select(F.col("full_name").alias("repo_full_name")).distinct()
+    pages = fetch(found, lists, "lists")
+    whole = complete_fetches(pages)
+    for _, more in run_concurrently([partial(land, whole, repos, entity) for entity in lists]):
+        rows = rows.unionByName(more)
+    every = first.unionByName(pages)
+    failed = failed_fetches(every).select("entity", "repo_full_name", F.element_at("statuses", -1).alias("failed_status"))
+    return every.select("entity", "repo_full_name").distinct().join(failed, ["entity", "repo_full_name"], "left").join(
+        rows, ["entity", "repo_full_name"], "left").select(
+        "entity", "repo_full_name", F.when(F.col("failed_status").isNull(), "landed").otherwise("failed").alias("outcome"),
+        "failed_status", F.coalesce("landed_rows", F.lit(0)).alias("landed_rows"))

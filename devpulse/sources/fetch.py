@@ -45,6 +45,9 @@ from devpulse.sources.tables import API_PAGES_SCHEMA
 Response = tuple[int, dict, str]
 Transport = Callable[[str, dict], Response]
 
+#: Status of a request that no answer came to.
+NO_ANSWER = 0
+
 # Path of each entity below the repository, and its fixed query parameters.
 ENTITY_PATHS: dict[str, tuple[str, dict]] = {
     "repos": ("", {}),
@@ -58,7 +61,11 @@ ENTITY_PATHS: dict[str, tuple[str, dict]] = {
 def urllib_transport(
     token: str | None = None, timeout: float = 30.0, headers: dict | None = None
 ) -> Transport:
-    """A transport over HTTPS with an optional bearer token and extra headers."""
+    """A transport over HTTPS with an optional bearer token and extra headers.
+
+    Where no answer comes, the status is ``NO_ANSWER``: that list fails, and the
+    others of the task go on.
+    """
 
     def get(url: str, params: dict) -> Response:
         query = f"?{urllib.parse.urlencode(params)}" if params else ""
@@ -72,6 +79,8 @@ def urllib_transport(
                 return resp.status, dict(resp.headers), resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return err.code, dict(err.headers or {}), err.read().decode("utf-8", "replace")
+        except OSError as err:
+            return NO_ANSWER, {}, str(err)
 
     return get
 

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from devpulse import jobs
+from devpulse.plans import refetch
 from devpulse.sources.fetch import (
+    NO_ANSWER,
     FetchPolicy,
     complete_fetches,
     failed_fetches,
@@ -165,3 +167,38 @@ def test_only_whole_lists_are_landed(spark, sf001):
             assert r.failed_status is None
         if r.outcome == "skipped":
             assert (r.retries, r.wait_seconds) == (0, 0)
+
+
+def test_live_fetch_lands_whole_lists_only(spark, tmp_path):
+    """A made-up service: one repository is whole, one breaks off midway, one is gone and one moved."""
+
+    def transport():
+        ids = {"o/whole": 1, "o/broken": 2, "o/moved": 3}
+
+        def get(url, params):
+            name, _, entity = url.removeprefix("http://service/repos/").partition("/")[2].partition("/")
+            name = f"o/{name}"
+            if name not in ids and name != "o/new":
+                return 404, {}, "{}"
+            if not entity:
+                full_name = "o/new" if name == "o/moved" else name
+                return 200, {}, json.dumps({"id": ids[name], "full_name": full_name, "name": full_name[2:], "owner": {"login": "o"}})
+            if entity != "commits":
+                return 200, {}, "[]"
+            if name == "o/broken" and params["page"] == 2:
+                return NO_ANSWER, {}, "timed out"
+            count = 100 if params["page"] == 1 else 3
+            return 200, {}, json.dumps([
+                {"sha": f"{name}-{params['page']}-{i}", "commit": {"message": "", "author": {"date": "2024-02-01T00:00:00Z"}}} for i in range(count)])
+
+        return get
+
+    tracked = spark.createDataFrame([("o/whole",), ("o/whole ",), ("o/broken",), ("o/gone",), ("o/moved",), (None,)], "full_name string")
+    report = refetch.fetch_tracked_repos(tracked, transport, "http://service", str(tmp_path), 7, sleep=lambda seconds: None)
+    found = {(row.entity, row.repo_full_name): tuple(row[2:]) for row in report.collect()}
+    assert {key: row for key, row in found.items() if key[0] in ("repos", "commits")} == {
+        ("repos", "o/whole"): ("landed", None, 1), ("repos", "o/broken"): ("landed", None, 1), ("repos", "o/gone"): ("failed", 404, 0),
+        ("repos", "o/moved"): ("landed", None, 1), ("commits", "o/whole"): ("landed", None, 103),
+        ("commits", "o/broken"): ("failed", NO_ANSWER, 0), ("commits", "o/new"): ("landed", None, 103)}
+    commits = spark.read.parquet(f"{tmp_path}/landed/commits.parquet")
+    assert {tuple(row) for row in commits.groupBy("repo_id", "repo_full_name").count().collect()} == {(1, "o/whole", 103), (3, "o/new", 103)}

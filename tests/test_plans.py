@@ -16,8 +16,9 @@ import pytest
 
 from devpulse import jobs
 
-# Jobs that only run a stream or write in their body; their returned frame is a plain read.
-SKIP = {"stream_ingest_commits", "stream_latest_pull_requests", "stream_repo_commit_counts", "stream_first_reviews"}
+# Jobs that only run a stream, write or ask a remote service in their body; their returned frame is a plain read.
+SKIP = {"stream_ingest_commits", "stream_latest_pull_requests", "stream_repo_commit_counts", "stream_first_reviews",
+        "fetch_live_service"}
 JOBS = sorted(
     name for name, fn in vars(jobs).items()
     if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
