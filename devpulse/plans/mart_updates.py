@@ -6,9 +6,11 @@ rewrites an earlier one only where it changes a row there: a newer snapshot
 supersedes an older one, or a repository turns out to have another language.
 Superseded snapshots stay in their partition, marked with the day.
 
-Every fact partition has a summary per repository and author. The aggregates and
-the user dimension are added up from these, so that no batch reads old activity
-rows to count them again.
+Every fact partition has a summary per repository and author, and the commits one
+more per author, for names and emails. The aggregates and the user dimension are
+added up from these, so that no batch reads old activity rows to count them again.
+The contributor model comes first: it has one row per author and repository, so
+the others count authors and repositories there.
 
 All a batch writes follows from its rows and the earlier partitions, and its report
 comes last. A batch that stopped midway is thus simply run again, and one with a
@@ -22,7 +24,7 @@ from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,7 +36,9 @@ from devpulse.sources.tables import RAW_SCHEMAS
 #: The database that holds the models kept current here.
 CURRENT_LAYER = "analytics_current"
 FACTS = ("fct_commits", "fct_pull_requests", "fct_issues")
+CONTRIBUTORS = "agg_contributor_stats"
 REPORT = "batch_date date, model string, row_count bigint"
+KEYS = "repo_id bigint, author_login string, n bigint"
 
 
 def batch_dates(tables: Mapping[str, DataFrame]) -> list[dt.date]:
@@ -49,6 +53,10 @@ def rows_of_day(rows: DataFrame, day: dt.date) -> DataFrame:
     return rows.filter((F.col("ingested_at") >= start) & (F.col("ingested_at") < start + F.expr("INTERVAL 1 DAY")))
 
 
+def _span() -> tuple[Column, Column, Column]:
+    return F.count("*").alias("n"), F.min("committed_at").alias("first"), F.max("committed_at").alias("last")
+
+
 class MartUpdates:
     """The eight models below ``root``, published in the ``analytics_current`` layer."""
 
@@ -67,7 +75,8 @@ class MartUpdates:
         run_concurrently([
             partial(self._write, "repos", staging.stg_repos(new["repos"]), day),
             partial(self._write, "people", self._listed_people(new["contributors"]), day),
-            partial(self._write, "commit_summary", self._commit_summary(staging.stg_commits(new["commits"])), day),
+            partial(self._write, "commit_summary", self._commit_summary(new["commits"]), day),
+            partial(self._write, "author_summary", self._author_summary(staging.stg_commits(new["commits"])), day),
         ])
         repos = self._stored("repos", staging.stg_repos(tables["repos"]).schema)
         run_concurrently([
@@ -75,10 +84,12 @@ class MartUpdates:
             partial(self._update_pull_requests, new["pull_requests"], repos, day),
             partial(self._update_issues, new["issues"], repos, day),
         ])
+        publish_table(self._contributor_stats(), CURRENT_LAYER, CONTRIBUTORS, self.root)
         models = self._aggregates(repos)
         run_concurrently([partial(publish_table, rows, CURRENT_LAYER, name, self.root) for name, rows in models.items()])
         run_concurrently([partial(self._publish_fact, name) for name in FACTS])
-        counts = [self.model(name).agg(F.lit(name).alias("model"), F.count("*").alias("row_count")) for name in (*models, *FACTS)]
+        counts = [self.model(name).agg(F.lit(name).alias("model"), F.count("*").alias("row_count"))
+                  for name in (*models, CONTRIBUTORS, *FACTS)]
         self._write("report", reduce(DataFrame.union, counts).coalesce(1), day)
         return True
 
@@ -179,38 +190,63 @@ class MartUpdates:
 
     @staticmethod
     def _commit_summary(commits: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct("author_name", "author_email"), F.struct("committed_at", "commit_id"))
-        return commits.groupBy("repo_id", "repo_full_name", "author_login").agg(
-            F.count("*").alias("n"), F.min("committed_at").alias("first"), F.max("committed_at").alias("last"),
-            F.max(F.struct("committed_at", "commit_id")).alias("newest"), newest.alias("identity"))
+        return commits.groupBy("repo_id", "repo_full_name", "author_login").agg(*_span())
+
+    @staticmethod
+    def _author_summary(commits: DataFrame) -> DataFrame:
+        newest = F.struct("committed_at", "commit_id")
+        return commits.filter("author_login IS NOT NULL").groupBy("author_login").agg(
+            *_span(), F.max(newest).alias("newest"), F.max_by(F.struct("author_name", "author_email"), newest).alias("identity"))
+
+    def _commits(self) -> DataFrame:
+        return self._stored("commit_summary", StructType.fromDDL(
+            "repo_id bigint, repo_full_name string, author_login string, n bigint, first timestamp_ntz, last timestamp_ntz"))
+
+    def _pull_requests(self) -> DataFrame:
+        return self._stored("pull_request_summary", StructType.fromDDL(
+            f"{KEYS}, merged bigint, hours bigint, timed bigint, lines bigint, sized bigint")).filter("n > 0")
+
+    def _issues(self) -> DataFrame:
+        return self._stored("issue_summary", StructType.fromDDL(f"{KEYS}, closed bigint, hours bigint, timed bigint"))
+
+    def _contributor_stats(self) -> DataFrame:
+        """The contributor model, from the summaries of all partitions."""
+        by_author = lambda rows: rows.filter("author_login IS NOT NULL").groupBy("author_login", "repo_id")
+        # Dealt out by the keys of the joins that follow, the rows move once for both.
+        commits = self._commits().drop("batch_date").filter("author_login IS NOT NULL").repartition("author_login", "repo_id")
+        return marts.contributor_stats(
+            commits.groupBy("author_login", "repo_id", "repo_full_name").agg(
+                F.sum("n").alias("total_commits"), F.min("first").alias("first_commit_at"), F.max("last").alias("latest_commit_at")),
+            by_author(self._pull_requests()).agg(F.sum("n").alias("total_prs"), F.sum("merged").alias("merged_prs")),
+            by_author(self._issues()).agg(F.sum("n").alias("total_issues_opened")))
 
     def _aggregates(self, repos: DataFrame) -> dict[str, DataFrame]:
-        """The dimensions and aggregates, from the summaries of all partitions."""
-        commits = self._stored("commit_summary", StructType.fromDDL(
-            "repo_id bigint, repo_full_name string, author_login string, n bigint, first timestamp_ntz, last timestamp_ntz, "
+        """The dimensions and the other aggregates, from the summaries of all partitions and the contributor model."""
+        commits, pulls, issues, contributors = self._commits(), self._pull_requests(), self._issues(), self.model(CONTRIBUTORS)
+        authors = self._stored("author_summary", StructType.fromDDL(
+            "author_login string, n bigint, first timestamp_ntz, last timestamp_ntz, "
             "newest struct<committed_at: timestamp_ntz, commit_id: string>, identity struct<author_name: string, author_email: string>"))
-        keys = "repo_id bigint, author_login string, n bigint, "
-        pulls = self._stored("pull_request_summary", StructType.fromDDL(
-            keys + "merged bigint, hours bigint, timed bigint, lines bigint, sized bigint")).filter("n > 0")
-        issues = self._stored("issue_summary", StructType.fromDDL(keys + "closed bigint, hours bigint, timed bigint"))
         people = self._stored("people", StructType.fromDDL("repo_id bigint, contributor_type string, contributor_login string"))
 
         span = (F.sum("n").alias("total_commits"), F.min("first").alias("first_commit_at"))
         mean = lambda total, count: F.try_divide(F.sum(total).cast("double"), F.sum(count))
-        known = F.col("author_login").isNotNull()
         languages = marts.repo_language(repos).filter("primary_language IS NOT NULL")
         by_language = lambda rows: rows.join(languages, "repo_id").groupBy("primary_language")
-        by_author = lambda rows: rows.filter(known).groupBy("author_login", "repo_id")
+        repos_of_author = contributors.groupBy("author_login").agg(F.count_distinct("repo_id").alias("repos_contributed_to"))
+        # Each row of the contributor model is one more author of its repository.
+        of_repo = commits.select("repo_id", "repo_full_name", "n", "first", "last", F.lit(0).alias("authors")).unionByName(
+            contributors.select("repo_id", "repo_full_name", F.lit(0).alias("n"), F.lit(1).alias("authors")), allowMissingColumns=True)
         return {
             "dim_repos": marts.dim_repos(repos, people),
-            "dim_users": commits.filter(known).groupBy(F.col("author_login").alias("user_login")).agg(
-                F.max_by("identity", "newest").alias("identity"), span[0], F.count_distinct("repo_id").alias("repos_contributed_to"),
-                span[1], F.max("last").alias("latest_commit_at")).select(
-                "user_login", F.col("identity.author_name").alias("user_name"), F.col("identity.author_email").alias("user_email"),
+            "dim_users": authors.groupBy("author_login").agg(
+                F.max_by("identity", "newest").alias("identity"), *span, F.max("last").alias("latest_commit_at"),
+            ).join(repos_of_author, "author_login").select(
+                F.col("author_login").alias("user_login"), F.col("identity.author_name").alias("user_name"),
+                F.col("identity.author_email").alias("user_email"),
                 "total_commits", "repos_contributed_to", "first_commit_at", "latest_commit_at"),
             "agg_repo_activity": marts.repo_activity(
-                commits.groupBy("repo_id", "repo_full_name").agg(
-                    *span, F.max("last").alias("last_commit_at"), F.count_distinct("author_login").alias("unique_commit_authors")),
+                of_repo.groupBy("repo_id", "repo_full_name").agg(
+                    *span, F.max("last").alias("last_commit_at"), F.sum("authors").alias("unique_commit_authors")),
                 pulls.groupBy("repo_id").agg(
                     F.sum("n").alias("total_prs"), F.sum("merged").alias("merged_prs"), mean("hours", "timed").alias("avg_merge"),
                     mean("lines", "sized").alias("avg_lines")),
@@ -220,10 +256,6 @@ class MartUpdates:
                 marts.language_totals(repos),
                 by_language(commits).agg(F.sum("n").alias("total_commits"), F.count_distinct("author_login").alias("unique_contributors")),
                 by_language(pulls).agg(F.sum("n").alias("total_prs"), mean("hours", "timed").alias("avg_hours_to_merge"))),
-            "agg_contributor_stats": marts.contributor_stats(
-                commits.filter(known).groupBy("author_login", "repo_id", "repo_full_name").agg(*span, F.max("last").alias("latest_commit_at")),
-                by_author(pulls).agg(F.sum("n").alias("total_prs"), F.sum("merged").alias("merged_prs")),
-                by_author(issues).agg(F.sum("n").alias("total_issues_opened"))),
         }
 
 

@@ -96,3 +96,21 @@ def test_a_stopped_batch_runs_again(spark, monkeypatch):
     _assert_current(updates, tables, later[0])
     assert not updates.apply(tables, later[0]) and not updates.apply(tables, first)
     _assert_current(updates, tables, later[0])
+
+
+def test_names_are_stored_once_per_author(spark):
+    # An author of many repositories; all values are made up for the test.
+    tables = _made_up(spark, day_of_repo=1)
+    tables["commits"] = spark.range(40).select(
+        F.format_string("c%02d", "id").alias("sha"), (F.col("id") % 20).alias("repo_id"), F.lit("a/b").alias("repo_full_name"),
+        F.lit("ann").alias("author_login"), F.format_string("Ann %02d", "id").alias("author_name"), F.lit("ann@example.com").alias("author_email"),
+        F.lit("fix").alias("message"), F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz").alias("committed_at"),
+        F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz").alias("ingested_at"))
+    root = tempfile.mkdtemp(prefix="marts-")
+    updates = mart_updates.MartUpdates(spark, root)
+    day = mart_updates.batch_dates(tables)[0]
+    updates.apply(tables, day)
+    _assert_current(updates, tables, day)
+    with_names = [name for name in ("commit_summary", "author_summary") if "identity" in spark.read.parquet(f"{root}/{name}").columns]
+    assert with_names == ["author_summary"]
+    assert spark.read.parquet(f"{root}/author_summary").count() == 1
