@@ -11,11 +11,14 @@ import random
 import re
 import tempfile
 from collections import Counter, defaultdict
+from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
-from devpulse.plans import erasure, influence, related
+from devpulse.plans import dashboard, erasure, influence, related
+from devpulse.plans.models import Models
 from devpulse.sources.tables import RAW_SCHEMAS, REVIEW_EVENTS_SCHEMA, read_table
 from devpulse.streaming import file_stream, first_reviews
 
@@ -105,7 +108,7 @@ def test_nobody_has_influence_without_reviews(spark):
 def _tables(spark, **rows):
     schemas = RAW_SCHEMAS | {"review_events": REVIEW_EVENTS_SCHEMA}
     tables = {}
-    for name in erasure.PERSONAL:
+    for name in {**erasure.PERSONAL, **rows}:
         columns = [part.split()[0] for part in schemas[name].split(", ")]
         tables[name] = spark.createDataFrame([tuple(row.get(c) for c in columns) for row in rows.get(name, [])], schemas[name])
     return tables
@@ -160,3 +163,27 @@ def test_first_reviews_do_not_depend_on_arrival(spark, sf0001):
         if row.action != "merged" and row.actor_login and row.pr_id in authors and row.actor_login not in authors[row.pr_id]:
             first[row.pr_id] = min(first.get(row.pr_id, row.acted_at), row.acted_at)
     assert [row[:3] for row in found] == sorted((pr, created[pr], at) for pr, at in first.items())
+
+
+def test_dashboard_cube_counts_authors_anew_in_every_subtotal(spark, monkeypatch):
+    rng = random.Random(4)
+    repos = {1: ("Go", "a"), 2: ("Go", "b"), 3: ("C", "b"), 4: (None, "a")}
+    month = lambda n: n and dt.datetime(2024, n, 1)
+    commits = [(rng.choice([1, 2, 3, 4, 5]), rng.choice([None, 1, 2, 3]), rng.choice([None, "ann", "bob", "cy", "dee"])) for _ in range(60)]
+    tables = _tables(
+        spark,
+        repos=[{"repo_id": i, "language": language, "owner_login": owner, "ingested_at": DAY} for i, (language, owner) in repos.items()],
+        commits=[{"repo_id": i, "committed_at": at and month(at) + dt.timedelta(days=9), "author_login": who} for i, at, who in commits],
+        pull_requests=[{"pr_id": 1, "repo_id": 2, "created_at": month(4), "merged_at": month(5), "author_login": "eve"}])
+    groups = defaultdict(list)
+    for (i, at, who), kept in product(commits, product([True, False], repeat=3)):
+        values = (month(at), *repos.get(i, (None, None)))
+        groups[tuple(x for keep, value in zip(kept, values) for x in (not keep, value if keep else None))].append(who)
+    expected = {group: (len(all_), len({*all_} - {None})) for group, all_ in groups.items()}
+
+    models = Models(SimpleNamespace(**tables))
+    monkeypatch.setattr(dashboard, "COMMITS_PER_TASK", 5)
+    assert dashboard._partitions(tables["commits"]) >= 60 // 5  # tasks grow in number, not in size
+    found = {tuple(row[:6]): (row.commits, row.authors) for row in dashboard.dashboard_cube(models).collect()}
+    assert {group: counts for group, counts in found.items() if counts[0]} == expected
+    assert {counts for group, counts in found.items() if group not in expected} == {(0, 0)}
