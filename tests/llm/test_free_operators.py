@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import re
 
 import pytest
 import tiktoken
@@ -183,6 +184,9 @@ def test_leaks_match_a_plain_search(spark):
             edits = plain_edits(item, decontamination.plain(text))
             if edits <= len(item) // 20:
                 expected[key, i] = edits
+        # The short item counts without edits, and not within a word.
+        if re.search(r"(?<![^\W_])tan\.(?![^\W_])", decontamination.plain(text)):
+            expected[key, 51] = 0
     out = decontamination.find_items(docs, benchmark).collect()
     assert {(r.doc_id, r.item_id): r.edits for r in out} == expected
     assert len(expected) > 20 and len(out) == len(expected) + sum(key == 3 for key, _ in expected)
