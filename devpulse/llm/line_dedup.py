@@ -22,6 +22,8 @@ keep the same lines. An empty table gives an empty result.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,9 +34,8 @@ from devpulse.runs import stored
 WORDS = 5
 #: Shingles are counted in so many hash classes to tell common ones from rare ones.
 RARITY_CLASSES = 1 << 15
-_HASH = (1 << 32) - 1
-#: What ``\s`` matches.
-_SPACE = " \t\n\x0b\f\r"
+#: What a line holds if its words are not all parted by one plain space.
+_UNEVEN = ("  ", "\t", "\x0b", "\f", "\r")
 
 
 def _comparable(line: Column) -> Column:
@@ -47,19 +48,24 @@ def _blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
+def _words(line: Column) -> Column:
+    """The line's words; splitting at a plain space is much faster than at a pattern."""
+    uneven = reduce(or_, (line.contains(space) for space in _UNEVEN))
+    return F.split(F.btrim(F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line)), " ")
+
+
 def _same_words(line: Column) -> Column:
     """The line as far as it must equal another one.
 
     Short lines have single spaces. A longer line with one shingle repeats one word, and
     five of it stand for all. Other lines stay, for their shingles to compare.
     """
-    words = lambda line: F.split(F.btrim(line, F.lit(_SPACE)), r"\s+")
-    return F.when(F.size("shingles") > 1, line).otherwise(F.array_join(F.slice(words(line), 1, WORDS), " "))
+    return F.when(F.size("shingles") > 1, line).otherwise(F.array_join(F.slice(_words(line), 1, WORDS), " "))
 
 
 def _shingles(line: Column) -> Column:
     """Distinct hashes of the line's five-word shingles."""
-    return let(F.split(F.btrim(line, F.lit(_SPACE)), r"\s+"), lambda words: F.array_distinct(F.transform(
+    return let(_words(line), lambda words: F.array_distinct(F.transform(
         F.sequence(F.lit(0), F.size(words) - WORDS), lambda i: F.hash(*(F.get(words, i + n) for n in range(WORDS))))))
 
 
@@ -69,20 +75,17 @@ def _by_rarity(lines: DataFrame) -> Column:
         F.col("s").bitwiseAND(F.lit(RARITY_CLASSES - 1)).alias("c")).count().collect())
     low = math.log(min(counts.values(), default=1))
     width = math.log(max(counts.values(), default=1)) - low or 1.0
-    levels = [round(1000 * (math.log(counts.get(c, 1)) - low) / width) << 32 for c in range(RARITY_CLASSES)]
+    levels = [round(1000 * (math.log(counts.get(c, 1)) - low) / width) << 33 for c in range(RARITY_CLASSES)]
     table = F.split(F.lit(" ".join(map(str, levels))), " ").cast("array<bigint>")
-    rank = lambda s: F.get(table, s.bitwiseAND(F.lit(RARITY_CLASSES - 1))).bitwiseOR(
-        s.cast("long").bitwiseAND(F.lit(_HASH)))
+    rank = lambda s: F.get(table, s.bitwiseAND(F.lit(RARITY_CLASSES - 1))) + s
     return F.sort_array(F.transform("shingles", lambda s: F.coalesce(rank(s), F.lit(0))))  # sorts faster without nulls
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The ``late`` lines of those pairs (``early``, ``late``) that match."""
-    met = pairs.select(F.explode(F.array("early", "late")).alias("id")).distinct()
-    sets = lines.join(met, "id", "left_semi").select("id", "shingles")
     both = (
-        pairs.join(sets.select(F.col("id").alias("early"), F.col("shingles").alias("_a")), "early")
-        .join(sets.select(F.col("id").alias("late"), F.col("shingles").alias("_b")), "late")
+        pairs.join(lines.select(F.col("id").alias("early"), F.col("shingles").alias("_a")), "early")
+        .join(lines.select(F.col("id").alias("late"), F.col("shingles").alias("_b")), "late")
         .withColumn("_shared", F.size(F.array_intersect("_a", "_b")))
     )
     union = F.size("_a") + F.size("_b") - F.col("_shared")
@@ -92,13 +95,16 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
 def lines_with_earlier_match(lines: DataFrame, *, similarity: float = 0.8) -> DataFrame:
     """``id`` of each line that matches one with a smaller id.
 
-    ``lines`` has ``id``, of any type with an order, and ``shingles``; no two
-    lines are equal.
+    ``lines`` has ``id``, a struct of fields with an order, and ``shingles``; no
+    two lines are equal.
     """
     size = F.size("shingles")
     rarest = F.slice(_by_rarity(lines), F.lit(1), size - F.ceil(F.round(size * similarity, 6)).cast("int") + 1)
-    prefixes = lines.select("id", size.alias("n"), F.posexplode(rarest).alias("place", "shingle")).select(
-        "shingle", F.struct("id", "n", "place").alias("me"))
+    # Nearly all prefix rows meet no other: they travel as flat columns, and only the rest are put in order.
+    fields = lines.schema["id"].dataType.names
+    prefixes = lines.select(*(F.col("id")[name].alias(f"id_{name}") for name in fields), size.alias("n"),
+                            F.posexplode_outer(rarest).alias("place", "shingle")).filter("shingle is not null")
+    me = F.struct(F.struct(*(F.col(f"id_{name}").alias(name) for name in fields)).alias("id"), "n", "place")
 
     def possible(a: str, b: str) -> Column:
         """Whether lengths and places in the prefixes leave room for a match."""
@@ -107,11 +113,12 @@ def lines_with_earlier_match(lines: DataFrame, *, similarity: float = 0.8) -> Da
         return (F.least(a_n, b_n) >= F.round(F.greatest(a_n, b_n) * similarity, 6)) & (
             reachable >= F.round((a_n + b_n) * similarity / (1 + similarity), 6))
 
-    in_order = Window.partitionBy("shingle").orderBy("me")
+    same = Window.partitionBy("shingle")
+    in_order = same.orderBy("me")
     shared = stored(
-        prefixes.withColumn("last", F.lag("me").over(in_order))
-        .withColumn("more", F.lead(F.lit(True)).over(in_order)).withColumn("first", F.first("me").over(in_order))
-        .filter(F.col("last").isNotNull() | F.col("more")).drop("more"),
+        prefixes.withColumn("members", F.count("*").over(same)).filter("members > 1").select("shingle", "members", me.alias("me"))
+        .withColumn("nth", F.row_number().over(in_order)).withColumn("last", F.lag("me").over(in_order))
+        .withColumn("first", F.first("me").over(in_order)),
         "shared-shingles")
     # Only lines that share a shingle can match: their sets are looked up once for all comparisons.
     lines = stored(lines.join(shared.select("me.id").distinct(), "id", "left_semi"), "shared-lines")
@@ -120,9 +127,10 @@ def lines_with_earlier_match(lines: DataFrame, *, similarity: float = 0.8) -> Da
         near.filter(possible("first", "me")).select("first.id", "me.id")).distinct()
     settled = stored(_verified(near, lines, similarity), "settled-lines")
 
-    open_ = shared.filter("last is not null").select("shingle", F.col("me").alias("b"), F.col("me.id").alias("id")).join(
+    # The second and third line of a shingle have now met all earlier ones.
+    open_ = shared.filter("nth > 3").select("shingle", F.col("me").alias("b"), F.col("me.id").alias("id")).join(
         settled, "id", "left_anti").drop("id")
-    rest = open_.join(shared.select("shingle", F.col("me").alias("a")), "shingle").filter(
+    rest = open_.join(shared.filter("members > 3").select("shingle", F.col("me").alias("a")), "shingle").filter(
         (F.col("a.id") < F.col("b.id")) & possible("a", "b")).select(
         F.col("a.id").alias("early"), F.col("b.id").alias("late")).distinct()
     return settled.union(_verified(stored(rest, "line-candidates"), lines, similarity))
@@ -139,7 +147,10 @@ def drop_repeated_lines(
     copy = F.hash(text)
     line = F.col("line")
     firsts = stored(
-        docs.select(F.col(key).alias("key"), copy.alias("copy"), F.posexplode(F.split(text, "\n", -1)).alias("place", "line"))
+        # Texts are hashed and left behind before they are split into rows, not once for each line.
+        # The outer form spares Spark's check for empty arrays, which splits every text again.
+        docs.select(F.col(key).alias("key"), copy.alias("copy"), F.split(text, "\n", -1).alias("lines"))
+        .select("key", "copy", F.posexplode_outer("lines").alias("place", "line"))
         .filter(~_blank(line)).withColumn("shingles", F.when(_comparable(line), _shingles(line)))
         .select(F.xxhash64(_same_words(line)).alias("_a"), F.xxhash64(_same_words(line), F.lit(1)).alias("_b"),
                 F.struct("key", "place", "copy").alias("id"), F.when(F.size("shingles") > 1, F.col("shingles")).alias("shingles"))
@@ -147,8 +158,11 @@ def drop_repeated_lines(
         .select("id", "shingles"),
         "distinct-lines")
     repeats = lines_with_earlier_match(firsts.filter("shingles is not null"), similarity=similarity)
-    kept = firsts.select("id").join(repeats, "id", "left_anti").groupBy(
-        F.col("id.key").alias("_key"), F.col("id.copy").alias("_copy")).agg(F.collect_list("id.place").alias("_kept"))
+    # Stored, so that the search's shuffle files are gone before whole texts are shuffled.
+    kept = stored(
+        firsts.select("id").join(repeats, "id", "left_anti").groupBy(
+            F.col("id.key").alias("_key"), F.col("id.copy").alias("_copy")).agg(F.collect_list("id.place").alias("_kept")),
+        "kept-places")
 
     before = F.split(text, "\n", -1)
     blank = F.array_compact(F.transform(before, lambda line, i: F.when(_blank(line), i)))

@@ -178,6 +178,27 @@ def test_line_dedup_of_odd_rows(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_lines_do_not_carry_their_whole_text(spark, monkeypatch):
+    plans, stored = {}, line_dedup.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().sparkPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(line_dedup, "stored", noted)
+    line_dedup.drop_repeated_lines(spark.createDataFrame([(1, "a b\nc d")], DOCS))
+    carried = re.search(r"Generate posexplode\(.*?\), \[([^]]*)\], \w+, \[place", plans["distinct-lines"], re.DOTALL)[1]
+    assert "#" in carried and "text#" not in carried
+
+
+def test_all_earlier_lines_of_a_shingle_are_compared(spark):
+    part = [f"s{i}" for i in range(50)]
+    ends = [["x1"], ["y1", "y2", "y3", "y4", "y5", "y6", "y7"], ["z1"], ["q1", "q2"], ["y1", "y2", "y3", "y4", "y5", "y6", "r1"]]
+    docs = [(i, " ".join((part[:30] if i % 2 else part[20:]) + end * (1 + i % 3))) for i, end in enumerate(ends * 3)]
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(docs, DOCS))
+    assert {r.doc_id: r.text for r in out.collect()} == plain_dedup(docs)
+
+
 def test_short_lines_repeat_when_their_words_do(spark):
     data = [(1, "All rights reserved.\n\nHome\nreserved. All rights"), (2, "\tAll  rights reserved.\r\n \nHome page\n\nHome"),
             (3, "Home")]
